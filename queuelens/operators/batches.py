@@ -225,7 +225,9 @@ def resolve_batch_date(rows: DataFrame) -> DataFrame:
         F.max(F.when(F.col("family") == "agent", F.col("day"))).alias("_agent"),
         F.max("day").alias("_any"),
     )
-    content = rows.groupBy("batch_id").agg(
+    # Only batches without any explicit day need their content scanned.
+    undated = rows.join(per_batch.select("batch_id"), "batch_id", "left_anti")
+    content = undated.groupBy("batch_id").agg(
         F.max(F.array_max(iso_dates_in(F.array_join("cells", " | ")))).alias("_content")
     )
     batches = rows.select("batch_id").distinct()

@@ -5,7 +5,7 @@ corrects the earlier ones.  The winner per key is the row with the greatest
 ``(batch date known, batch date, batch_id, path, row_no)``: unknown batch
 dates rank lowest and the file position breaks ties.
 
-Implemented as one grouped ``max`` over a struct rather than a window: the
+Implemented as one grouped ``max_by`` rather than a window: the
 aggregate is partial, so every task reduces its rows to one per key before the
 shuffle and a key repeated in a third of all rows still costs one row per task.
 """
@@ -39,7 +39,5 @@ def keep_latest(df: DataFrame, keys: list[str], order: tuple[str, ...] = DELIVER
     """
     keyed, knames = key_columns(df, keys)
     payload = F.struct(*[F.col(c) for c in df.columns])
-    best = keyed.groupBy(*knames).agg(
-        F.max(F.struct(delivery_order(df, order).alias("o"), payload.alias("p"))).alias("_w")
-    )
-    return best.select("_w.p.*")
+    best = keyed.groupBy(*knames).agg(F.max_by(payload, delivery_order(df, order)).alias("_w"))
+    return best.select("_w.*")

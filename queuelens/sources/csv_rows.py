@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import csv
 import io
+from collections.abc import Iterator
+
+import pandas as pd
 
 DELIMITERS = (",", ";", "\t", "|")
 SNIFF_CHARS = 8192
@@ -56,3 +59,26 @@ def split_rows(content: bytes) -> tuple[list[list[str]] | None, str | None]:
         return [list(r) for r in reader], None
     except (csv.Error, ValueError) as exc:
         return None, f"{type(exc).__name__}: {exc}"
+
+
+def split_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``mapInPandas`` body: ``(path, content)`` batches to report rows.
+
+    A file that cannot be split gives one row with ``error`` set and no cells.
+    """
+    for pdf in batches:
+        paths, nums, cells, errors = [], [], [], []
+        for path, content in zip(pdf["path"], pdf["content"]):
+            rows, error = split_rows(bytes(content))
+            if error is not None:
+                paths.append(path)
+                nums.append(0)
+                cells.append(None)
+                errors.append(error)
+                continue
+            for i, row in enumerate(rows):
+                paths.append(path)
+                nums.append(i)
+                cells.append(row)
+                errors.append(None)
+        yield pd.DataFrame({"path": paths, "row_no": nums, "cells": cells, "error": errors})

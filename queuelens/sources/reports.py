@@ -10,15 +10,22 @@ file, so it grows with the number of delivered files, not with the driver.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queuelens.sources import csv_rows, xlsx_rows
 from queuelens.sources.files import content_size, is_csv, is_lock_file, is_xlsx
 
+try:
+    from pyspark import cloudpickle
+
+    # Ship the per-file splitters with the task itself, so executors do not
+    # need this package installed to run the scans.
+    for _module in (csv_rows, xlsx_rows):
+        cloudpickle.register_pickle_by_value(_module)
+except (ImportError, AttributeError, ValueError):
+    pass
+
 REPORT_ROW_SCHEMA = "path string, row_no bigint, cells array<string>, error string"
 SHEET_ROW_SCHEMA = (
     "path string, sheet string, row_no bigint, cells array<string>, error string"
@@ -26,25 +33,6 @@ SHEET_ROW_SCHEMA = (
 TICKET_SHEET = "_DATA_MASTER"
 
 
-def _split_csv_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        paths, nums, cells, errors = [], [], [], []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            rows, error = csv_rows.split_rows(bytes(content))
-            if error is not None:
-                paths.append(path)
-                nums.append(0)
-                cells.append(None)
-                errors.append(error)
-                continue
-            for i, row in enumerate(rows):
-                paths.append(path)
-                nums.append(i)
-                cells.append(row)
-                errors.append(None)
-        yield pd.DataFrame({"path": paths, "row_no": nums, "cells": cells, "error": errors})
-
-
 def scan_csv_rows(files: DataFrame) -> DataFrame:
     """Rows of every non-empty ``.csv`` file of a file table.
 
@@ -53,27 +41,7 @@ def scan_csv_rows(files: DataFrame) -> DataFrame:
     ``error`` set and no cells.
     """
     candidates = files.where(is_csv(F.col("path")) & (content_size(F.col("content")) > 0))
-    return candidates.select("path", "content").mapInPandas(_split_csv_batches, REPORT_ROW_SCHEMA)
-
-
-def _sheet_batches(prefer_sheet: str | None):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = {"path": [], "sheet": [], "row_no": [], "cells": [], "error": []}
-            for path, content in zip(pdf["path"], pdf["content"]):
-                sheet, rows, error = xlsx_rows.workbook_rows(
-                    bytes(content) if content is not None else b"", prefer_sheet
-                )
-                if error is not None:
-                    for k, v in zip(out, (path, None, 0, None, error)):
-                        out[k].append(v)
-                    continue
-                for row_no, cells in rows:
-                    for k, v in zip(out, (path, sheet, row_no, cells, None)):
-                        out[k].append(v)
-            yield pd.DataFrame(out)
-
-    return run
+    return candidates.select("path", "content").mapInPandas(csv_rows.split_batches, REPORT_ROW_SCHEMA)
 
 
 def scan_workbook_rows(files: DataFrame, prefer_sheet: str | None = None) -> DataFrame:
@@ -84,5 +52,5 @@ def scan_workbook_rows(files: DataFrame, prefer_sheet: str | None = None) -> Dat
     """
     candidates = files.where(is_xlsx(F.col("path")) & ~is_lock_file(F.col("path")))
     return candidates.select("path", "content").mapInPandas(
-        _sheet_batches(prefer_sheet), SHEET_ROW_SCHEMA
+        xlsx_rows.sheet_batches(prefer_sheet), SHEET_ROW_SCHEMA
     )
