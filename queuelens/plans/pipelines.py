@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from queuelens.operators import audit
 from queuelens.operators.sinks import publish
 from queuelens.plans import agents, audits, csat, deliveries, kpis, volume
-from queuelens.session import checkpoint_dir
+from queuelens.session import checkpoint_dir, cut_lineage
 from queuelens.sources.files import file_manifest
 from queuelens.sources.tables import DROP_FILE, IMPORTED_DAY, read_table, report_rows
 
@@ -33,15 +33,15 @@ def history_tables(rows: DataFrame) -> dict[str, DataFrame]:
     """
     failed = audits.quarantine_batches(rows).select("batch_id").distinct()
     good = rows.join(failed, "batch_id", "left_anti")
-    vol = volume.volume_day(good)
+    vol = cut_lineage(volume.volume_day(good))
     queue = volume.volume_queue_day(good)
-    aq = agents.agent_queue_day(good)
-    ad = agents.sum_agent_day(aq)
-    detail = csat.csat_agent_detail(good)
-    ca = csat.csat_agent(detail)
-    qdetail = csat.csat_queue_detail(good)
-    qday = csat.csat_queue_day(qdetail)
-    return {
+    aq = cut_lineage(agents.agent_queue_day(good))
+    ad = cut_lineage(agents.sum_agent_day(aq))
+    detail = cut_lineage(csat.csat_agent_detail(good))
+    ca = cut_lineage(csat.csat_agent(detail))
+    qdetail = cut_lineage(csat.csat_queue_detail(good))
+    qday = cut_lineage(csat.csat_queue_day(qdetail))
+    return materialise({
         "volume_day": vol,
         "volume_queue_day": queue,
         "agent_queue_day": aq,
@@ -58,7 +58,17 @@ def history_tables(rows: DataFrame) -> dict[str, DataFrame]:
         "kpi_day": kpis.kpi_day(vol, ad, qday, ca),
         "kpi_period": kpis.kpi_period(good),
         "dim_agent": kpis.dim_agent(aq, detail),
-    }
+    })
+
+
+def materialise(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Compute every table once into the shared checkpoint folder.
+
+    The audit, the row counts and the publish then read the materialised
+    tables instead of re-running their plans, and a lost executor costs only
+    the table being computed.
+    """
+    return {name: cut_lineage(df) for name, df in tables.items()}
 
 
 def run_and_publish(
@@ -68,9 +78,10 @@ def run_and_publish(
 ) -> DataFrame:
     """Publish every table under ``out_dir`` unless a finding is an error.
 
-    Returns one summary row per table (rows and status ``published``,
-    ``blocked`` or ``preview``).  The audit verdict is the only value that
-    reaches the driver before the writes.
+    ``tables`` should be materialised (see :func:`materialise`).  Returns one
+    summary row per table (rows and status ``published``, ``blocked`` or
+    ``preview``).  Only the audit verdict and one row count per table reach
+    the driver.
     """
     spark = findings.sparkSession
     blocked = not findings.where(F.col("severity") == "error").isEmpty()
@@ -83,45 +94,50 @@ def run_and_publish(
         else:
             publish(df, os.path.join(out_dir, name))
             status = "published"
-        rows.append((name, status))
-    summary = spark.createDataFrame(rows, "table_name string, status string")
-    counts = None
-    for name, df in tables.items():
-        c = df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).withColumn("table_name", F.lit(name))
-        counts = c if counts is None else counts.unionByName(c)
-    return summary.join(counts, "table_name").select("table_name", "rows", "status")
+        rows.append((name, df.count(), status))
+    return spark.createDataFrame(rows, "table_name string, rows bigint, status string")
 
 
 def audited_package(spark: SparkSession, data_dir: str, out_dir: str | None, cutoff: dt.date = audits.DEFAULT_CUTOFF) -> DataFrame:
     """Manifest, volume, agent and survey tables, audit, then publish only if
     the audit has no error.  The manifest is returned as a table too."""
     rows = report_rows(spark, data_dir)
-    tables = {
-        "manifest": file_manifest(read_table(spark, data_dir, DROP_FILE)),
-        "volume_day": volume.volume_day(rows),
-        "volume_queue_day": volume.volume_queue_day(rows),
-        "agent_queue_day": agents.agent_queue_day(rows),
-        "agent_day": agents.agent_day(rows),
-        "csat_agent_detail": csat.csat_agent_detail(rows),
-        "csat_agent": csat.csat_agent(csat.csat_agent_detail(rows)),
-        "csat_queue_day": csat.csat_queue_day(csat.csat_queue_detail(rows)),
-    }
-    findings = audits.audit_report(rows, cutoff)
+    aq = cut_lineage(agents.agent_queue_day(rows))
+    detail = cut_lineage(csat.csat_agent_detail(rows))
+    tables = materialise(
+        {
+            "manifest": file_manifest(read_table(spark, data_dir, DROP_FILE)),
+            "volume_day": volume.volume_day(rows),
+            "volume_queue_day": volume.volume_queue_day(rows),
+            "agent_queue_day": aq,
+            "agent_day": agents.sum_agent_day(aq),
+            "csat_agent_detail": detail,
+            "csat_agent": csat.csat_agent(detail),
+            "csat_queue_day": csat.csat_queue_day(csat.csat_queue_detail(rows)),
+        }
+    )
+    findings = audits.audit_tables(
+        tables["volume_day"], tables["volume_queue_day"], tables["agent_queue_day"], tables["agent_day"], cutoff
+    )
     return run_and_publish(tables, findings, out_dir)
 
 
+def _history_findings(tables: dict[str, DataFrame], cutoff: dt.date = audits.DEFAULT_CUTOFF) -> DataFrame:
+    return audits.audit_tables(
+        tables["volume_day"], tables["volume_queue_day"], tables["agent_queue_day"], tables["agent_day"], cutoff
+    )
+
+
 def history_model(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
     """Rebuild every fact and the dimension from all deliveries, audit, publish."""
-    rows = report_rows(spark, data_dir)
-    tables = history_tables(rows)
-    findings = audits.audit_report(rows)
-    return run_and_publish(tables, findings, out_dir)
+    tables = history_tables(report_rows(spark, data_dir))
+    return run_and_publish(tables, _history_findings(tables), out_dir)
 
 
 def preview_delivery(files: DataFrame) -> dict[str, DataFrame]:
     """Tables of the deliveries waiting in the drop folders, computed in
     isolation (nothing is loaded)."""
-    rows = deliveries.drop_rows(files).where(F.col("error").isNull())
+    rows = cut_lineage(deliveries.drop_rows(files).where(F.col("error").isNull()))
     rows = rows.withColumn("operation", deliveries.operation_of(F.col("path")))
     rows = rows.withColumn(
         "batch_id", F.regexp_extract(F.col("path"), r"^(.*)/[^/]*$", 1)
