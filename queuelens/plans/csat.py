@@ -62,7 +62,8 @@ def survey_files_in_window(rows: DataFrame) -> DataFrame:
     without a label window accepts any period; there is no history bypass.
     """
     files = rows.where(F.col("family") == "agent_survey").select("batch_id", "path").distinct()
-    periods = report_period(rows.where(F.col("family") == "agent_survey"))
+    # The period comes from every header row of the file, whatever its family tag.
+    periods = report_period(rows)
     joined = files.join(periods, "path", "inner").withColumns(window_columns(F.col("batch_id")))
     has_window = F.col("window_start").isNotNull() & F.col("window_end").isNotNull()
     inside = (F.col("period_start") >= F.col("window_start")) & (F.col("period_end") <= F.col("window_end"))
