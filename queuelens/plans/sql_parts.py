@@ -174,7 +174,8 @@ vday_raw AS (
   SELECT operation, batch_id, path, day,
     {integer(cell(37))} AS received, {integer(cell(38))} AS completed,
     {integer(cell(41))} AS answered_cells, {integer(cell(43))} AS transfers,
-    {integer(cell(45))} AS overflow, max(row_no) AS row_no
+    {integer(cell(45))} AS overflow, {duration(cell(49))} AS avg_wait_s,
+    {duration(cell(52))} AS avg_handle_s, max(row_no) AS row_no
   FROM vdetail WHERE day IS NOT NULL
   GROUP BY ALL
 ),
