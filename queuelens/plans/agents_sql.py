@@ -14,9 +14,12 @@ from queuelens.plans.sql_parts import (
     window_filter_cte,
 )
 
-# Agent rows of each delivery inside its window, identical rows collapsed,
-# then the latest delivery per normalised (operation, day, agent_id, team, queue).
-AGENT_CTE = f"""
+
+def agent_cte(source: str = "report_row") -> str:
+    """Agent rows of each delivery of ``source`` inside its window, identical
+    rows collapsed, then the latest delivery per normalised
+    (operation, day, agent_id, team, queue), and the agent-day sums."""
+    return f"""
 arows AS (
   SELECT operation, batch_id, path, row_no,
     CASE WHEN regexp_full_match(trim(coalesce({cell(28)}, '')), '\\d{{4}}-\\d{{2}}-\\d{{2}}')
@@ -29,7 +32,7 @@ arows AS (
     {duration(cell(43))} AS wrap_total_s,
     {integer(cell(29))} AS day_calls, {duration(cell(32))} AS day_total_handle_s,
     {duration(cell(35))} AS day_wrap_total_s
-  FROM report_row WHERE family = 'agent' AND len(cells) >= 44
+  FROM {source} WHERE family = 'agent' AND len(cells) >= 44
 ),
 agent_ok AS (
   SELECT * FROM arows
@@ -66,6 +69,9 @@ agent_day AS (
   FROM agent_queue_day GROUP BY operation, day, agent_id, team
 )"""
 
+
+AGENT_CTE = agent_cte()
+
 _WITH_AGENT = "WITH " + BATCH_WINDOWS_CTE + "," + AGENT_CTE
 
 AGENT_QUEUE_DAY_SQL = _WITH_AGENT + " SELECT * FROM agent_queue_day"

@@ -247,7 +247,10 @@ def rebuild_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stamp_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     days = agents.agent_day(report_rows(spark, data_dir))
-    return stamp_load(days, **DEFAULT_STAMP)
+    stamped = stamp_load(days, **DEFAULT_STAMP)
+    return stamped.select(
+        "operation", "day", "agent_id", "calls", "load_id", "loaded_at", "source_file", "file_hash"
+    )
 
 
 def conform_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
