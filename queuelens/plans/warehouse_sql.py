@@ -128,7 +128,7 @@ FROM stored_agent_day"""
 
 INFER_NUMERIC_COLUMNS_SQL = f"""
 WITH cells AS (
-  UNPIVOT INCLUDE NULLS (SELECT * FROM stored_agent_day) ON COLUMNS(*) INTO NAME col VALUE v
+  SELECT col, v FROM stored_agent_day UNPIVOT INCLUDE NULLS (v FOR col IN (COLUMNS(*)))
 ),
 counted AS (
   SELECT col AS "column",
@@ -138,7 +138,7 @@ counted AS (
         '\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?\\s*')) AS parsed
   FROM cells GROUP BY col
 )
-SELECT "column", nonblank, parsed, nonblank > 0 AND parsed >= 0.8 * nonblank AS numeric FROM counted"""
+SELECT "column", nonblank, parsed, nonblank > 0 AND parsed >= 0.8 * nonblank AS "numeric" FROM counted"""
 
 TABLE_INVENTORY_SQL = """
 SELECT operation, table_name, count(DISTINCT load_id) AS loads,
