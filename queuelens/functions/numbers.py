@@ -16,7 +16,9 @@ from queuelens.functions.text import strip_spaces
 # A decimal number made only of digits, one optional point and a leading minus.
 _PLAIN_NUMBER = r"^-?(\d+\.?\d*|\.\d+)$"
 # One duration part: a decimal number, optionally signed, with an exponent.
-_DURATION_PART = r"(?U)^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+_DURATION_PART = r"\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*"
+# One to three parts separated by ':'.
+_DURATION = r"(?U)^" + _DURATION_PART + r"(?::" + _DURATION_PART + r"){0,2}$"
 
 
 def _col(c: Column | str) -> Column:
@@ -44,14 +46,22 @@ def locale_percent(c: Column | str) -> Column:
 def duration_seconds(c: Column | str) -> Column:
     """``S``, ``M:S`` or ``H:M:S`` to whole seconds; each part is truncated.
 
-    Four or more parts, or any part that is not a number, give 0.
+    Four or more parts, or any part that is not a number, give 0.  One regex
+    test and positional picks, so the expression stays in generated code.
     """
     text = strip_spaces(_col(c))
     parts = F.split(text, ":")
-    ok = (F.size(parts) <= 3) & F.forall(parts, lambda p: p.rlike(_DURATION_PART))
-    whole = F.transform(parts, lambda p: F.trim(p).try_cast("double").try_cast("bigint"))
-    total = F.aggregate(whole, F.lit(0).cast("bigint"), lambda acc, x: acc * 60 + x)
-    return F.coalesce(F.when(ok & (text != ""), total), F.lit(0)).cast("bigint")
+    n = F.size(parts)
+
+    def part(i: int) -> Column:
+        return F.trim(F.get(parts, i)).try_cast("double").try_cast("bigint")
+
+    total = (
+        F.when(n == 1, part(0))
+        .when(n == 2, part(0) * 60 + part(1))
+        .when(n == 3, part(0) * 3600 + part(1) * 60 + part(2))
+    )
+    return F.coalesce(F.when(text.rlike(_DURATION), total), F.lit(0)).cast("bigint")
 
 
 def format_hms(c: Column | str) -> Column:

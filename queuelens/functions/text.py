@@ -1,119 +1,122 @@
-"""Label cleansing as native Spark column expressions.
+"""Label cleansing for report text.
 
 Report exports spell the same agent, team or queue with different accents,
-case and spacing.  Every function here returns a ``Column`` built only from
-built-in Spark functions, so the work stays inside whole-stage codegen.
-
-Spark has no Unicode NFKD normaliser, so :func:`clean_label` folds characters
-with a translation table generated from :mod:`unicodedata` when the module is
-imported: each character of the Latin, Greek, Cyrillic, general punctuation,
-letter-like, number-form, ligature and full-width blocks is mapped to its NFKD
-form with combining marks dropped.  Characters outside those blocks pass
-through unchanged except that stray combining marks are removed.
+case and spacing.  A clean label is the NFKD decomposition of the text with
+combining marks removed and every run of Unicode white space turned into one
+space, trimmed.
+
+Spark has no Unicode normaliser, and a generated translation table (about a
+thousand one-to-one mappings plus the multi-character expansions) compiles
+into generated code too large for the JVM to optimise.  Labels are therefore
+folded by an Arrow-batched pandas UDF with Python's own ``unicodedata``: the
+text of a batch crosses to the Python worker once, each distinct label is
+folded once per worker (labels repeat on every row of an agent or queue), and
+everything else about a label (case, ids, slugs) stays in JVM expressions.
 """
 
 from __future__ import annotations
 
+import sys
 import unicodedata
-from functools import reduce
+from functools import lru_cache
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode blocks folded by the generated table (inclusive code point ranges).
-_FOLD_BLOCKS = (
-    (0x00A0, 0x052F),
-    (0x1E00, 0x1FFF),
-    (0x2000, 0x218F),
-    (0xFB00, 0xFB06),
-    (0xFF01, 0xFF5E),
-)
+# Distinct labels remembered per Python worker.
+_CACHE_SIZE = 1 << 16
 
 
-def _fold_tables() -> tuple[str, str, list[tuple[str, str]]]:
-    """Return (from_chars, to_chars, expansions) for NFKD folding.
+@lru_cache(maxsize=_CACHE_SIZE)
+def fold_text(text: str) -> str:
+    """NFKD-fold ``text``, drop combining marks, collapse white space, trim."""
+    decomposed = unicodedata.normalize("NFKD", text)
+    folded = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+    return " ".join(folded.split())
 
-    ``from_chars`` holds one-to-one mappings first, then characters that fold
-    to nothing (``translate`` deletes source characters without a target).
-    ``expansions`` lists characters whose folded form is several characters.
+
+def _fold_series(values: pd.Series) -> pd.Series:
+    """Fold a batch of labels; each distinct label of the batch is folded once.
+
+    Self-contained (standard library only), so the pickled function runs on
+    executors that do not have this package installed.
     """
-    src, dst, dropped, expansions = [], [], [], []
-    for lo, hi in _FOLD_BLOCKS:
-        for cp in range(lo, hi + 1):
-            ch = chr(cp)
-            folded = "".join(
-                c for c in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(c)
-            )
-            if folded == ch:
-                continue
-            if len(folded) == 1:
-                src.append(ch)
-                dst.append(folded)
-            elif not folded:
-                dropped.append(ch)
-            else:
-                expansions.append((ch, folded))
-    return "".join(src) + "".join(dropped), "".join(dst), expansions
-
-
-def _combining_class_regex() -> str:
-    """Java regex character class of every code point with a combining class."""
-    spans = []
-    start = prev = None
-    for cp in range(0x0300, 0x20000):
-        if unicodedata.combining(chr(cp)):
-            if start is None:
-                start = cp
-            elif cp != prev + 1:
-                spans.append((start, prev))
-                start = cp
-            prev = cp
-    if start is not None:
-        spans.append((start, prev))
-    parts = [
-        f"\\x{{{a:04X}}}" if a == b else f"\\x{{{a:04X}}}-\\x{{{b:04X}}}" for a, b in spans
-    ]
-    return "[" + "".join(parts) + "]"
-
-
-_FOLD_FROM, _FOLD_TO, _FOLD_EXPANSIONS = _fold_tables()
-_COMBINING = _combining_class_regex()
-_EXPANDABLE = "[" + "".join(ch for ch, _ in _FOLD_EXPANSIONS) + "]"
-# White space as Python's str.split sees it: Unicode White_Space plus the
-# information separators U+001C..U+001F.
-_WHITESPACE_RUN = "(?U)[\\s\\x{1C}-\\x{1F}]+"
-
-
-def fold_accents(col: Column) -> Column:
-    """NFKD-fold ``col`` and drop combining marks (no trimming, case kept)."""
-    expanded = reduce(
-        lambda acc, pair: F.replace(acc, F.lit(pair[0]), F.lit(pair[1])),
-        _FOLD_EXPANSIONS,
-        col,
-    )
-    col = F.when(col.rlike(_EXPANDABLE), expanded).otherwise(col)
-    col = F.translate(col, _FOLD_FROM, _FOLD_TO)
-    return F.regexp_replace(col, _COMBINING, "")
-
-
-def collapse_spaces(col: Column) -> Column:
-    """Turn every run of white space into one space and trim the ends."""
-    return F.trim(F.regexp_replace(col, _WHITESPACE_RUN, " "))
+    import unicodedata as ud
+
+    folded: dict[str, str] = {}
+
+    def fold(text):
+        if text is None:
+            return ""
+        out = folded.get(text)
+        if out is None:
+            bare = "".join(ch for ch in ud.normalize("NFKD", text) if not ud.combining(ch))
+            out = folded[text] = " ".join(bare.split())
+        return out
+
+    return values.map(fold)
+
+
+@lru_cache(maxsize=1)
+def _clean_label_udf():
+    """The folding pandas UDF (created on first use, once a session exists)."""
+    return F.pandas_udf(_fold_series, "string")
+
+
+try:
+    from pyspark import cloudpickle
+
+    # Ship the folding code with the task, so executors need not have this
+    # package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass
 
 
 def clean_label(col: Column | str) -> Column:
     """Accent-free, white-space-collapsed, trimmed label; null becomes ``""``."""
     col = F.col(col) if isinstance(col, str) else col
-    return collapse_spaces(fold_accents(F.coalesce(col, F.lit(""))))
+    return F.coalesce(_clean_label_udf()(col), F.lit(""))
 
 
 def agent_identity(col: Column | str) -> Column:
     """Stable agent id: clean label, upper case, only ``A-Z0-9``, spaces as ``_``."""
-    up = F.upper(clean_label(col))
-    kept = F.regexp_replace(up, "[^A-Z0-9 ]", "")
+    return identity_of_label(clean_label(col))
+
+
+def identity_of_label(label: Column) -> Column:
+    """Agent id of an already cleaned label (see :func:`agent_identity`)."""
+    kept = F.regexp_replace(F.upper(label), "[^A-Z0-9 ]", "")
     return F.regexp_replace(F.regexp_replace(kept, " +", "_"), "^_+|_+$", "")
 
 
+def _slug_lists(values: pd.Series) -> pd.Series:
+    """Header slugs of each list of header names (self-contained, see above)."""
+    import re as regex
+    import unicodedata as ud
+
+    def slug(text):
+        if text is None:
+            return ""
+        bare = "".join(ch for ch in ud.normalize("NFKD", text) if not ud.combining(ch))
+        low = " ".join(bare.split()).lower()
+        return regex.sub(r"^_+|_+$", "", regex.sub(r"[^a-z0-9]+", "_", low))
+
+    return values.map(lambda names: None if names is None else [slug(n) for n in names])
+
+
+@lru_cache(maxsize=1)
+def _header_slugs_udf():
+    return F.pandas_udf(_slug_lists, "array<string>")
+
+
+def header_slugs(col: Column | str) -> Column:
+    """Slug of every header name of an array column (see :func:`header_slug`)."""
+    col = F.col(col) if isinstance(col, str) else col
+    return _header_slugs_udf()(col)
+
+
 def header_slug(col: Column | str) -> Column:
     """Column-name slug: clean label, lower case, other characters as ``_``."""
     low = F.lower(clean_label(col))

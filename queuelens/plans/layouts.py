@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from queuelens.functions.dates import iso_date
 from queuelens.functions.numbers import duration_seconds, locale_integer
-from queuelens.functions.text import agent_identity, clean_label, is_blank, strip_spaces
+from queuelens.functions.text import clean_label, identity_of_label, is_blank, strip_spaces
 from queuelens.operators.batches import window_columns
 
 LINEAGE = ("operation", "batch_id", "path", "row_no")
@@ -214,13 +214,11 @@ def agent_rows(rows: DataFrame, allow_blank_queue: bool = False, with_day_totals
     on request.
     """
     ag = family_rows(rows, "agent").where(F.size("cells") >= 44)
-    agent = clean_label(cell(20))
     cols = [
         *_lineage(),
         iso_date(cell(28)).alias("day"),
         cell(20).alias("agent_raw"),
-        agent.alias("agent"),
-        agent_identity(cell(20)).alias("agent_id"),
+        clean_label(cell(20)).alias("agent"),
         clean_label(cell(12)).alias("team"),
         clean_label(cell(36)).alias("queue"),
         *_typed(AGENT_QUEUE_MEASURES),
@@ -228,6 +226,9 @@ def agent_rows(rows: DataFrame, allow_blank_queue: bool = False, with_day_totals
     if with_day_totals:
         cols += _typed(AGENT_DAY_TOTALS)
     typed = ag.select(*cols)
+    typed = typed.select(
+        *typed.columns[:6], identity_of_label(F.col("agent")).alias("agent_id"), *typed.columns[6:]
+    )
     ok = (
         F.col("day").isNotNull()
         & (F.col("agent") != "")
@@ -246,16 +247,15 @@ def agent_survey_rows(rows: DataFrame) -> DataFrame:
     """Agent-survey answer rows (18+ cells) with a real agent, a question, an
     answer and a positive quantity."""
     sv = family_rows(rows, "agent_survey").where(F.size("cells") >= 18)
-    agent = clean_label(cell(7))
     typed = sv.select(
         *_lineage(),
-        agent.alias("agent"),
-        agent_identity(cell(7)).alias("agent_id"),
+        clean_label(cell(7)).alias("agent"),
         clean_label(cell(10)).alias("script"),
         clean_label(cell(13)).alias("question"),
         clean_label(cell(16)).alias("answer"),
         locale_integer(cell(17)).alias("quantity"),
     )
+    typed = typed.withColumn("agent_id", identity_of_label(F.col("agent")))
     ok = (
         (F.col("agent") != "")
         & ~F.lower(F.col("agent")).isin(*AGENT_HEADER_WORDS)
