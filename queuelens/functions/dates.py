@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from queuelens.functions.text import strip_spaces
+from queuelens.functions.sqltext import literal
+from queuelens.functions.text import strip_spaces, strip_spaces_sql
 
 ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 # ISO dates anywhere inside a cell (used on header rows).
@@ -17,8 +18,14 @@ def _col(c: Column | str) -> Column:
 
 
 def iso_date(c: Column | str) -> Column:
-    """Trimmed text that is exactly a valid ``yyyy-MM-dd`` date, else null."""
-    text = strip_spaces(_col(c))
+    """Trimmed text that is exactly a valid ``yyyy-MM-dd`` date, else null.
+
+    A string argument is SQL text (a column name is SQL text too).
+    """
+    if isinstance(c, str):
+        t = strip_spaces_sql(c)
+        return F.expr(f"CASE WHEN {t} RLIKE {literal(ISO_DATE)} THEN try_to_date({t}, 'yyyy-MM-dd') END")
+    text = strip_spaces(c)
     return F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
 
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from queuelens.functions.text import strip_spaces
+from queuelens.functions.sqltext import literal
+from queuelens.functions.text import strip_spaces, strip_spaces_sql
 
 # A decimal number made only of digits, one optional point and a leading minus.
 _PLAIN_NUMBER = r"^-?(\d+\.?\d*|\.\d+)$"
@@ -25,9 +26,43 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def locale_number_sql(x: str) -> str:
+    """SQL text of :func:`locale_number` for SQL text ``x``."""
+    t = f"regexp_replace(regexp_replace(translate({x}, '%.', ''), ',', '.'), {literal('[^0-9.\\-]')}, '')"
+    return (
+        f"coalesce(CASE WHEN {t} RLIKE {literal(_PLAIN_NUMBER)} THEN try_cast({t} AS DOUBLE) END,"
+        " CAST(0 AS DOUBLE))"
+    )
+
+
+def locale_integer_sql(x: str) -> str:
+    """SQL text of :func:`locale_integer` for SQL text ``x``."""
+    return f"CAST(coalesce(try_cast(bround({locale_number_sql(x)}, 0) AS BIGINT), 0) AS BIGINT)"
+
+
+def duration_seconds_sql(x: str) -> str:
+    """SQL text of :func:`duration_seconds` for SQL text ``x``."""
+    t = strip_spaces_sql(x)
+    parts = f"split({t}, ':')"
+
+    def part(i: int) -> str:
+        return f"try_cast(try_cast(trim(get({parts}, {i})) AS DOUBLE) AS BIGINT)"
+
+    total = (
+        f"CASE size({parts}) WHEN 1 THEN {part(0)} WHEN 2 THEN {part(0)} * 60 + {part(1)}"
+        f" WHEN 3 THEN {part(0)} * 3600 + {part(1)} * 60 + {part(2)} END"
+    )
+    return f"CAST(coalesce(CASE WHEN {t} RLIKE {literal(_DURATION)} THEN {total} END, 0) AS BIGINT)"
+
+
 def locale_number(c: Column | str) -> Column:
-    """pt-BR number as double: drop ``%`` and dots, comma to point; 0 on failure."""
-    text = F.regexp_replace(F.translate(_col(c), "%.", ""), ",", ".")
+    """pt-BR number as double: drop ``%`` and dots, comma to point; 0 on failure.
+
+    A string argument is SQL text (a column name is SQL text too).
+    """
+    if isinstance(c, str):
+        return F.expr(locale_number_sql(c))
+    text = F.regexp_replace(F.translate(c, "%.", ""), ",", ".")
     text = F.regexp_replace(text, r"[^0-9.\-]", "")
     parsed = F.when(text.rlike(_PLAIN_NUMBER), text.try_cast("double"))
     return F.coalesce(parsed, F.lit(0.0))
@@ -35,6 +70,8 @@ def locale_number(c: Column | str) -> Column:
 
 def locale_integer(c: Column | str) -> Column:
     """pt-BR number rounded half to even to a whole count (bigint)."""
+    if isinstance(c, str):
+        return F.expr(locale_integer_sql(c))
     return F.coalesce(F.bround(locale_number(c), 0).try_cast("bigint"), F.lit(0)).cast("bigint")
 
 
@@ -49,7 +86,9 @@ def duration_seconds(c: Column | str) -> Column:
     Four or more parts, or any part that is not a number, give 0.  One regex
     test and positional picks, so the expression stays in generated code.
     """
-    text = strip_spaces(_col(c))
+    if isinstance(c, str):
+        return F.expr(duration_seconds_sql(c))
+    text = strip_spaces(c)
     parts = F.split(text, ":")
     n = F.size(parts)
 

@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from queuelens.functions.sqltext import literal
+
 # Distinct labels remembered per Python worker.
 _CACHE_SIZE = 1 << 16
 
@@ -123,13 +125,26 @@ def header_slug(col: Column | str) -> Column:
     return F.regexp_replace(F.regexp_replace(low, "[^a-z0-9]+", "_"), "^_+|_+$", "")
 
 
+_EDGE_SPACES = r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+$"
+
+
+def strip_spaces_sql(x: str) -> str:
+    """SQL text trimming Unicode white space from both ends of SQL text ``x``."""
+    return f"regexp_replace({x}, {literal(_EDGE_SPACES)}, '')"
+
+
 def strip_spaces(col: Column | str) -> Column:
-    """Trim Unicode white space from both ends (Spark's ``trim`` only trims spaces)."""
-    col = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(col, "(?U)^[\\s\\x{1C}-\\x{1F}]+|[\\s\\x{1C}-\\x{1F}]+$", "")
+    """Trim Unicode white space from both ends (Spark's ``trim`` only trims spaces).
+
+    A string argument is SQL text (a column name is SQL text too).
+    """
+    if isinstance(col, str):
+        return F.expr(strip_spaces_sql(col))
+    return F.regexp_replace(col, _EDGE_SPACES, "")
 
 
 def is_blank(col: Column | str) -> Column:
     """True when the text is null or only white space."""
-    col = F.col(col) if isinstance(col, str) else col
+    if isinstance(col, str):
+        return F.expr(f"coalesce({strip_spaces_sql(col)} = '', true)")
     return F.coalesce(strip_spaces(col) == F.lit(""), F.lit(True))

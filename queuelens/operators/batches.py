@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from queuelens.functions.dates import iso_dates_in
+from queuelens.functions.sqltext import literal
 
 DAY, MONTH = "day", "month"
 HISTORY_SPAN_DAYS = 45
@@ -62,8 +63,44 @@ def label_date(batch_id: Column) -> Column:
     )
 
 
-def window_columns(batch_id: Column) -> dict[str, Column]:
-    """``batch_date, granularity, window_start, window_end`` of a batch id."""
+def _window_sql(batch_id: str) -> dict[str, str]:
+    """SQL text of the window columns for SQL text ``batch_id``."""
+    label = f"trim(regexp_extract({batch_id}, {literal(r'([^/]*)$')}, 1))"
+
+    def g(pattern: str, i: int) -> str:
+        return f"regexp_extract({label}, {literal(pattern)}, {i})"
+
+    def make(y: str, m: str, d: str) -> str:
+        return f"try_to_date(concat_ws('-', {y}, {m}, {d}), 'yyyy-MM-dd')"
+
+    def like(pattern: str) -> str:
+        return f"{label} RLIKE {literal(pattern)}"
+
+    date = (
+        f"CASE WHEN {like(_DMY)} THEN {make(g(_DMY, 3), g(_DMY, 2), g(_DMY, 1))}"
+        f" WHEN {like(_YMD)} THEN {make(g(_YMD, 1), g(_YMD, 2), g(_YMD, 3))}"
+        f" WHEN {like(_MY)} THEN {make(g(_MY, 2), g(_MY, 1), chr(39) + '01' + chr(39))}"
+        f" WHEN {like(_YM)} THEN {make(g(_YM, 1), g(_YM, 2), chr(39) + '01' + chr(39))} END"
+    )
+    gran = (
+        f"CASE WHEN {like(_DMY)} OR {like(_YMD)} THEN '{DAY}'"
+        f" WHEN {like(_MY)} OR {like(_YM)} THEN '{MONTH}' END"
+    )
+    return {
+        "batch_date": date,
+        "granularity": gran,
+        "window_start": f"trunc({date}, 'month')",
+        "window_end": f"CASE WHEN {gran} = '{DAY}' THEN {date} WHEN {gran} = '{MONTH}' THEN last_day({date}) END",
+    }
+
+
+def window_columns(batch_id: Column | str) -> dict[str, Column]:
+    """``batch_date, granularity, window_start, window_end`` of a batch id.
+
+    A string argument is SQL text (a column name is SQL text too).
+    """
+    if isinstance(batch_id, str):
+        return {k: F.expr(v) for k, v in _window_sql(batch_id).items()}
     date = label_date(batch_id)
     gran = label_granularity(batch_id)
     start = F.trunc(date, "month")
@@ -78,7 +115,7 @@ def window_columns(batch_id: Column) -> dict[str, Column]:
 
 def with_batch_window(df: DataFrame, batch_col: str = "batch_id") -> DataFrame:
     """Add the label window columns of each row's batch."""
-    return df.withColumns(window_columns(F.col(batch_col)))
+    return df.withColumns(window_columns(batch_col))
 
 
 def batch_windows(batch_ids: DataFrame) -> DataFrame:
@@ -99,7 +136,7 @@ def filter_batch_window(df: DataFrame, day_col: str = "day", batch_col: str = "b
     bounds = dated.groupBy(batch_col).agg(
         F.min(day_col).alias("_first_day"), F.max(day_col).alias("_last_day")
     )
-    bounds = bounds.withColumns(window_columns(F.col(batch_col)))
+    bounds = bounds.withColumns(window_columns(batch_col))
     bypass = (
         F.col("window_start").isNull()
         | F.col("window_end").isNull()

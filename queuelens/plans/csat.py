@@ -64,7 +64,7 @@ def survey_files_in_window(rows: DataFrame) -> DataFrame:
     files = rows.where(F.col("family") == "agent_survey").select("batch_id", "path").distinct()
     # The period comes from every header row of the file, whatever its family tag.
     periods = report_period(rows)
-    joined = files.join(periods, "path", "inner").withColumns(window_columns(F.col("batch_id")))
+    joined = files.join(periods, "path", "inner").withColumns(window_columns("batch_id"))
     has_window = F.col("window_start").isNotNull() & F.col("window_end").isNotNull()
     inside = (F.col("period_start") >= F.col("window_start")) & (F.col("period_end") <= F.col("window_end"))
     return joined.where(~has_window | inside).select(

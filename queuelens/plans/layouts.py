@@ -31,12 +31,17 @@ def cell(i: int) -> Column:
     return F.get(F.col("cells"), i)
 
 
+def cell_sql(i: int) -> str:
+    """SQL text of cell ``i`` (for the parsers, which build SQL text in one call)."""
+    return f"get(cells, {i})"
+
+
 def _lineage() -> list[Column]:
     return [F.col(c) for c in LINEAGE]
 
 
 def _with_batch_date(df: DataFrame) -> DataFrame:
-    return df.withColumn("batch_date", window_columns(F.col("batch_id"))["batch_date"])
+    return df.withColumn("batch_date", window_columns("batch_id")["batch_date"])
 
 
 def family_rows(rows: DataFrame, family: str) -> DataFrame:
@@ -52,27 +57,27 @@ def volume_detail(rows: DataFrame) -> DataFrame:
     detail = family_rows(rows, "volume").where(F.size("cells") >= 126)
     typed = detail.select(
         *_lineage(),
-        iso_date(cell(36)).alias("day"),
-        locale_integer(cell(37)).alias("received"),
-        locale_integer(cell(38)).alias("completed"),
-        locale_integer(cell(41)).alias("answered_cells"),
-        locale_integer(cell(43)).alias("transfers"),
-        locale_integer(cell(45)).alias("overflow"),
-        duration_seconds(cell(49)).alias("avg_wait_s"),
-        duration_seconds(cell(52)).alias("avg_handle_s"),
+        iso_date(cell_sql(36)).alias("day"),
+        locale_integer(cell_sql(37)).alias("received"),
+        locale_integer(cell_sql(38)).alias("completed"),
+        locale_integer(cell_sql(41)).alias("answered_cells"),
+        locale_integer(cell_sql(43)).alias("transfers"),
+        locale_integer(cell_sql(45)).alias("overflow"),
+        duration_seconds(cell_sql(49)).alias("avg_wait_s"),
+        duration_seconds(cell_sql(52)).alias("avg_handle_s"),
         cell(96).alias("queue_raw"),
         cell(97).alias("queue_received_raw"),
         clean_label(cell(96)).alias("queue"),
-        locale_integer(cell(97)).alias("q_received"),
-        locale_integer(cell(98)).alias("q_completed"),
-        locale_integer(cell(101)).alias("q_answered"),
-        locale_integer(cell(103)).alias("q_transfers"),
-        locale_integer(cell(105)).alias("q_overflow"),
-        duration_seconds(cell(109)).alias("q_avg_wait_s"),
-        duration_seconds(cell(114)).alias("q_total_handle_s"),
-        locale_integer(cell(115)).alias("q_false_attempts"),
-        locale_integer(cell(117)).alias("q_cancelled"),
-        locale_integer(cell(122)).alias("q_service_closed"),
+        locale_integer(cell_sql(97)).alias("q_received"),
+        locale_integer(cell_sql(98)).alias("q_completed"),
+        locale_integer(cell_sql(101)).alias("q_answered"),
+        locale_integer(cell_sql(103)).alias("q_transfers"),
+        locale_integer(cell_sql(105)).alias("q_overflow"),
+        duration_seconds(cell_sql(109)).alias("q_avg_wait_s"),
+        duration_seconds(cell_sql(114)).alias("q_total_handle_s"),
+        locale_integer(cell_sql(115)).alias("q_false_attempts"),
+        locale_integer(cell_sql(117)).alias("q_cancelled"),
+        locale_integer(cell_sql(122)).alias("q_service_closed"),
     )
     return typed.where(F.col("day").isNotNull())
 
@@ -98,12 +103,12 @@ def status_lines(rows: DataFrame) -> DataFrame:
         "batch_id",
         "path",
         "row_no",
-        iso_date(cell(1)).alias("day"),
-        locale_integer(cell(2)).alias("st_answered"),
-        locale_integer(cell(4)).alias("st_treated"),
-        locale_integer(cell(6)).alias("st_false_attempts"),
-        locale_integer(cell(8)).alias("st_cancelled"),
-        locale_integer(cell(10)).alias("st_service_closed"),
+        iso_date(cell_sql(1)).alias("day"),
+        locale_integer(cell_sql(2)).alias("st_answered"),
+        locale_integer(cell_sql(4)).alias("st_treated"),
+        locale_integer(cell_sql(6)).alias("st_false_attempts"),
+        locale_integer(cell_sql(8)).alias("st_cancelled"),
+        locale_integer(cell_sql(10)).alias("st_service_closed"),
     ).where(F.col("day").isNotNull())
     measures = ["st_answered", "st_treated", "st_false_attempts", "st_cancelled", "st_service_closed"]
     last = typed.groupBy("batch_id", "path", "day").agg(
@@ -155,7 +160,7 @@ def day_activity() -> Column:
 
 def volume_queue_rows(rows: DataFrame) -> DataFrame:
     """Queue rows of the volume detail: non-blank queue and cell 97 (``0`` counts)."""
-    detail = volume_detail(rows).where((F.col("queue") != "") & ~is_blank(F.col("queue_received_raw")))
+    detail = volume_detail(rows).where((F.col("queue") != "") & ~is_blank("queue_received_raw"))
     measures = {
         "received": "q_received",
         "completed": "q_completed",
@@ -202,7 +207,7 @@ def _typed(spec: dict[str, tuple[int, str]]) -> list[Column]:
     out = []
     for name, (pos, kind) in spec.items():
         conv = locale_integer if kind == "count" else duration_seconds
-        out.append(conv(cell(pos)).alias(name))
+        out.append(conv(cell_sql(pos)).alias(name))
     return out
 
 
@@ -216,7 +221,7 @@ def agent_rows(rows: DataFrame, allow_blank_queue: bool = False, with_day_totals
     ag = family_rows(rows, "agent").where(F.size("cells") >= 44)
     cols = [
         *_lineage(),
-        iso_date(cell(28)).alias("day"),
+        iso_date(cell_sql(28)).alias("day"),
         cell(20).alias("agent_raw"),
         clean_label(cell(20)).alias("agent"),
         clean_label(cell(12)).alias("team"),
@@ -253,7 +258,7 @@ def agent_survey_rows(rows: DataFrame) -> DataFrame:
         clean_label(cell(10)).alias("script"),
         clean_label(cell(13)).alias("question"),
         clean_label(cell(16)).alias("answer"),
-        locale_integer(cell(17)).alias("quantity"),
+        locale_integer(cell_sql(17)).alias("quantity"),
     )
     typed = typed.withColumn("agent_id", identity_of_label(F.col("agent")))
     ok = (
@@ -272,12 +277,12 @@ def queue_survey_rows(rows: DataFrame) -> DataFrame:
     sv = family_rows(rows, "queue_survey").where(F.size("cells") >= 25)
     typed = sv.select(
         *_lineage(),
-        iso_date(cell(10)).alias("day"),
+        iso_date(cell_sql(10)).alias("day"),
         clean_label(cell(11)).alias("queue"),
         clean_label(cell(15)).alias("script"),
         clean_label(cell(18)).alias("question"),
         clean_label(cell(21)).alias("answer"),
-        locale_integer(cell(22)).alias("quantity"),
+        locale_integer(cell_sql(22)).alias("quantity"),
     )
     ok = (
         F.col("day").isNotNull()

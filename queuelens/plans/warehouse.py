@@ -40,7 +40,7 @@ DEFAULT_STAMP = {
 
 def incoming_agent_days(rows: DataFrame, since: dt.date = DEFAULT_SINCE) -> DataFrame:
     """Agent-day rows built from the deliveries dated after ``since`` only."""
-    recent = rows.where(window_columns(F.col("batch_id"))["batch_date"] > F.lit(since))
+    recent = rows.where(window_columns("batch_id")["batch_date"] > F.lit(since))
     return agents.agent_day(recent)
 
 

@@ -13,13 +13,22 @@ from queuelens.functions.dates import iso_date, mixed_timestamp
 from queuelens.functions.numbers import duration_seconds, format_hms, locale_integer, locale_number
 from queuelens.functions.scores import answer_score, score_class
 from queuelens.functions.text import agent_identity, clean_label
+from queuelens.functions.text import is_blank, strip_spaces
 from queuelens.operators.batches import window_columns
 
+SQL_TEXT_FORMS = {locale_number, locale_integer, duration_seconds, iso_date, strip_spaces, is_blank}
+
 
 def _apply(spark, values, fn, dtype="string"):
+    """``fn`` over the values, given as a Column and, where the function also
+    takes SQL text, as the column name; both forms must agree."""
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], f"i int, v {dtype}")
     rows = df.select("i", fn(F.col("v")).alias("out")).orderBy("i").collect()
-    return [r["out"] for r in rows]
+    out = [r["out"] for r in rows]
+    if fn in SQL_TEXT_FORMS:
+        by_text = [r["out"] for r in df.select("i", fn("v").alias("out")).orderBy("i").collect()]
+        assert by_text == out
+    return out
 
 
 def _py_number(text):
@@ -105,6 +114,12 @@ def test_scores_and_classes(spark):
     ]
 
 
+def test_blank_and_strip(spark):
+    texts = ["", "  ", "\u00a0x\t", None, "a b"]
+    assert _apply(spark, texts, strip_spaces) == ["", "", "x", None, "a b"]
+    assert _apply(spark, texts, is_blank) == [True, True, False, True, False]
+
+
 def test_format_hms_unbounded_hours(spark):
     got = _apply(spark, [0, 65, 3600 * 30 + 61, None], format_hms, "bigint")
     assert got == ["00:00:00", "00:01:05", "30:01:01", "00:00:00"]
@@ -129,6 +144,8 @@ def test_batch_windows(spark):
     labels = ["op/14_06_2026", "op/2026-06-14", "op/06_2026", "op/2026_02", "op/31_02_2026", "op/reprocessamento"]
     df = spark.createDataFrame([(b,) for b in labels], "batch_id string")
     rows = {r["batch_id"]: r for r in df.select("batch_id", *[c.alias(k) for k, c in window_columns(F.col("batch_id")).items()]).collect()}
+    by_text = {r["batch_id"]: r for r in df.select("batch_id", *[c.alias(k) for k, c in window_columns("batch_id").items()]).collect()}
+    assert by_text == rows
     assert rows["op/14_06_2026"]["window_start"] == dt.date(2026, 6, 1)
     assert rows["op/14_06_2026"]["window_end"] == dt.date(2026, 6, 14)
     assert rows["op/2026-06-14"]["batch_date"] == dt.date(2026, 6, 14)
