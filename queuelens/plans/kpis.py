@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from queuelens.functions.numbers import safe_ratio
 from queuelens.functions.scores import INVALID, resummed_measures
@@ -62,10 +63,11 @@ def kpi_day(volume_days: DataFrame, agent_days: DataFrame, csat_queue_days: Data
         .join(queue_sat, ["operation", "day"], "left")
         .join(agent_sat, ["operation", "day"], "left")
     )
-    matched = joined.groupBy("operation").agg(
-        F.max(F.col("q_responses").isNotNull()).alias("_queue_matches")
-    )
-    joined = joined.join(matched, "operation", "left")
+    # Whether any day of the operation has queue-survey measures.  The spine
+    # has one row per (operation, day), so a window over the operation holds
+    # at most a few hundred rows and avoids re-running the joins.
+    per_operation = Window.partitionBy("operation")
+    joined = joined.withColumn("_queue_matches", F.max(F.col("q_responses").isNotNull()).over(per_operation))
     use_queue = F.col("_queue_matches")
     responses = F.when(use_queue, F.col("q_responses")).otherwise(F.col("a_responses"))
     score_sum = F.when(use_queue, F.col("q_score_sum")).otherwise(F.col("a_score_sum"))
