@@ -91,3 +91,90 @@ SELECT s.operation, s.day, 'survey', CAST(NULL AS TIMESTAMP) FROM survey s
 WHERE NOT EXISTS (SELECT 1 FROM ledger l WHERE l.operation = s.operation AND l.day = s.day)"""
 
 __all__ = [name for name in dir() if name.endswith("_SQL")]
+
+# Day parameter of each report: the text after '- Dias:' (else '- Day:') in the
+# first 30 rows, up to the next parameter line or the end.
+_PARAM = "(?is)-\\s*{name}\\s*:\\s*(.*?)(?:\\n\\s*-\\s*[^\\n:]+:|\\z)"
+DAY_PARAMETER_CTE = f"""
+head_text AS (
+  SELECT path, string_agg(array_to_string(cells, ' | '), chr(10) ORDER BY row_no) AS t
+  FROM report_row WHERE row_no < 30 GROUP BY path
+),
+raw_value AS (
+  SELECT path,
+    coalesce(nullif(regexp_extract(t, '{_PARAM.format(name="Dias")}', 1), ''),
+             regexp_extract(t, '{_PARAM.format(name="Day")}', 1)) AS v
+  FROM head_text
+),
+param_value AS (
+  SELECT path, trim(regexp_replace(replace(replace(v, ' | ', ' '), chr(10), ' '), '\\s+', ' ', 'g'), ' "') AS value
+  FROM raw_value
+),
+param_dates AS (
+  SELECT path, value, list_distinct(list_filter(list_transform(
+      regexp_extract_all(value, '\\b(20\\d{{2}}-\\d{{2}}-\\d{{2}})\\b', 1),
+      lambda d: TRY_CAST(d AS DATE)), lambda d: d IS NOT NULL)) AS dates
+  FROM param_value
+),
+day_parameter AS (
+  SELECT path, value,
+    CASE WHEN value = '' THEN 'not_found'
+         WHEN regexp_matches(value, '(?i)\\ball\\b') THEN 'accumulated'
+         WHEN len(dates) = 1 THEN 'explicit_day'
+         WHEN len(dates) > 1 THEN 'multi_day'
+         ELSE 'no_date' END AS status,
+    CASE WHEN value <> '' AND NOT regexp_matches(value, '(?i)\\ball\\b') AND len(dates) = 1
+         THEN dates[1] END AS day
+  FROM param_dates
+)"""
+
+REPORT_DAY_PARAMETER_SQL = "WITH " + DAY_PARAMETER_CTE + " SELECT * FROM day_parameter"
+
+RESOLVE_BATCH_DATE_SQL = "WITH " + DAY_PARAMETER_CTE + """,
+files AS (SELECT DISTINCT batch_id, path, family FROM report_row),
+explicit AS (
+  SELECT f.batch_id,
+    max(CASE WHEN f.family = 'agent_survey' THEN p.day END) AS s_day,
+    max(CASE WHEN f.family = 'agent' THEN p.day END) AS a_day,
+    max(p.day) AS any_day
+  FROM files f JOIN day_parameter p USING (path) WHERE p.status = 'explicit_day'
+  GROUP BY f.batch_id
+),
+content AS (
+  SELECT batch_id, max(TRY_CAST(d AS DATE)) AS c_day
+  FROM (SELECT batch_id, unnest(regexp_extract_all(array_to_string(cells, ' | '),
+          '(\\d{4}-\\d{2}-\\d{2})', 1)) AS d FROM report_row)
+  GROUP BY batch_id
+),
+batches AS (SELECT DISTINCT batch_id FROM report_row)
+SELECT b.batch_id, coalesce(e.s_day, e.a_day, e.any_day, c.c_day) AS batch_date,
+  CASE WHEN e.s_day IS NOT NULL THEN 'agent_survey' WHEN e.a_day IS NOT NULL THEN 'agent'
+       WHEN e.any_day IS NOT NULL THEN 'any' WHEN c.c_day IS NOT NULL THEN 'content' END AS source
+FROM batches b LEFT JOIN explicit e USING (batch_id) LEFT JOIN content c USING (batch_id)"""
+
+DISCOVER_BATCHES_SQL = "WITH " + BATCH_WINDOWS_CTE + """,
+files AS (
+  SELECT DISTINCT operation, batch_id, family, path FROM report_row WHERE family IS NOT NULL
+),
+chosen AS (
+  SELECT operation, batch_id, family,
+    arg_min(path, (lower(regexp_extract(path, '([^/]*)$', 1)) <> CASE family
+        WHEN 'volume' THEN 'volume 4 - daily.csv'
+        WHEN 'agent' THEN 'agent - contact handling time 4 - daily.csv'
+        WHEN 'agent_survey' THEN 'script result 5 - agent volume.csv'
+        WHEN 'queue_survey' THEN 'script result 3 - queue volume per day.csv' END, path)) AS path
+  FROM files GROUP BY operation, batch_id, family
+),
+wide AS (
+  SELECT operation, batch_id,
+    max(CASE WHEN family = 'volume' THEN path END) AS volume_path,
+    max(CASE WHEN family = 'agent' THEN path END) AS agent_path,
+    max(CASE WHEN family = 'agent_survey' THEN path END) AS agent_survey_path,
+    max(CASE WHEN family = 'queue_survey' THEN path END) AS queue_survey_path
+  FROM chosen GROUP BY operation, batch_id
+)
+SELECT w.operation, w.batch_id, b.batch_date, w.volume_path, w.agent_path, w.agent_survey_path,
+  w.queue_survey_path,
+  row_number() OVER (PARTITION BY w.operation ORDER BY b.batch_date IS NULL, b.batch_date, w.batch_id) AS rank
+FROM wide w JOIN batch_win b USING (batch_id)
+WHERE w.volume_path IS NOT NULL AND w.agent_path IS NOT NULL AND w.agent_survey_path IS NOT NULL"""
