@@ -178,3 +178,18 @@ SELECT w.operation, w.batch_id, b.batch_date, w.volume_path, w.agent_path, w.age
   row_number() OVER (PARTITION BY w.operation ORDER BY b.batch_date IS NULL, b.batch_date, w.batch_id) AS rank
 FROM wide w JOIN batch_win b USING (batch_id)
 WHERE w.volume_path IS NOT NULL AND w.agent_path IS NOT NULL AND w.agent_survey_path IS NOT NULL"""
+
+ASSEMBLE_BATCHES_SQL = "WITH classified AS (" + CLASSIFY_REPORT_FILES_SQL + """),
+loose AS (
+  SELECT regexp_extract(path, '^([^/]*)/', 1) AS operation, family FROM classified
+  WHERE family IS NOT NULL AND regexp_extract(path, '^(.*)/[^/]*$', 1) LIKE '%/entrada'
+),
+counts AS (SELECT operation, family, count(*) AS files FROM loose GROUP BY operation, family),
+deliveries AS (
+  SELECT operation,
+    CASE WHEN count(*) = 3 THEN min(files) ELSE 0 END AS deliveries
+  FROM counts WHERE family IN ('volume', 'agent', 'agent_survey') GROUP BY operation
+)
+SELECT c.operation, c.family, c.files, least(c.files, coalesce(d.deliveries, 0)) AS paired,
+  c.files - least(c.files, coalesce(d.deliveries, 0)) AS pending
+FROM counts c LEFT JOIN deliveries d USING (operation)"""
