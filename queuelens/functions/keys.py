@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from queuelens.functions.text import strip_spaces
+from queuelens.functions.sqltext import name
+from queuelens.functions.text import strip_spaces, strip_spaces_sql
 
 # Identity headers of ticket exports, in priority order.
 TICKET_ID_HEADERS = (
@@ -28,15 +29,23 @@ def key_part(col: Column, dtype: T.DataType | None = None) -> Column:
     return F.coalesce(F.upper(strip_spaces(col.cast("string"))), F.lit(""))
 
 
+def key_part_sql(column: str, dtype: T.DataType | None = None) -> str:
+    """SQL text of :func:`key_part` for the column named ``column``."""
+    quoted = name(column)
+    if isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        return f"coalesce(date_format({quoted}, 'yyyy-MM-dd'), '')"
+    return f"coalesce(upper({strip_spaces_sql(f'CAST({quoted} AS STRING)')}), '')"
+
+
 def key_columns(df: DataFrame, keys: list[str], prefix: str = "_k_") -> tuple[DataFrame, list[str]]:
     """Add one normalised column per key part; missing key columns count as empty."""
     types = {f.name: f.dataType for f in df.schema.fields}
     names = []
     cols = {}
     for k in keys:
-        name = prefix + k
-        names.append(name)
-        cols[name] = key_part(F.col(k), types[k]) if k in types else F.lit("")
+        key_name = prefix + k
+        names.append(key_name)
+        cols[key_name] = F.expr(key_part_sql(k, types[k])) if k in types else F.lit("")
     return df.withColumns(cols), names
 
 

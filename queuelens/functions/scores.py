@@ -11,25 +11,37 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from queuelens.functions.text import strip_spaces
+from queuelens.functions.sqltext import literal
+from queuelens.functions.text import strip_spaces, strip_spaces_sql
 
 _PLAIN_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)$"
 
 POSITIVE, NEUTRAL, NEGATIVE, INVALID = "positive", "neutral", "negative", "invalid"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def answer_score(c: Column | str) -> Column:
-    """The answer as a double when it is a plain decimal number, else null."""
-    text = strip_spaces(_col(c))
+    """The answer as a double when it is a plain decimal number, else null.
+
+    A string argument is SQL text (a column name is SQL text too).
+    """
+    if isinstance(c, str):
+        t = strip_spaces_sql(c)
+        return F.expr(f"CASE WHEN {t} RLIKE {literal(_PLAIN_DECIMAL)} THEN try_cast({t} AS DOUBLE) END")
+    text = strip_spaces(c)
     return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double"))
 
 
-def score_class(score: Column) -> Column:
-    """``positive`` / ``neutral`` / ``negative`` / ``invalid`` for a score."""
+def score_class(score: Column | str) -> Column:
+    """``positive`` / ``neutral`` / ``negative`` / ``invalid`` for a score.
+
+    A string argument is SQL text (a column name is SQL text too).
+    """
+    if isinstance(score, str):
+        s = score
+        return F.expr(
+            f"CASE WHEN {s} IS NULL OR {s} < 1 OR {s} > 5 THEN '{INVALID}' WHEN {s} >= 4 THEN '{POSITIVE}'"
+            f" WHEN {s} = 3 THEN '{NEUTRAL}' ELSE '{NEGATIVE}' END"
+        )
     return (
         F.when(score.isNull() | (score < 1) | (score > 5), F.lit(INVALID))
         .when(score >= 4, F.lit(POSITIVE))

@@ -47,8 +47,8 @@ SHARES = ("positive_share", "neutral_share", "negative_share")
 
 def scored(df: DataFrame) -> DataFrame:
     """Add ``score``, ``score_class`` and ``weighted_score`` (0 when invalid)."""
-    df = df.withColumn("score", answer_score(F.col("answer")))
-    df = df.withColumn("score_class", score_class(F.col("score")))
+    df = df.withColumn("score", answer_score("answer"))
+    df = df.withColumn("score_class", score_class("score"))
     weighted = F.when(F.col("score_class") == INVALID, F.lit(0.0)).otherwise(
         F.col("score") * F.col("quantity")
     )

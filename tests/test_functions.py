@@ -16,7 +16,9 @@ from queuelens.functions.text import agent_identity, clean_label
 from queuelens.functions.text import is_blank, strip_spaces
 from queuelens.operators.batches import window_columns
 
-SQL_TEXT_FORMS = {locale_number, locale_integer, duration_seconds, iso_date, strip_spaces, is_blank}
+SQL_TEXT_FORMS = {
+    locale_number, locale_integer, duration_seconds, iso_date, strip_spaces, is_blank, answer_score, score_class,
+}
 
 
 def _apply(spark, values, fn, dtype="string"):
