@@ -9,6 +9,7 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from queuelens.llm.graph import saved
 from queuelens.sources.tables import read_table
@@ -134,7 +135,7 @@ def mixed(
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def first_words(texts: pd.Series, counts: pd.Series) -> pd.Series:
     """Each text up to the end of its word number ``counts``."""
 
