@@ -3,8 +3,8 @@
 The pieces that fit a text form a lattice. Filtering forward sums the weights of
 all segmentations up to each place; sampling backward then draws one whole
 segmentation with its exact probability. No piece crosses a space or a line
-break, so each word has a lattice of its own, which is built once per distinct
-word, and the words of many texts are sampled together.
+break, so each word has a lattice of its own. Those of the distinct words of many
+texts are filtered together, and so are all their words sampled.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 from queuelens.sources.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
-# Distinct words whose lattices a task keeps, and words sampled at a time.
-KEPT_WORDS, WORDS_AT_A_TIME = 150_000, 300_000
+# Letters of text whose words are sampled together.
+LETTERS_AT_A_TIME = 5_000_000
 _UNIT = re.compile(r" *[^ \n]+| *\n| +")
 
 
@@ -54,63 +55,85 @@ def vocabulary(model: str) -> tuple[dict[str, tuple[int, float]], list[bytes], l
     return pieces, spelled, single
 
 
-class _Lattices:
-    """Sampling tables of the words seen so far.
-
-    A node is a place inside a word. Its arcs are the pieces that end there,
-    with the running share of each; ``keys`` holds node number plus running
-    share in order, so one binary search draws an arc for any node.
+class _Trie:
+    """The pieces as a prefix tree in arrays, so that many places of a text are matched together."""
+
+    def __init__(self, pieces: dict[str, tuple[int, float]], single: list[int], heat: float) -> None:
+        self.single = np.array(single[:128], dtype=np.int32)
+        steps, ends = {}, {}
+        for piece, (i, score) in pieces.items():
+            state = 0
+            for letter in piece:
+                state = steps.setdefault(state << 21 | ord(letter), len(steps) + 1)
+            ends[state] = (i, heat * score)
+        self.steps = np.array(sorted(steps), dtype=np.int64)
+        self.after = np.array([steps[k] for k in self.steps.tolist()], dtype=np.int64)
+        self.roots = np.zeros(2**21, dtype=np.int32)
+        self.roots[self.steps[self.steps < 2**21]] = self.after[self.steps < 2**21]
+        self.piece = np.array([ends.get(s, (-1, 0))[0] for s in range(len(steps) + 1)], dtype=np.int32)
+        self.weight = np.array([ends.get(s, (-1, 0))[1] for s in range(len(steps) + 1)])
+
+    def arcs(self, letters: np.ndarray, limit: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Start, last letter, piece and log weight of each piece in the text; ``limit`` is where a letter's word ends.
+
+        A letter that is no piece is spelled in bytes. Where those are several, a negative code point stands for them.
+        """
+        state = self.roots[letters].astype(np.int64)
+        odd = np.flatnonzero(self.piece[state] < 0)
+        start = np.flatnonzero(state)
+        state, found, depth = state[start], [], 0
+        while len(start):
+            ends = self.piece[state] >= 0
+            found.append((start[ends], start[ends] + depth, self.piece[state[ends]], self.weight[state[ends]]))
+            depth += 1
+            more = start + depth < limit[start]
+            start, step = start[more], state[more] << 21 | letters[start[more] + depth]
+            at = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+            fits = self.steps[at] == step
+            start, state = start[fits], self.after[at[fits]]
+        spelled = np.where(letters[odd] < 128, self.single[letters[odd] & 127], -letters[odd] - 1).astype(np.int32)
+        found.append((odd, odd, spelled, np.full(len(odd), self.weight.min())))
+        return tuple(map(np.concatenate, zip(*found)))
+
+
+def _lattices(trie: _Trie, words: list[str]) -> tuple[np.ndarray, ...]:
+    """Sampling tables of distinct words: last node of each word, first arc of each node, and the arcs.
+
+    A node is a letter of a word, and its arcs are the pieces that end there,
+    with their running share, piece and source node; -1 is the start of a word.
     """
-
-    def __init__(self, pieces: dict[str, tuple[int, float]], heat: float) -> None:
-        self.weights = {piece: (i, float(np.exp(heat * score))) for piece, (i, score) in pieces.items()}
-        self.rare = min(weight for _, weight in self.weights.values())
-        self.longest = max(map(len, pieces))
-        self.clear()
-
-    def clear(self) -> None:
-        self.last: dict[str, int] = {}
-        self.nodes = 0
-        self.keys: list[float] = []
-        self.piece: list[int] = []
-        self.source: list[int] = []
-        self.frozen: tuple[np.ndarray, ...] | None = None
-
-    def add(self, word: str) -> int:
-        weights, longest = self.weights, self.longest
-        total, base = [1.0], self.nodes - 1
-        for end in range(1, len(word) + 1):
-            arcs, here = [], 0.0
-            for start in range(max(0, end - longest), end):
-                found = weights.get(word[start:end])
-                if found and total[start]:
-                    here += found[1] * total[start]
-                    arcs.append((here, found[0], start))
-            if word[end - 1] not in weights:  # spelled in bytes, which a negative code point stands for
-                here += self.rare * total[end - 1]
-                arcs.append((here, -ord(word[end - 1]) - 1, end - 1))
-            for share, piece, start in arcs:
-                self.keys.append(base + end + share / here)
-                self.piece.append(piece)
-                self.source.append(base + start if start else -1)
-            # Only ratios within a word matter; long words are kept in range.
-            total.append(here)
-            if here < 1e-200:
-                total = [t * 1e200 for t in total]
-        self.nodes += len(word)
-        self.last[word] = self.nodes - 1
-        self.frozen = None
-        return self.nodes - 1
-
-    def tables(self) -> tuple[np.ndarray, ...]:
-        if self.frozen is None:
-            self.frozen = (np.array(self.keys), np.array(self.piece, np.int32), np.array(self.source, np.int64))
-        return self.frozen
+    letters = np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32).astype(np.int64)
+    sizes = np.array([len(w) for w in words])
+    ends = np.cumsum(sizes)
+    first = np.repeat(ends - sizes, sizes)
+    start, node, piece, weight = trie.arcs(letters, np.repeat(ends, sizes))
+    order = np.argsort(node, kind="stable")
+    start, node, piece, weight = start[order], node[order], piece[order], weight[order]
+    source = np.where(start == first[start], -1, start - 1)
+    place = node - first[node]
+    by_place = np.argsort(place.astype(np.int16) if sizes.max() < 2**15 else place, kind="stable")
+    cuts = np.searchsorted(place[by_place], np.arange(sizes.max() + 1))
+    total, share = np.zeros(len(letters) + 1), np.ones(len(node))  # the last total is that of every start
+    for low, high in zip(cuts, cuts[1:]):
+        arcs = by_place[low:high]
+        here = node[arcs]
+        heads = np.flatnonzero(np.concatenate([[True], here[1:] != here[:-1]]))
+        many = np.diff(np.append(heads, len(arcs)))
+        value = total[source[arcs]] + weight[arcs]
+        top = np.maximum.reduceat(value, heads)
+        running = np.cumsum(np.exp(value - np.repeat(top, many)))
+        before = np.concatenate([[0], running[heads[1:] - 1]])
+        whole = running[heads + many - 1] - before
+        total[here[heads]] = top + np.log(whole)
+        share[arcs] = (running - np.repeat(before, many)) / np.repeat(whole, many)
+        share[arcs[heads + many - 1]] = 1
+    arcs = np.bincount(node, minlength=len(letters))
+    return ends - 1, np.cumsum(arcs) - arcs, share, piece, source
 
 
 def _drawn(seeds: np.ndarray, step: int) -> np.ndarray:
     """Uniform numbers in [0, 1) that depend on seed and step only."""
-    x = seeds + np.uint64(step + 1) * np.uint64(0x9E3779B97F4A7C15)
+    x = seeds + np.uint64((step + 1) * 0x9E3779B97F4A7C15 % 2**64)
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return ((x ^ (x >> np.uint64(31))) >> np.uint64(12)).astype(np.float64) * 2.0**-52
@@ -119,21 +142,25 @@ def _drawn(seeds: np.ndarray, step: int) -> np.ndarray:
 def encoder(model: str, heat: float) -> Callable[[list[str], np.ndarray], list[np.ndarray]]:
     """A function from texts and their seeds to piece ids."""
     pieces, _, single = vocabulary(model)
-    lattices = _Lattices(pieces, heat)
+    trie = _Trie(pieces, single, heat)
 
     def encode(texts: list[str], seeds: np.ndarray) -> list[np.ndarray]:
-        if len(lattices.last) > KEPT_WORDS:
-            lattices.clear()
-        last, add = lattices.last, lattices.add
         words = [_UNIT.findall(" " + text) if text else [] for text in texts]
         counts = np.array([len(w) for w in words])
-        node = np.array([last[w] if w in last else add(w) for ws in words for w in ws], dtype=np.int64)
-        keys, piece, source = lattices.tables()
+        if not counts.any():
+            return [np.empty(0, dtype=np.int32) for _ in texts]
+        number = {word: i for i, word in enumerate(set(chain.from_iterable(words)))}
+        last, first, share, piece, source = _lattices(trie, list(number))
+        node = last[np.fromiter(map(number.__getitem__, chain.from_iterable(words)), np.int64, counts.sum())]
         place = np.arange(len(node)) - np.repeat(np.cumsum(counts) - counts, counts)
         seed = np.repeat(seeds, counts) + place.astype(np.uint64) * np.uint64(0xD1342543DE82EF95)
         steps, length, active = [], np.zeros(len(node), np.int64), np.arange(len(node))
         while len(active):
-            arc = np.searchsorted(keys, node + _drawn(seed[active], len(steps)), side="right")
+            arc, drawn = first[node], _drawn(seed[active], len(steps))
+            later = np.flatnonzero(share[arc] <= drawn)
+            while len(later):
+                arc[later] += 1
+                later = later[share[arc[later]] <= drawn[later]]
             steps.append((active, piece[arc]))
             length[active] += 1
             node = source[arc]
@@ -155,10 +182,10 @@ def encoder(model: str, heat: float) -> Callable[[list[str], np.ndarray], list[n
     return encode
 
 
-def decode(model: str, ids: list[int] | np.ndarray) -> str:
+def decode(model: str, ids: np.ndarray) -> str:
     """The text that ``ids`` were made from."""
     spelled = vocabulary(model)[1]
-    return b"".join([spelled[i] for i in ids])[1:].decode()
+    return b"".join([spelled[i] for i in ids.tolist()])[1:].decode()
 
 
 def _encoded(model: str, heat: float):
@@ -169,7 +196,7 @@ def _encoded(model: str, heat: float):
             lengths = np.cumsum([len(t.as_py() or "") for t in batch.column("text")])
             while start < rows:
                 done = lengths[start - 1] if start else 0
-                end = max(start + 1, int(np.searchsorted(lengths, done + 6 * WORDS_AT_A_TIME)))
+                end = max(start + 1, int(np.searchsorted(lengths, done + LETTERS_AT_A_TIME)))
                 part = batch.slice(start, end - start)
                 start = end
                 texts = part.column("text").to_pylist()
