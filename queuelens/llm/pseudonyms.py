@@ -14,9 +14,11 @@ from datetime import date
 from hashlib import blake2b
 from math import isqrt
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from queuelens.sources.tables import read_table
 
@@ -25,29 +27,34 @@ KEY_SETTING = "spark.queuelens.pseudonymKey"
 
 
 def permuted(value: int, size: int, key: bytes, tweak: str) -> int:
-    """A keyed permutation of the numbers below ``size``; no number is its own image while size > 1.
+    """A keyed permutation of the numbers below ``size``; with size > 1 no number is its own image.
 
-    Two halves are mixed in ``ROUNDS`` Feistel rounds. Results beyond ``size``
-    go round again, which keeps the map one-to-one, and so do those that end
-    where they began: the last step of a cycle is left out.
+    Two halves are mixed in ``ROUNDS`` Feistel rounds, and results beyond
+    ``size`` go round again, which keeps the map one-to-one. That alone would
+    leave a few numbers in place. So a number moves to its neighbour in the
+    permuted order: forward, one step on, and back.
     """
     side = isqrt(size - 1) + 1
 
-    def once(number: int) -> int:
-        while True:
-            left, right = divmod(number, side)
-            for turn in range(ROUNDS):
-                word = f"{tweak}|{size}|{turn}|{right}".encode()
-                left, right = right, (left + int.from_bytes(blake2b(word, key=key, digest_size=32).digest())) % side
-            number = left * side + right
-            if number < size:
-                return number
+    def mixed(turn: int, half: int) -> int:
+        word = f"{tweak}|{size}|{turn}|{half}".encode()
+        return int.from_bytes(blake2b(word, key=key, digest_size=32).digest())
 
-    image = once(value)
-    # Values that the permutation leaves in place are rare; the next number's image replaces theirs and they take its place.
-    if image == value and size > 1:
-        return once((value + 1) % size)
-    return image
+    def forward(number: int) -> int:
+        left, right = divmod(number, side)
+        for turn in range(ROUNDS):
+            left, right = right, (left + mixed(turn, right)) % side
+        number = left * side + right
+        return number if number < size else forward(number)
+
+    def back(number: int) -> int:
+        left, right = divmod(number, side)
+        for turn in reversed(range(ROUNDS)):
+            left, right = (right - mixed(turn, left)) % side, left
+        number = left * side + right
+        return number if number < size else back(number)
+
+    return back((forward(value) + 1) % size)
 
 
 def _luhn_digit(digits: str) -> str:
@@ -188,15 +195,23 @@ def _replaced(key: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             new = [(None, {}) if t is None else pseudonymised(t, key) for t in batch.column("text").to_pylist()]
-            columns = [c for name, c in zip(batch.schema.names, batch.columns) if name != "text"]
-            columns.append(pa.array([text for text, _ in new], pa.string()))
-            columns.append(pa.array([list(counts.items()) for _, counts in new], pa.map_(pa.string(), pa.int32())))
-            names = [name for name in batch.schema.names if name != "text"]
-            yield pa.RecordBatch.from_arrays(columns, [*names, "text", "replaced"])
+            texts = pa.array([text for text, _ in new], pa.string())
+            counts = pa.array([list(counts.items()) for _, counts in new], pa.map_(pa.string(), pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), texts, counts], ["doc_id", "text", "replaced"])
 
     return run
 
 
+def text_replaced(key: bytes):
+    """A function of a text column that replaces its personal data."""
+
+    @F.pandas_udf(StringType())
+    def replaced(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: pseudonymised(text, key)[0], na_action="ignore")
+
+    return replaced
+
+
 def with_pseudonyms(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace e-mail names, phone, card and social security numbers, IP addresses, dates and secrets in ``text``.
 

@@ -9,14 +9,16 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import ahocorasick
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from queuelens.llm.graph import saved
 from queuelens.llm.minhash import shingle_set
@@ -211,44 +213,49 @@ def learned(texts: DataFrame) -> Lexicon:
     phrases = sample.mapInArrow(_phrases(lexicon), "phrase string, toxic int").groupBy("phrase")
     phrases = phrases.agg(F.count("*").alias("texts"), F.max("toxic").alias("toxic")).where("texts > 1 and toxic = 0")
     lexicon.exceptions = frozenset(r["phrase"] for r in phrases.orderBy(F.desc("texts"), "phrase").limit(PHRASES).collect())
-    counted = sample.mapInArrow(_hits(lexicon, is_folded=True), "toxic int, hits double, words long").toArrow()
+    counted = sample.mapInArrow(_hits(lexicon), "toxic int, hits double, words double").toArrow()
     hits, words, toxic = (counted.column(c).to_numpy() for c in ("hits", "words", "toxic"))
     lexicon.clean = float((toxic[hits == 0].sum() + 0.5) / ((hits == 0).sum() + 1)) if (hits == 0).any() else 0.0
     lexicon.curve = _curve(hits[hits > 0], words[hits > 0], toxic[hits > 0])
     return lexicon
 
 
-def _hits(lexicon: Lexicon, is_folded: bool = False, keep: str = "toxic", score: bool = False):
+def _counted(lexicon: Lexicon, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Weight of the hits and number of words of each folded text."""
+    matcher = lexicon.matcher()
+    pairs = [(weight_of_hits(matcher, t) if lexicon.terms else 0.0, t.count(" ") - 1) for t in texts]
+    return np.array([hits for hits, _ in pairs], dtype=float), np.array([words for _, words in pairs], dtype=float)
+
+
+def _hits(lexicon: Lexicon):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = lexicon.matcher()
         for batch in batches:
-            hits, words = np.zeros(batch.num_rows), np.zeros(batch.num_rows, dtype=np.int64)
-            for i, text in enumerate(batch.column("text")):
-                text = text.as_py() or ""
-                text = text if is_folded else folded(text)
-                words[i] = text.count(" ") - 1
-                if lexicon.terms:
-                    hits[i] = weight_of_hits(matcher, text)
-            if score:
-                columns, names = [_score(lexicon, hits, words)], ["score"]
-            else:
-                columns, names = [hits, words], ["hits", "words"]
-            yield pa.RecordBatch.from_arrays([batch.column(keep), *map(pa.array, columns)], [keep, *names])
+            columns = map(pa.array, _counted(lexicon, batch.column("text").to_pylist()))
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), *columns], ["toxic", "hits", "words"])
 
     return run
 
 
-def toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) of every row of ``docs`` (``doc_id``, ``text``), whole texts.
+def score_of(lexicon: Lexicon):
+    """A function of a text column that gives its toxicity from 0 to 1.
 
     A text without any term, such as an empty or null one, scores as the
     labelled texts without a term did, which is low.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(_hits(lexicon, keep="doc_id", score=True), "doc_id long, score double")
+
+    @F.pandas_udf(DoubleType())
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(_score(lexicon, *_counted(lexicon, (folded(t or "") for t in texts))))
+
+    return score
+
+
+def toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """``doc_id`` and ``score`` of every row of ``docs`` (``doc_id``, ``text``), whole texts."""
+    return docs.select("doc_id", score_of(lexicon)(F.col("text").cast("string")).alias("score"))
 
 
-def held_out(doc_id) -> F.Column:
+def held_out(doc_id: Column) -> Column:
     """Rows that no lexicon is learned from: a quarter, by the checksum of the id."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+from hashlib import sha256
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from queuelens.llm.chat import escaped, formatted_chats, marked_turns, read_turns, turn_spans, unescaped
+from queuelens.llm.chat import chat_digests, escaped, formatted_chats, marked_turns, read_turns, turn_spans, unescaped
 from queuelens.llm.licences import LICENCE_TEXTS, known_licences, licence_scan
 from queuelens.llm.pseudonyms import _luhn_digit, permuted, pseudonymised, with_pseudonyms
 
@@ -75,9 +76,8 @@ def test_pseudonyms_of_odd_rows(spark):
     assert with_pseudonyms(docs.limit(0), KEY).count() == 0
 
 
-controls = st.text(st.sampled_from(["[INST]", "[/INST]", "</s>", "\\", "[", "<", "a", "\n", "/", "INST]", "s>"]), max_size=0) | st.lists(
-    st.sampled_from(["[INST]", "[/INST]", "</s>", "\\", "[", "<", "a", "\n", "/INST]", "INST]", "/s>"]), max_size=8
-).map("".join)
+PARTS = ["[INST]", "[/INST]", "</s>", "\\", "[", "<", "a", "\n", "/INST]", "INST]", "/s>"]
+controls = st.lists(st.sampled_from(PARTS), max_size=8).map("".join)
 
 
 @settings(max_examples=300, deadline=None)
@@ -101,4 +101,8 @@ def test_templates_that_rewrite_history_are_detected(spark):
     got = {r["conv_id"]: r for r in formatted_chats(rows).collect()}
     assert got[1]["formatted"] == "[INST]user[/INST]a</s>[INST]assistant[/INST]b</s>"
     assert [unescaped(got[3]["formatted"][s["start"] : s["end"]]) for s in got[3]["loss_spans"]] == ["é</s>"]
+    read = {r["conv_id"]: r for r in chat_digests(rows).collect()}
+    assert (read[1]["n_turns"], read[1]["loss_chars"], read[3]["loss_chars"]) == (2, 1, 5)
+    assert read[1]["turns_sha256"] == sha256(b"user\na\nassistant\nb\n").hexdigest()
+    assert read[3]["loss_sha256"] == sha256("é</s>".encode()).hexdigest()
     assert got[2]["loss_spans"] == [] and formatted_chats(rows.limit(0)).count() == 0
