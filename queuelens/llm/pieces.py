@@ -25,7 +25,7 @@ from queuelens.sources.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
 # Letters of text whose words are sampled together.
-LETTERS_AT_A_TIME = 5_000_000
+LETTERS_AT_A_TIME = 2_500_000
 _UNIT = re.compile(r" *[^ \n]+| *\n| +")
 
 

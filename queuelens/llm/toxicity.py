@@ -16,6 +16,7 @@ import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -143,16 +144,15 @@ def _phrases(lexicon: Lexicon):
     return run
 
 
-def _chosen(terms: list[str], rows: list[np.ndarray], toxic: np.ndarray) -> dict[str, float]:
+def _chosen(terms: list[str], owner: np.ndarray, term: np.ndarray, toxic: np.ndarray) -> dict[str, float]:
     """Terms that tell toxic texts from clean ones, with their log-odds.
 
     Terms are taken one by one, the most telling first, if their share of toxic
     texts can't be chance (a likelihood ratio over ``SURE``). A text counts half
     as much each time a taken term occurs in it, so words that merely stand
-    beside a taken term are not taken for it.
+    beside a taken term are not taken for it. ``owner`` is the text and
+    ``term`` the number of each term that occurs in one.
     """
-    owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    term = np.concatenate(rows).astype(np.int64)
     bad = toxic[owner] == 1
     clean = np.bincount(term[~bad], minlength=len(terms))
     owner, term = owner[bad], term[bad]
@@ -206,8 +206,9 @@ def learned(texts: DataFrame) -> Lexicon:
     terms = [row["term"] for row in common]
     rows = sample.mapInArrow(_occurring(terms), "toxic int, alike long, terms array<int>").dropDuplicates(["alike", "toxic"])
     rows = rows.orderBy("alike", "toxic").toArrow()
-    lists = [np.array(x, dtype=np.int64) for x in rows.column("terms").to_pylist()]
-    lexicon = Lexicon(_chosen(terms, lists, rows.column("toxic").to_numpy()))
+    found = rows.column("terms").combine_chunks()
+    owner = np.repeat(np.arange(len(found)), pc.list_value_length(found).to_numpy())
+    lexicon = Lexicon(_chosen(terms, owner, found.flatten().to_numpy(), rows.column("toxic").to_numpy()))
     if not lexicon.terms:
         return lexicon
     phrases = sample.mapInArrow(_phrases(lexicon), "phrase string, toxic int").groupBy("phrase")
