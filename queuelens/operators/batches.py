@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from queuelens.functions.dates import iso_dates_in
 from queuelens.functions.sqltext import literal
+from queuelens.functions.text import strip_spaces
 
 DAY, MONTH = "day", "month"
 HISTORY_SPAN_DAYS = 45
@@ -195,56 +196,38 @@ ACCUMULATED, EXPLICIT_DAY, MULTI_DAY, NO_DATE, NOT_FOUND = (
 )
 
 
-def _parameter_value(text: Column, name: str) -> Column:
-    pattern = (
-        r"(?isU)-\s*" + name + r"\s*:\s*(.*?)(?=\n\s*-\s*[A-Za-z\x{C0}-\x{FF}0-9_ ]+\s*:|\z)"
-    )
-    raw = F.regexp_extract(text, pattern, 1)
-    raw = F.regexp_replace(F.replace(raw, F.lit(" | "), F.lit(" ")), r"[\r\n]", " ")
-    raw = F.trim(F.regexp_replace(raw, r"(?U)\s+", " "))
-    return F.trim(F.regexp_replace(raw, r'^"+|"+$', ""))
-
-
 def report_day_parameter(rows: DataFrame, header_rows: int = 30) -> DataFrame:
     """The ``- Dias:`` (else ``- Day:``) parameter of each file and its kind.
 
     The first ``header_rows`` rows of a file are joined by line (cells by
-    `` | ``); the value runs to the next line starting with a parameter or
-    the end of that text.  ``status`` is ``accumulated`` for the word *all*,
-    ``explicit_day`` for exactly one distinct ISO date (then ``day`` is set),
-    ``multi_day`` for several, ``no_date`` otherwise, ``not_found`` when absent.
+    `` | ``); the value runs to the next line that starts with ``- `` or to the
+    end, and is trimmed. ``status`` is ``not_found`` without the parameter,
+    ``accumulated`` if the value holds the word *all*, ``explicit_day`` for
+    exactly one distinct ISO date (then ``day`` is set), ``multi_day`` for
+    several, and ``no_date`` otherwise, as for a blank value.
     """
     head = rows.where(F.col("row_no") < header_rows).select(
-        "path", "row_no", F.array_join("cells", " | ").alias("line")
-    )
-    per_file = head.groupBy("path").agg(
-        F.array_sort(F.collect_list(F.struct("row_no", "line"))).alias("_lines")
-    )
-    text = F.array_join(F.transform("_lines", lambda s: s["line"]), "\n")
-    value = F.when(_parameter_value(text, "Dias") != "", _parameter_value(text, "Dias")).otherwise(
-        _parameter_value(text, "Day")
-    )
-    out = per_file.select("path", value.alias("value"))
-    dates = F.array_distinct(
-        F.filter(
-            F.transform(
-                F.regexp_extract_all(F.col("value"), F.lit(r"(?U)\b(20\d{2}-\d{2}-\d{2})\b"), 1),
-                lambda t: F.try_to_date(t, "yyyy-MM-dd"),
-            ),
-            lambda d: d.isNotNull(),
-        )
+        "path", F.struct("row_no", F.array_join("cells", " | ").alias("line")).alias("numbered")
     )
+    files = head.groupBy("path").agg(F.array_sort(F.collect_list("numbered")).alias("lines"))
+    text = F.array_join(F.col("lines.line"), "\n")
+    after = F.coalesce(*(F.get(F.split(text, f"(?i)- {name}:", 2), F.lit(1)) for name in ("Dias", "Day")))
+    value = strip_spaces(F.get(F.split(after, "\n- ", 2), F.lit(0)))
+    found = files.select("path", value.alias("value"))
+    days = F.array_distinct(iso_dates_in(F.col("value")))
     status = (
-        F.when(F.col("value") == "", F.lit(NOT_FOUND))
-        .when(F.col("value").rlike(r"(?iU)\ball\b"), F.lit(ACCUMULATED))
-        .when(F.size(dates) == 1, F.lit(EXPLICIT_DAY))
-        .when(F.size(dates) > 1, F.lit(MULTI_DAY))
-        .otherwise(F.lit(NO_DATE))
+        F.when(F.col("value").isNull(), NOT_FOUND)
+        .when(F.col("value").rlike(r"(?i)\ball\b"), ACCUMULATED)
+        .when(F.size(days) == 1, EXPLICIT_DAY)
+        .when(F.size(days) > 1, MULTI_DAY)
+        .otherwise(NO_DATE)
+    )
+    return found.select(
+        "path",
+        F.coalesce("value", F.lit("")).alias("value"),
+        status.alias("status"),
+        F.when(status == EXPLICIT_DAY, F.get(days, F.lit(0))).alias("day"),
     )
-    out = out.withColumn("status", status)
-    return out.withColumn(
-        "day", F.when(F.col("status") == EXPLICIT_DAY, F.element_at(dates, 1))
-    ).select("path", "value", "status", "day")
 
 
 def resolve_batch_date(rows: DataFrame) -> DataFrame:

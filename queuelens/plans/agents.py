@@ -40,7 +40,8 @@ def batch_agent_rows(rows: DataFrame) -> DataFrame:
 
 def agent_queue_day(rows: DataFrame) -> DataFrame:
     """Merged agent-queue-day rows, latest delivery winning per key."""
-    latest = keep_latest(with_batch_date(batch_agent_rows(rows)), AGENT_QUEUE_KEY)
+    windowed = filter_batch_window(agent_rows(rows).drop("agent_raw"))
+    latest = keep_latest(with_batch_date(windowed), AGENT_QUEUE_KEY)
     return latest.select(*AGENT_QUEUE_DAY_COLUMNS)
 
 

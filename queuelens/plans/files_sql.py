@@ -73,11 +73,11 @@ _ALL = "WITH " + ",".join((BATCH_WINDOWS_CTE, VOLUME_CTE, AGENT_CTE, CSAT_CTE))
 QUARANTINE_BATCHES_SQL = _ALL + """,
 batches AS (SELECT DISTINCT batch_id FROM report_row)
 SELECT batch_id, 'volume_empty' AS reason FROM batches
-  WHERE batch_id NOT IN (SELECT batch_id FROM vday_raw)
+  WHERE batch_id NOT IN (SELECT batch_id FROM vbatch)
 UNION ALL SELECT batch_id, 'agent_empty' FROM batches
-  WHERE batch_id NOT IN (SELECT batch_id FROM aq_rows)
+  WHERE batch_id NOT IN (SELECT batch_id FROM aq_windowed)
 UNION ALL SELECT batch_id, 'survey_empty' FROM batches
-  WHERE batch_id NOT IN (SELECT batch_id FROM sv_ok)"""
+  WHERE batch_id NOT IN (SELECT batch_id FROM sv_scored)"""
 
 IMPORTED_DAYS_SQL = _ALL + """,
 ledger AS (
@@ -93,32 +93,29 @@ WHERE NOT EXISTS (SELECT 1 FROM ledger l WHERE l.operation = s.operation AND l.d
 __all__ = [name for name in dir() if name.endswith("_SQL")]
 
 # Day parameter of each report: the text after '- Dias:' (else '- Day:') in the
-# first 30 rows, up to the next parameter line or the end.
-_PARAM = "(?is)-\\s*{name}\\s*:\\s*(.*?)(?:\\n\\s*-\\s*[^\\n:]+:|\\z)"
+# first 30 rows, up to the next line that starts with '- ' or the end.
+_PARAM = "(?is)- {name}:(.*?)(?:\\n- |\\z)"
 DAY_PARAMETER_CTE = f"""
 head_text AS (
   SELECT path, string_agg(array_to_string(cells, ' | '), chr(10) ORDER BY row_no) AS t
   FROM report_row WHERE row_no < 30 GROUP BY path
 ),
-raw_value AS (
+param_value AS (
   SELECT path,
-    coalesce(nullif(regexp_extract(t, '{_PARAM.format(name="Dias")}', 1), ''),
-             regexp_extract(t, '{_PARAM.format(name="Day")}', 1)) AS v
+    regexp_matches(t, '(?i)- (Dias|Day):') AS found,
+    trim(regexp_extract(t, CASE WHEN regexp_matches(t, '(?i)- Dias:')
+      THEN '{_PARAM.format(name="Dias")}' ELSE '{_PARAM.format(name="Day")}' END, 1), ' ' || chr(9) || chr(10) || chr(13)) AS value
   FROM head_text
 ),
-param_value AS (
-  SELECT path, trim(regexp_replace(replace(replace(v, ' | ', ' '), chr(10), ' '), '\\s+', ' ', 'g'), ' "') AS value
-  FROM raw_value
-),
 param_dates AS (
-  SELECT path, value, list_distinct(list_filter(list_transform(
-      regexp_extract_all(value, '\\b(20\\d{{2}}-\\d{{2}}-\\d{{2}})\\b', 1),
+  SELECT path, found, value, list_distinct(list_filter(list_transform(
+      regexp_extract_all(value, '\\b(\\d{{4}}-\\d{{2}}-\\d{{2}})\\b', 1),
       lambda d: TRY_CAST(d AS DATE)), lambda d: d IS NOT NULL)) AS dates
   FROM param_value
 ),
 day_parameter AS (
   SELECT path, value,
-    CASE WHEN value = '' THEN 'not_found'
+    CASE WHEN NOT found THEN 'not_found'
          WHEN regexp_matches(value, '(?i)\\ball\\b') THEN 'accumulated'
          WHEN len(dates) = 1 THEN 'explicit_day'
          WHEN len(dates) > 1 THEN 'multi_day'

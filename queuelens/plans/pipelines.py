@@ -31,7 +31,7 @@ def history_tables(rows: DataFrame) -> dict[str, DataFrame]:
     Deliveries that yield no volume, agent or survey rows are left out of
     every table.
     """
-    failed = audits.quarantine_batches(rows).select("batch_id").distinct()
+    failed = cut_lineage(audits.quarantine_batches(rows).select("batch_id").distinct())
     good = rows.join(failed, "batch_id", "left_anti")
     vol = cut_lineage(volume.volume_day(good))
     queue = volume.volume_queue_day(good)
@@ -73,7 +73,7 @@ def materialise(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 def run_and_publish(
     tables: dict[str, DataFrame],
-    findings: DataFrame,
+    findings: DataFrame | None,
     out_dir: str | None,
 ) -> DataFrame:
     """Publish every table under ``out_dir`` unless a finding is an error.
@@ -83,8 +83,8 @@ def run_and_publish(
     ``preview``).  Only the audit verdict and one row count per table reach
     the driver.
     """
-    spark = findings.sparkSession
-    blocked = not findings.where(F.col("severity") == "error").isEmpty()
+    spark = next(iter(tables.values())).sparkSession
+    blocked = findings is not None and not findings.where(F.col("severity") == "error").isEmpty()
     rows = []
     for name, df in tables.items():
         if out_dir is None:
@@ -122,16 +122,12 @@ def audited_package(spark: SparkSession, data_dir: str, out_dir: str | None, cut
     return run_and_publish(tables, findings, out_dir)
 
 
-def _history_findings(tables: dict[str, DataFrame], cutoff: dt.date = audits.DEFAULT_CUTOFF) -> DataFrame:
-    return audits.audit_tables(
-        tables["volume_day"], tables["volume_queue_day"], tables["agent_queue_day"], tables["agent_day"], cutoff
-    )
-
-
 def history_model(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
-    """Rebuild every fact and the dimension from all deliveries, audit, publish."""
-    tables = history_tables(report_rows(spark, data_dir))
-    return run_and_publish(tables, _history_findings(tables), out_dir)
+    """Rebuild every fact and the dimension from all deliveries and publish them.
+
+    Open days belong to the history, so no audit stands before it.
+    """
+    return run_and_publish(history_tables(report_rows(spark, data_dir)), None, out_dir)
 
 
 def preview_delivery(files: DataFrame) -> dict[str, DataFrame]:

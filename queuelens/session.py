@@ -10,6 +10,7 @@ into the shared folder named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,7 +52,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
     Read from ``spark.checkpoint.dir``; only when it is unset (a local test
-    session) a fresh private folder is created and registered.
+    session) a fresh private folder is created and registered. On a cluster
+    the setting is required, as no executor sees another machine's folders.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
@@ -60,6 +62,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     local = tempfile.mkdtemp(prefix="queuelens-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)

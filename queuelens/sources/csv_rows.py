@@ -16,6 +16,8 @@ import pandas as pd
 
 DELIMITERS = (",", ";", "\t", "|")
 SNIFF_CHARS = 8192
+# The csv module refuses cells over 131,072 characters unless told otherwise.
+LONGEST_CELL = 2**31 - 1
 
 
 def decode(content: bytes) -> str:
@@ -46,6 +48,7 @@ def sniff_delimiter(text: str) -> str:
 
 def split_rows(content: bytes) -> tuple[list[list[str]] | None, str | None]:
     """``(rows, None)`` for a well-formed file, ``(None, message)`` otherwise."""
+    csv.field_size_limit(LONGEST_CELL)
     try:
         text = decode(content)
         delimiter = sniff_delimiter(text)

@@ -5,7 +5,7 @@ Curated tables are exported as CSV for spreadsheets and BI tools (see
 after a round through other tools in another encoding or with another
 separator.  Each file is parsed inside a Spark task under every candidate
 encoding and separator, and the parse that explains the file best is kept:
-most rows as wide as the header, then the widest header.  Files are spread
+the widest header, then most rows as wide as it.  Files are spread
 over tasks by Spark, so the work grows with the number of files.
 """
 
@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from queuelens.sources.csv_rows import LONGEST_CELL
+
 ENCODINGS = ("utf-8-sig", "cp1252", "latin-1")
 DELIMITERS = (";", ",", "\t", "|")
 CURATED_SCHEMA = "path string, line bigint, encoding string, delimiter string, values map<string,string>"
@@ -27,6 +29,7 @@ CURATED_SCHEMA = "path string, line bigint, encoding string, delimiter string, v
 def best_parse(content: bytes) -> tuple[list[list[str]], str, str] | None:
     """Rows, encoding and delimiter of the best parse, or None when no
     candidate decodes and splits the file."""
+    csv.field_size_limit(LONGEST_CELL)
     best, best_score = None, None
     for encoding in ENCODINGS:
         try:
@@ -42,7 +45,7 @@ def best_parse(content: bytes) -> tuple[list[list[str]], str, str] | None:
             if not rows:
                 continue
             width = len(rows[0])
-            score = (sum(len(r) == width for r in rows), width)
+            score = (width, sum(len(r) == width for r in rows))
             if best_score is None or score > best_score:
                 best, best_score = (rows, encoding, delimiter), score
     return best

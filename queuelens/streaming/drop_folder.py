@@ -35,19 +35,22 @@ from queuelens.plans import agents
 from queuelens.plans.deliveries import DROP_FOLDER, paired_files
 from queuelens.session import checkpoint_dir
 from queuelens.sources.reports import scan_csv_rows
-from queuelens.sources.tables import DROP_FILE, STORED_AGENT_DAY, read_table
+from queuelens.sources.tables import DROP_FILE, STORED_AGENT_DAY, read_table, table_path
 
 AGENT_KEY = ["operation", "day", "agent_id", "team"]
 FILE_SCHEMA = "path string, modified_at timestamp, size_bytes bigint, content binary"
 
 
 def drop_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored drop-file table of ``data_dir`` read as a stream of files."""
+    """The stored drop-file table of ``data_dir`` read as a stream of files.
+
+    A stream's plain path must be a folder. The braces make it a pattern, which
+    fits a table stored as one file as well.
+    """
     return (
         spark.readStream.schema(FILE_SCHEMA)
-        .option("pathGlobFilter", f"{DROP_FILE}.parquet")
         .option("maxFilesPerTrigger", 1)
-        .parquet(data_dir)
+        .parquet(table_path(data_dir, f"{{{DROP_FILE}}}"))
     )
 
 
@@ -124,7 +127,7 @@ class DropFolderIngest:
             "batch_id",
             F.concat_ws(
                 "/", "operation",
-                F.coalesce(F.date_format("_day", "yyyy-MM-dd"), F.concat(F.lit("delivery-"), F.col("delivery"))),
+                F.coalesce(F.date_format("_day", "yyyy-MM-dd"), F.concat(F.lit("delivery-"), F.lpad(F.col("delivery").cast("string"), 9, "0"))),
             ),
         )
         rows = rows.select("operation", "batch_id", "family", "path", "row_no", "cells").persist()
