@@ -19,7 +19,7 @@ SAMPLE, MOST_CELLS = 40_000, 2_000
 BLOCK_ROWS = 1_500
 # How far beyond its own cell's border a vector is compared. A pair is missed
 # only if its difference spans twice this distance across the border.
-REACH = 0.1
+REACH = 0.06
 
 
 def usable(vector: Column, length: int) -> Column:
@@ -92,12 +92,15 @@ def _linked(cosine: float):
             )
             here = cell[0]
             units = unit_rows(matrix(unit.column("embedding")))
-            a, b = np.nonzero(np.triu(units @ units.T >= cosine, 1))
-            # Two blocks meet here for the pairs across them; pairs within a block have their own unit.
-            keep = (own[a] == here) | (own[b] == here)
-            if block.min() != block.max():
-                keep &= block[a] != block[b]
-            a, b = a[keep], b[keep]
+            if unit.column("mixed")[0].as_py():
+                hosts, guests = np.flatnonzero(own == here), np.flatnonzero(own != here)
+                a, b = np.nonzero(units[hosts] @ units[guests].T >= cosine)
+                a, b = hosts[a], guests[b]
+            else:
+                a, b = np.nonzero(np.triu(units @ units.T >= cosine, 1))
+                # Two blocks meet here for the pairs across them; pairs within a block have their own unit.
+                if block.min() != block.max():
+                    a, b = a[block[a] != block[b]], b[block[a] != block[b]]
             # A pair across two cells that both see it counts in the lower one.
             guest, host = np.where(own[a] == here, b, a), np.where(own[a] == here, a, b)
             cells = unit.column("cells").combine_chunks()
@@ -171,15 +174,31 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, reach: float = REACH)
 
 
 def _compared(placed: DataFrame, kind: str, cosine: float) -> DataFrame:
-    """Links of each vector found in each pair of blocks of each cell."""
-    rows = placed.withColumn("cell", F.explode("cells"))
-    sizes = saved(rows.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")))
+    """Links of each vector found in each pair of blocks of each cell.
+
+    A cell's own vectors, its hosts, meet each other and its guests from across
+    the border. Guests don't meet each other, as one of them is a host elsewhere.
+    """
+    rows = placed.withColumn("cell", F.explode("cells")).withColumn("guest", F.col("own") != F.col("cell"))
+    blocks = {
+        "hosts": F.ceil(F.count_if(~F.col("guest")) / BLOCK_ROWS).cast("int"),
+        "guests": F.ceil(F.count_if("guest") / BLOCK_ROWS).cast("int"),
+    }
+    sizes = saved(rows.groupBy("cell").agg(*(count.alias(name) for name, count in blocks.items())).where("hosts > 0"))
+    met = F.expr(
+        """if(guest,
+            transform(sequence(0, hosts - 1), x -> struct(true AS mixed, x AS one, block AS two)),
+            concat(
+                transform(sequence(0, hosts - 1), x -> struct(false AS mixed, least(block, x) AS one, greatest(block, x) AS two)),
+                transform(filter(sequence(0, guests), x -> x < guests), x -> struct(true AS mixed, block AS one, x AS two))
+            ))"""
+    )
     units = (
         rows.join(sizes, "cell")
-        .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("unit", F.xxhash64("cell", F.least("block", "other"), F.greatest("block", "other")))
-        .drop("blocks", "other")
+        .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.when(F.col("guest"), F.col("guests")).otherwise(F.col("hosts"))).cast("int"))
+        .withColumn("met", F.explode(met))
+        .withColumn("unit", F.xxhash64("cell", "met.mixed", "met.one", "met.two"))
+        .select("vec_id", "copies", "embedding", "own", "cells", "cell", "block", "met.mixed", "unit")
     )
     return (
         units.repartition("unit").sortWithinPartitions("unit").mapInArrow(_linked(cosine), "vec_id long, links long, root long")
