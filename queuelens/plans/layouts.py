@@ -211,12 +211,19 @@ def _typed(spec: dict[str, tuple[int, str]]) -> list[Column]:
     return out
 
 
-def agent_rows(rows: DataFrame, allow_blank_queue: bool = False, with_day_totals: bool = False) -> DataFrame:
+def day_totals() -> list[Column]:
+    """The agent-day totals of a row with ``cells``."""
+    return _typed(AGENT_DAY_TOTALS)
+
+
+def agent_rows(
+    rows: DataFrame, allow_blank_queue: bool = False, with_day_totals: bool = False, with_cells: bool = False
+) -> DataFrame:
     """Agent detail rows (44+ cells, ISO date in cell 28, a real agent in cell 20).
 
     Queue measures come from cells 37-43 (the queue's own numbers); the
     agent-day totals repeated on every queue row (cells 29-35) are added only
-    on request.
+    on request, and so are the raw ``cells``.
     """
     ag = family_rows(rows, "agent").where(F.size("cells") >= 44)
     cols = [
@@ -229,7 +236,9 @@ def agent_rows(rows: DataFrame, allow_blank_queue: bool = False, with_day_totals
         *_typed(AGENT_QUEUE_MEASURES),
     ]
     if with_day_totals:
-        cols += _typed(AGENT_DAY_TOTALS)
+        cols += day_totals()
+    if with_cells:
+        cols.append(F.col("cells"))
     typed = ag.select(*cols)
     typed = typed.select(
         *typed.columns[:6], identity_of_label(F.col("agent")).alias("agent_id"), *typed.columns[6:]

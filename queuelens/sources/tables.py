@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 REPORT_ROW = "report_row"
 DROP_FILE = "drop_file"
+AGENT_REPORT_ROW = "agent_report_row"
 TICKET_FILE = "ticket_file"
 STORED_AGENT_DAY = "stored_agent_day"
 LOAD_LOG = "load_log"
