@@ -139,21 +139,16 @@ def licence_scan(docs: DataFrame, known: DataFrame) -> DataFrame:
     texts without letters and digits share the digest of an empty one, which is
     no licence. Repeated rows give repeated results.
     """
-    listed = known.agg(F.map_from_entries(F.collect_list(F.struct("digest", "licence"))).alias("known"))
+    listed = known.agg(F.map_from_entries(F.collect_list(F.struct("digest", "licence")))).scalar()
     # Only lines with one of these words can be a notice, so no others are digested.
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"(?i)licen[sc]ed|released|distributed|available"))
     stated = F.transform(lines, lambda line: F.element_at("known", F.sha2(canonical(line), 256)))
-    return (
-        docs.select("doc_id", F.col("text").cast("string"))
-        .join(F.broadcast(known.withColumnRenamed("digest", "key")), F.sha2(canonical(F.col("text")), 256) == F.col("key"), "left")
-        .join(F.broadcast(listed))
-        .select(
-            "doc_id",
-            F.sha2(canonical(F.col("text")), 256).alias("digest"),
-            "licence",
-            F.coalesce(F.array_sort(F.array_distinct(F.array_compact(stated))), F.array().cast("array<string>")).alias("notices"),
-        )
+    scanned = docs.select("doc_id", F.col("text").cast("string"), listed.alias("known")).select(
+        "doc_id",
+        F.sha2(canonical(F.col("text")), 256).alias("digest"),
+        F.coalesce(F.array_sort(F.array_distinct(F.array_compact(stated))), F.array().cast("array<string>")).alias("notices"),
     )
+    return scanned.join(F.broadcast(known), "digest", "left").select("doc_id", "digest", "licence", "notices")
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
