@@ -7,12 +7,13 @@ cost follows the load and not the history.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from queuelens.functions.keys import key_part
-from queuelens.operators.merge import assert_unique_keys, upsert
+from queuelens.operators.merge import assert_unique_keys, new_keys, upsert
 from queuelens.session import cut_lineage
 
 PART = "load_part"
@@ -28,9 +29,20 @@ def create_loaded(rows: DataFrame, path: str, by: str) -> None:
     _with_part(rows, by).write.partitionBy(PART).parquet(path)
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet folder lies at ``path``."""
+    try:
+        spark.read.schema("none string").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def _parts(spark: SparkSession, path: str) -> DataFrame:
     """The table with its partition value as text, whatever it looks like."""
-    fields = spark.read.parquet(path).schema
+    fields = spark.read.option("mergeSchema", True).parquet(path).schema
     text = StructType([StructField(f.name, StringType()) if f.name == PART else f for f in fields])
     return spark.read.schema(text).parquet(path)
 
@@ -56,3 +68,22 @@ def upsert_loaded(incoming: DataFrame, path: str, keys: list[str], by: str) -> i
         merged = cut_lineage(upsert(touched, staged, keys))
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(path)
     return count
+
+
+def append_loaded(incoming: DataFrame, path: str, by: str) -> None:
+    """Add ``incoming`` to the table at ``path`` as it is; no key is checked."""
+    _with_part(incoming, by).write.mode("append").partitionBy(PART).parquet(path)
+
+
+def append_new_loaded(incoming: DataFrame, path: str, keys: list[str], by: str) -> DataFrame:
+    """Append the incoming rows whose normalised key the table lacks, and return them.
+
+    Only the partitions that ``incoming`` belongs to are read. Loading the same
+    rows again appends none; repeated incoming keys raise an error first.
+    """
+    staged = cut_lineage(_with_part(incoming, by))
+    assert_unique_keys(staged, keys)
+    touched = _parts(incoming.sparkSession, path).join(staged.select(PART).distinct(), PART, "left_semi")
+    fresh = cut_lineage(new_keys(touched, staged, keys).drop(PART))
+    append_loaded(fresh, path, by)
+    return fresh

@@ -8,6 +8,8 @@ rows so history can be replayed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,9 @@ from queuelens.operators.batches import (
     report_day_parameter,
     resolve_batch_date,
 )
+from queuelens.operators.loads import table_exists
 from queuelens.plans import csat
+from queuelens.session import checkpoint_dir, cut_lineage
 from queuelens.sources.files import (
     FAMILY_FILE_NAMES,
     REQUIRED_FAMILIES,
@@ -198,6 +202,9 @@ def block_reimport(files: DataFrame, already: DataFrame) -> DataFrame:
     return out.select("folder", "operation", "day", F.coalesce(F.col("_seen"), F.lit(False)).alias("blocked"))
 
 
+ARCHIVE_SCHEMA = "path string, row_no bigint, family string, batch_date date, sha256 string, cells array<string>"
+
+
 def archive_rows(files: DataFrame) -> DataFrame:
     """Raw rows of classified drop files, dated and fingerprinted for the archive.
 
@@ -216,27 +223,24 @@ def archive_rows(files: DataFrame) -> DataFrame:
     )
 
 
-def append_archive(rows: DataFrame, archive_path: str) -> int:
-    """Append archive rows whose file content is not archived yet.
+def append_archive(rows: DataFrame, archive: str) -> int:
+    """Append rows of files whose content is not archived yet and return their number.
 
-    The archive is a Parquet table partitioned by ``batch_date``; files are
-    identified by their SHA-256, so re-archiving the same content adds
-    nothing.  Returns the number of rows appended.
+    The archive is a Parquet folder partitioned by ``batch_date``. Files are
+    known by their SHA-256, so archiving the same content again adds nothing.
     """
-    spark = rows.sparkSession
-    try:
-        known = spark.read.parquet(archive_path).select("sha256").distinct()
-        fresh = rows.join(known, "sha256", "left_anti")
-    except Exception as exc:  # the archive does not exist yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        fresh = rows
-    fresh = fresh.persist()
-    n = fresh.count()
-    if n:
-        fresh.write.mode("append").partitionBy("batch_date").parquet(archive_path)
-    fresh.unpersist()
-    return n
+    fresh = cut_lineage(rows)
+    if table_exists(rows.sparkSession, archive):
+        known = read_archive(rows.sparkSession, archive).select("sha256").distinct()
+        fresh = cut_lineage(fresh.join(known, "sha256", "left_anti"))
+    fresh.write.mode("append").partitionBy("batch_date").parquet(archive)
+    return fresh.count()
+
+
+def read_archive(spark: SparkSession, archive: str) -> DataFrame:
+    """The archived rows."""
+    rows = spark.read.schema(ARCHIVE_SCHEMA).parquet(archive)
+    return rows.select("path", "row_no", "family", "batch_date", "sha256", "cells")
 
 
 # ---------------------------------------------------------------------------
@@ -295,8 +299,10 @@ def imported_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_raw_batches_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop-folder report rows as they would be archived."""
-    return archive_rows(_drop_files(spark, data_dir))
+    """Archive the report rows of the drop folders in a new archive and read it back."""
+    archive = f"{checkpoint_dir(spark)}/archive-{uuid.uuid4().hex}"
+    append_archive(archive_rows(_drop_files(spark, data_dir)), archive)
+    return read_archive(spark, archive)
 
 
 def discover_batches_job(spark: SparkSession, data_dir: str) -> DataFrame:

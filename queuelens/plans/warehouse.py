@@ -8,20 +8,23 @@ the last load (by default after 2026-06-14), built from those deliveries only.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuelens.functions.keys import business_key, key_columns
 from queuelens.functions.numbers import format_hms
 from queuelens.functions.text import strip_spaces
-from queuelens.operators import merge
+from queuelens.operators import loads, merge
 from queuelens.operators.batches import window_columns
-from queuelens.operators.sinks import as_text, locale_text, stamp_load
+from queuelens.operators.sinks import as_text, locale_text, publish, stamp_load
 from queuelens.plans import agents, volume
+from queuelens.session import checkpoint_dir, cut_lineage
 from queuelens.sources.tables import LOAD_LOG, STORED_AGENT_DAY, read_table, report_rows
 
 AGENT_KEY = ["operation", "day", "agent_id", "team"]
+AGENT_TABLE = "f_agent_contact_diario"
 DEFAULT_SINCE = dt.date(2026, 6, 14)
 RECENT_LOADS = 100
 PREVIEW_ROWS = 500
@@ -33,7 +36,7 @@ PUBLISHED_AGENT_DAY = (
 DEFAULT_STAMP = {
     "load_id": "manual",
     "loaded_at": "2026-07-01 06:00:00",
-    "source_file": "f_agent_contact_diario.csv",
+    "source_file": f"{AGENT_TABLE}.csv",
     "file_hash": "",
 }
 
@@ -99,76 +102,62 @@ def ordered_preview(agent_days: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
     return agent_days.orderBy(*order).limit(n).select("operation", "day", "team", "agent_id", "calls")
 
 
-def ledger_rows(
-    spark: SparkSession,
-    results: list[dict],
-) -> DataFrame:
-    """Ledger rows for one load run from per-table results (driver-side metadata)."""
-    schema = (
-        "operation string, load_id string, source_file string, table_name string, mode string, "
-        "status string, message string, loaded_at timestamp, rows_read bigint, rows_written bigint"
-    )
-    rows = [
-        (
-            r["operation"], r["load_id"], r["source_file"], r["table_name"], r["mode"],
-            r["status"], (r.get("message") or "")[:4000], r["loaded_at"], r["rows_read"], r["rows_written"],
-        )
-        for r in results
-    ]
-    return spark.createDataFrame(rows, schema)
+def record_loads(spark: SparkSession, warehouse: str, entries: list[dict]) -> None:
+    """Append one row per loaded table to the ledger of ``warehouse``, numbered on from its last."""
+    ledger = f"{warehouse}/{LOAD_LOG}"
+    log = spark.read.parquet(ledger)
+    last = log.agg(F.coalesce(F.max("log_id"), F.lit(0))).first()[0]
+    rows = [{"log_id": last + i} | entry for i, entry in enumerate(entries, 1)]
+    rows = [tuple(row[name] for name in log.columns) for row in rows]
+    spark.createDataFrame(rows, log.schema).coalesce(1).write.mode("append").parquet(ledger)
+
+
+def load_entry(name: str, mode: str, load_id: str, loaded_at: dt.datetime, read: int, written: int, error: str = "") -> dict:
+    """Ledger values of one table's load; rows that were read and not written count as ignored."""
+    ignored = f"{read - written} row(s) ignored" if read > written else ""
+    return {
+        "operation": None, "load_id": load_id, "source_file": f"{name}.csv", "table_name": name, "mode": mode,
+        "status": "erro" if error else "ok", "message": (error or ignored)[:4000], "loaded_at": loaded_at,
+        "rows_read": read, "rows_written": written,
+    }
 
 
 def load_tables(
-    tables: dict[str, tuple[DataFrame, str, list[str]]],
-    targets: dict[str, DataFrame | None],
+    spark: SparkSession,
+    tables: dict[str, tuple[DataFrame, str, list[str], str]],
+    warehouse: str,
     load_id: str,
     loaded_at: dt.datetime,
-    operation: str = "",
-) -> tuple[dict[str, DataFrame], list[dict]]:
-    """Merge each incoming table into its target by its mode.
-
-    ``tables`` maps a table name to ``(incoming, mode, keys)`` with mode
-    ``upsert``, ``append``, ``replace`` or ``new_keys``.  A table that fails
-    (for example on a repeated incoming key) is recorded with status ``erro``
-    and its target left unchanged; the other tables still load.  Returns the
-    new table contents and one ledger entry per table.
+) -> None:
+    """Load each table into its folder of ``warehouse`` and record it in the ledger.
+
+    ``tables`` maps a table name to its incoming rows, the mode (``upsert``,
+    ``append`` or ``novas_chaves``, which adds new keys only), the key, and the key
+    column that partitions the table. A table that fails, for example on a
+    repeated key, is recorded with status ``erro`` and keeps its content; the
+    others still load.
     """
-    out: dict[str, DataFrame] = {}
-    results: list[dict] = []
-    for name, (incoming, mode, keys) in tables.items():
-        target = targets.get(name)
-        entry = {
-            "operation": operation, "load_id": load_id, "source_file": name + ".csv",
-            "table_name": name, "mode": mode, "loaded_at": loaded_at,
-        }
+    entries = []
+    for name, (incoming, mode, keys, by) in tables.items():
+        path, read, written, error = f"{warehouse}/{name}", 0, 0, ""
         try:
-            read = incoming.count()
-            if mode in ("upsert", "new_keys"):
-                merge.assert_unique_keys(incoming, keys)
-            if target is None or mode == "replace":
-                result, written = incoming, read
-            elif mode == "append":
-                result, written = target.unionByName(incoming, allowMissingColumns=True), read
+            staged = cut_lineage(incoming)
+            read = staged.count()
+            if mode != "append":
+                merge.assert_unique_keys(staged, keys)
+            if mode == "append" or not loads.table_exists(spark, path):
+                loads.append_loaded(staged, path, by)
+                written = read
             elif mode == "upsert":
-                result, written = merge.upsert(target, incoming, keys), read
-            elif mode == "new_keys":
-                fresh = merge.new_keys(target, incoming, keys)
-                written = fresh.count()
-                result = target.unionByName(fresh, allowMissingColumns=True)
+                written = loads.upsert_loaded(staged, path, keys, by)
+            elif mode == "novas_chaves":
+                written = loads.append_new_loaded(staged, path, keys, by).count()
             else:
                 raise ValueError(f"unknown load mode {mode}")
-            out[name] = result
-            ignored = read - written
-            entry.update(
-                status="ok", rows_read=read, rows_written=written,
-                message=f"{ignored} row(s) ignored" if ignored else "",
-            )
         except Exception as exc:  # one failing table must not stop the others
-            if target is not None:
-                out[name] = target
-            entry.update(status="erro", rows_read=0, rows_written=0, message=str(exc))
-        results.append(entry)
-    return out, results
+            error = str(exc)
+        entries.append(load_entry(name, mode, load_id, loaded_at, read, written, error))
+    record_loads(spark, warehouse, entries)
 
 
 # ---------------------------------------------------------------------------
@@ -179,6 +168,14 @@ def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, STORED_AGENT_DAY)
 
 
+def _new_warehouse(spark: SparkSession, data_dir: str) -> str:
+    """A new warehouse folder that starts from the stored agent days and the load ledger."""
+    warehouse = f"{checkpoint_dir(spark)}/warehouse-{uuid.uuid4().hex}"
+    loads.create_loaded(_stored(spark, data_dir), f"{warehouse}/{AGENT_TABLE}", "day")
+    read_table(spark, data_dir, LOAD_LOG).write.parquet(f"{warehouse}/{LOAD_LOG}")
+    return warehouse
+
+
 def business_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = _stored(spark, data_dir)
     return stored.select(*AGENT_KEY, business_key(stored, AGENT_KEY).alias("business_key"))
@@ -220,15 +217,20 @@ def merge_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_new_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    fresh = merge.new_keys(_stored(spark, data_dir), incoming_text(report_rows(spark, data_dir)), AGENT_KEY)
+    """Append the agent days with new keys to a new warehouse, record the ignored ones, and return what was added."""
+    warehouse = _new_warehouse(spark, data_dir)
+    incoming = cut_lineage(incoming_text(report_rows(spark, data_dir)))
+    fresh = loads.append_new_loaded(incoming, f"{warehouse}/{AGENT_TABLE}", AGENT_KEY, "day")
+    entry = load_entry(AGENT_TABLE, "novas_chaves", uuid.uuid4().hex, dt.datetime.now(), incoming.count(), fresh.count())
+    record_loads(spark, warehouse, [entry])
     return fresh.select(*AGENT_KEY, "calls")
 
 
 def load_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    incoming = incoming_text(report_rows(spark, data_dir))
-    merge.assert_unique_keys(incoming, AGENT_KEY)
-    out = merge.upsert(_stored(spark, data_dir), incoming, AGENT_KEY)
-    return out.select(*AGENT_KEY, "calls", "total_handle_s", "load_id")
+    """Upsert the latest agent days into a new warehouse and return the table as it is then."""
+    path = f"{_new_warehouse(spark, data_dir)}/{AGENT_TABLE}"
+    loads.upsert_loaded(incoming_text(report_rows(spark, data_dir)), path, AGENT_KEY, "day")
+    return loads.read_loaded(spark, path).select(*AGENT_KEY, "calls", "total_handle_s", "load_id")
 
 
 def load_append_replace_job(spark: SparkSession, data_dir: str, mode: str = "append") -> DataFrame:
@@ -241,8 +243,10 @@ def load_append_replace_job(spark: SparkSession, data_dir: str, mode: str = "app
 
 
 def rebuild_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The agent-day table republished from all deliveries (stored rows ignored)."""
-    return agents.agent_day(report_rows(spark, data_dir)).select(*AGENT_KEY, "calls")
+    """The agent-day table published anew from all deliveries; readers see it once it is complete."""
+    path = f"{checkpoint_dir(spark)}/warehouse-{uuid.uuid4().hex}/{AGENT_TABLE}"
+    version = publish(agents.agent_day(report_rows(spark, data_dir)), path)
+    return spark.read.parquet(version).select(*AGENT_KEY, "calls")
 
 
 def stamp_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,20 +281,13 @@ def export_locale_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ledger of loading the incoming agent-day rows into the stored table in
-    each load mode, appended to the existing load log (nothing is written)."""
-    log = read_table(spark, data_dir, LOAD_LOG)
-    stored = _stored(spark, data_dir)
-    incoming = incoming_text(report_rows(spark, data_dir))
-    loaded_at = dt.datetime(2026, 7, 1, 6, 0, 0)
+    """Load the daily tables into a new warehouse and return its ledger with the new entries."""
+    rows = report_rows(spark, data_dir)
+    warehouse = _new_warehouse(spark, data_dir)
     tables = {
-        f"f_agent_contact_diario__{mode}": (incoming, mode, AGENT_KEY)
-        for mode in ("upsert", "append", "replace", "new_keys")
+        "f_volume_geral_diario": (as_text(volume.volume_day(rows)), "upsert", ["operation", "day"], "day"),
+        "f_volume_fila_diario": (as_text(volume.volume_queue_day(rows)), "upsert", ["operation", "day", "queue"], "day"),
+        AGENT_TABLE: (incoming_text(rows), "novas_chaves", AGENT_KEY, "day"),
     }
-    targets = {name: stored for name in tables}
-    _, results = load_tables(tables, targets, load_id="replay", loaded_at=loaded_at)
-    start = log.agg(F.coalesce(F.max("log_id"), F.lit(-1)).alias("m")).collect()[0]["m"]
-    new = ledger_rows(spark, results).withColumn(
-        "log_id", (F.lit(start) + F.row_number().over(Window.orderBy("table_name"))).cast("bigint")
-    )
-    return log.unionByName(new.select(*log.columns))
+    load_tables(spark, tables, warehouse, uuid.uuid4().hex, dt.datetime.now())
+    return spark.read.parquet(f"{warehouse}/{LOAD_LOG}")
