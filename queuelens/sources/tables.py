@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 REPORT_ROW = "report_row"
+CURATED_FILE = "curated_file"
 DROP_FILE = "drop_file"
 AGENT_REPORT_ROW = "agent_report_row"
 TICKET_FILE = "ticket_file"
