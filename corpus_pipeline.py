@@ -42,11 +42,12 @@ def with_pseudonyms(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat, keep, shorten or drop documents so that the sources reach their shares.
+    """Repeat, keep or drop documents so that the sources reach their shares.
 
     A document from which the mix takes more words than it has appears more than
-    once, its last copy cut to the words that are left. Documents without words
-    or without ``doc_id`` give nothing to a mix and go.
+    once. Only a document at the end of a shard's quota is cut, to the words that
+    the quota still covers. Documents without words or without ``doc_id`` give
+    nothing to a mix and go.
     """
     taken = mixing.mixed(docs).select("doc_id", "size", "taken")
     copy = F.explode(F.sequence(F.lit(0), F.floor((F.col("taken") - 1) / F.col("size"))))

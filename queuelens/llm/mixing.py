@@ -84,9 +84,11 @@ def mixed(
     are dealt into shards by ``doc_id``. Each source gets a whole number of
     blocks, and each of its shards a whole number of those. Within a shard,
     documents are laid end to end in an order set by ``seed``; the quota takes
-    full passes over them first and spreads its remaining blocks evenly. So a
-    rerun takes the same words. A null or blank text has size 0 and gives
-    nothing; a null source is a source. Repeated rows count as rows of their own.
+    full passes over them first and lays its remaining blocks from the start.
+    So documents are taken whole, but for the one in each shard where the quota
+    ends, which gives its first words, and a rerun takes the same words. A null
+    or blank text has size 0 and gives nothing; a null source is a source.
+    Repeated rows count as rows of their own.
     """
     sized = docs.select(
         "doc_id",
@@ -112,16 +114,7 @@ def mixed(
     ).withColumn("rest", F.col("quota") - F.col("passes") * F.col("words"))
     laid = Window.partitionBy("origin", "part").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
     end = F.sum("size").over(laid.rowsBetween(Window.unboundedPreceding, 0))
-    runs = F.ceil(F.col("rest") / block)
-
-    def covered(place):
-        """Words of the evenly spread blocks that lie before a place in the shard."""
-        gap = F.col("words") / runs
-        before = F.floor(place / gap)
-        length = F.col("rest") / runs
-        return F.floor(before * length + F.least(place - before * gap, length) + 1e-6)
-
-    part = F.when(F.col("rest") > 0, covered(F.col("end")) - covered(F.col("end") - F.col("size"))).otherwise(0)
+    part = F.greatest(F.lit(0), F.least("size", F.col("rest") - F.col("end") + F.col("size")))
     return (
         sized.withColumn("end", end)
         .join(plan, ["origin", "part"])
@@ -130,7 +123,7 @@ def mixed(
             "size",
             "source_size",
             "target",
-            (F.col("passes") * F.col("size") + F.least(part, F.col("size"))).cast("long").alias("taken"),
+            (F.col("passes") * F.col("size") + part).cast("long").alias("taken"),
         )
     )
 

@@ -35,3 +35,14 @@ def test_stages_take_effect(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r["doc_id"] for r in pieces} == set(kept[3]) and all(r["lossless"] for r in pieces)
     assert docs.limit(0).count() == corpus_pipeline.STAGES[3][1](spark, docs.limit(0), str(tmp_path)).count() == 0
+
+
+def test_mix_keeps_documents_whole(spark):
+    pick = random.Random(3)
+    rows = [(i, " ".join(f"w{i}x{n}" for n in range(pick.choice([30, 400, 900]))), "en", "abc"[i % 3], 0) for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    whole, cut = {(i, text) for i, text, *_ in rows}, dict.fromkeys("abc", 0)
+    got = corpus_pipeline.mixed_sources(spark, docs, "").collect()
+    for r in got:
+        cut[r["source"]] += (r["doc_id"], r["text"]) not in whole
+    assert len(got) > 240 and max(cut.values()) <= 1
