@@ -17,9 +17,6 @@ from queuelens.sources.tables import read_table
 SAMPLE, MOST_CELLS = 40_000, 2_000
 # Rows of a block; two blocks are compared at a time.
 BLOCK_ROWS = 1_500
-# How far beyond its own cell's border a vector is compared. A pair is missed
-# only if its difference spans twice this distance across the border.
-REACH = 0.06
 
 
 def usable(vector: Column, length: int) -> Column:
@@ -63,6 +60,15 @@ def cell_centres(sample: np.ndarray, cells: int, rounds: int = 12) -> np.ndarray
     return centres
 
 
+def border_reach(cosine: float) -> float:
+    """How far beyond its own cell's border a vector is compared.
+
+    Of two linked vectors in different cells, one lies within half their
+    distance of the border, so no pair is missed. The margin covers rounding.
+    """
+    return math.sqrt(max(0.0, 2 - 2 * cosine)) / 2 + 1e-6
+
+
 def _placed(centres: np.ndarray, reach: float):
     apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 1e-12))
 
@@ -101,6 +107,8 @@ def _linked(cosine: float):
                 # Two blocks meet here for the pairs across them; pairs within a block have their own unit.
                 if block.min() != block.max():
                     a, b = a[block[a] != block[b]], b[block[a] != block[b]]
+            if not len(a):
+                continue
             # A pair across two cells that both see it counts in the lower one.
             guest, host = np.where(own[a] == here, b, a), np.where(own[a] == here, a, b)
             cells = unit.column("cells").combine_chunks()
@@ -119,7 +127,7 @@ def _linked(cosine: float):
     return run
 
 
-def near_vectors(vectors: DataFrame, cosine: float = 0.9, reach: float = REACH) -> DataFrame:
+def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     """Link vectors with at least this cosine and keep one of each connected group.
 
     Returns one row per row of ``vectors`` (needs ``vec_id`` long and
@@ -148,7 +156,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, reach: float = REACH)
     kind = classes.schema["embedding"].dataType.simpleString()
     placed = saved(
         classes.select("vec_id", "copies", "embedding").mapInArrow(
-            _placed(cell_centres(sample, cells), reach),
+            _placed(cell_centres(sample, cells), border_reach(cosine)),
             f"vec_id long, copies long, embedding {kind}, own int, cells array<int>",
         )
     )

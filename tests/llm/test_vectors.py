@@ -44,20 +44,25 @@ def expected_links(rows, cosine):
 def test_links_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(vectors, "BLOCK_ROWS", block)
     rows = made_up_vectors()
-    # Half the distance of two vectors with this cosine: no pair can be missed.
-    got = near_vectors(spark.createDataFrame(rows, SCHEMA), 0.9, reach=np.sqrt(0.2) / 2)
+    got = near_vectors(spark.createDataFrame(rows, SCHEMA), 0.9)
     assert {tuple(r) for r in got.collect()} == expected_links(rows, 0.9)
 
 
-def test_usual_reach_finds_the_links_of_the_stored_vectors(spark):
+def test_links_across_cell_borders(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "cell_centres", lambda sample, cells: np.eye(2))
+    # Cosine 0.92, each 0.19 from the border between the two cells.
+    rows = [(0, [1.0, 0.67], 0), (1, [0.67, 1.0], 0)]
+    assert {tuple(r) for r in near_vectors(spark.createDataFrame(rows, SCHEMA)).collect()} == {(0, 1, 0, True), (1, 1, 0, False)}
+
+
+def test_links_of_the_stored_vectors(spark):
     rows = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "embeddings.parquet"))
     got = {r["vec_id"]: r["n_links"] for r in near_vectors(rows).collect()}
     held = rows.orderBy("vec_id").toPandas()
     unit = np.array(held["embedding"].tolist(), dtype=float)
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     true = dict(zip(held["vec_id"], (unit @ unit.T >= 0.9).sum(axis=1) - 1))
-    assert all(got[i] <= n for i, n in true.items())
-    assert sum(got.values()) >= 0.99 * sum(true.values())
+    assert got == true
 
 
 def test_no_vectors(spark):
