@@ -29,8 +29,6 @@ from queuelens.sources.tables import read_table
 SAMPLE = 20_000
 # Terms are whole words or word beginnings of these lengths.
 BEGINNINGS = range(4, 11)
-# Candidate terms and exception phrases that are looked at, at most.
-CANDIDATES, PHRASES = 20_000, 2_000
 # Likelihood ratio that chance reaches for about one candidate in 100,000.
 SURE = 20
 
@@ -98,10 +96,32 @@ def _beginnings(text: str) -> set[str]:
     return {f" {w} " for w in words} | {f" {w[:n]}" for n in BEGINNINGS for w in words if len(w) > n}
 
 
-def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _texts_by_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for text in batch.column("text"):
-            yield pa.RecordBatch.from_arrays([pa.array(sorted(_beginnings(text.as_py())), pa.string())], ["term"])
+        counts = Counter(), Counter()
+        for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist()):
+            counts[toxic].update(_beginnings(text.as_py()))
+        for toxic, texts in enumerate(counts):
+            columns = [pa.array(texts, pa.string()), pa.array([toxic] * len(texts), pa.int32()), pa.array(texts.values(), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["term", "toxic", "texts"])
+
+
+def _telling(texts: DataFrame, toxic: int, clean: int) -> DataFrame:
+    """Terms whose share of toxic texts is high and can't be chance (a likelihood ratio over ``SURE``).
+
+    Returns ``term, support`` (toxic texts with it), ``clean`` (other texts with
+    it) and ``odds``, the log-odds. ``toxic`` and ``clean`` count the ``texts``.
+    """
+    counts = texts.mapInArrow(_texts_by_term, "term string, toxic int, texts long").groupBy("term")
+    counts = counts.agg(
+        F.sum(F.when(F.col("toxic") == 1, F.col("texts")).otherwise(0)).alias("support"),
+        F.sum(F.when(F.col("toxic") == 0, F.col("texts")).otherwise(0)).alias("clean"),
+    )
+    both, share = F.col("support") + F.col("clean"), toxic / (toxic + clean)
+    ratio = 2 * F.col("support") * F.log(F.col("support") / (both * share))
+    ratio += 2 * F.col("clean") * F.log(F.greatest("clean", F.lit(0.5)) / (both * (1 - share)))
+    odds = F.log((F.col("support") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
+    return counts.where("support > 2").withColumn("odds", odds).where((F.col("odds") > 0) & (ratio > SURE))
 
 
 def _occurring(terms: list[str]):
@@ -110,8 +130,7 @@ def _occurring(terms: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [sorted(number[t] for t in _beginnings(x.as_py()) if t in number) for x in batch.column("text")]
-            columns = [batch.column("toxic"), batch.column("alike"), pa.array(found, pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays(columns, ["toxic", "alike", "terms"])
+            yield pa.RecordBatch.from_arrays([batch.column("alike"), pa.array(found, pa.list_(pa.int32()))], ["alike", "terms"])
 
     return run
 
@@ -144,35 +163,27 @@ def _phrases(lexicon: Lexicon):
     return run
 
 
-def _chosen(terms: list[str], owner: np.ndarray, term: np.ndarray, toxic: np.ndarray) -> dict[str, float]:
-    """Terms that tell toxic texts from clean ones, with their log-odds.
+def _chosen(terms: list[str], odds: np.ndarray, cost: np.ndarray, owner: np.ndarray, term: np.ndarray) -> dict[str, float]:
+    """Those of the telling terms that add to the others, with their log-odds.
 
-    Terms are taken one by one, the most telling first, if their share of toxic
-    texts can't be chance (a likelihood ratio over ``SURE``). A text counts half
-    as much each time a taken term occurs in it, so words that merely stand
-    beside a taken term are not taken for it. ``owner`` is the text and
-    ``term`` the number of each term that occurs in one.
+    Terms are taken one by one, the most telling first. A text counts half as
+    much each time a taken term occurs in it, so words that merely stand beside
+    a taken term are not taken for it. ``cost`` is what the clean texts with a
+    term weigh against it; ``owner`` is the toxic text and ``term`` the number
+    of each term that occurs in one.
     """
-    bad = toxic[owner] == 1
-    clean = np.bincount(term[~bad], minlength=len(terms))
-    owner, term = owner[bad], term[bad]
-    support = np.bincount(term, minlength=len(terms))
-    odds = np.log((support + 0.5) / (toxic.sum() + 1)) - np.log((clean + 0.5) / (len(toxic) - toxic.sum() + 1))
-    open_share, taken = np.ones(len(toxic)), {}
-    expected = (support + clean) * toxic.mean()
-    ratio = 2 * (support * np.log(np.maximum(support, 0.5) / expected))
-    ratio += 2 * clean * np.log(np.maximum(clean, 0.5) / (support + clean - expected))
-    telling = (odds > 0) & (ratio > SURE)
+    open_share, taken = np.ones(owner.max() + 1), {}
+    left = np.ones(len(terms), dtype=bool)
     length = np.array([len(t) for t in terms])
-    while len(taken) < CANDIDATES:
-        gain = np.bincount(term, open_share[owner], minlength=len(terms)) - 4 * clean * toxic.mean()
-        gain[~telling] = 0
+    while left.any():
+        gain = np.bincount(term, open_share[owner], minlength=len(terms)) - cost
+        gain[~left] = 0
         best = np.lexsort((length, np.round(gain, 6)))[-1]
         if gain[best] < 2:
             break
         taken[terms[best]] = float(odds[best])
         open_share[owner[term == best]] /= 2
-        telling[best] = False
+        left[best] = False
     # A beginning covers all longer terms that start with it.
     return {t: w for t, w in taken.items() if not any(t != o and t.startswith(o) for o in taken)}
 
@@ -199,21 +210,24 @@ def learned(texts: DataFrame) -> Lexicon:
         .select(F.col("text").cast("string"), F.col("toxic").cast("int"))
         .mapInArrow(_folded_sample, "text string, toxic int, alike long")
     )
-    terms = sample.where("toxic = 1").dropDuplicates(["alike"]).mapInArrow(_candidates, "term string")
-    common = terms.groupBy("term").count().where("count > 2").orderBy(F.desc("count"), "term").limit(CANDIDATES).collect()
-    if not common:
+    texts = saved(sample.dropDuplicates(["alike", "toxic"]))
+    toxic, clean = texts.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
+    if not toxic or not clean:
+        return Lexicon()
+    telling = _telling(texts, toxic, clean).orderBy(F.desc("support"), "term").toPandas()
+    if telling.empty:
         return Lexicon()
-    terms = [row["term"] for row in common]
-    rows = sample.mapInArrow(_occurring(terms), "toxic int, alike long, terms array<int>").dropDuplicates(["alike", "toxic"])
-    rows = rows.orderBy("alike", "toxic").toArrow()
+    terms = telling["term"].tolist()
+    rows = texts.where("toxic = 1").mapInArrow(_occurring(terms), "alike long, terms array<int>").orderBy("alike").toArrow()
     found = rows.column("terms").combine_chunks()
     owner = np.repeat(np.arange(len(found)), pc.list_value_length(found).to_numpy())
-    lexicon = Lexicon(_chosen(terms, owner, found.flatten().to_numpy(), rows.column("toxic").to_numpy()))
+    cost = 4 * telling["clean"].to_numpy() * toxic / (toxic + clean)
+    lexicon = Lexicon(_chosen(terms, telling["odds"].to_numpy(), cost, owner, found.flatten().to_numpy()))
     if not lexicon.terms:
         return lexicon
     phrases = sample.mapInArrow(_phrases(lexicon), "phrase string, toxic int").groupBy("phrase")
     phrases = phrases.agg(F.count("*").alias("texts"), F.max("toxic").alias("toxic")).where("texts > 1 and toxic = 0")
-    lexicon.exceptions = frozenset(r["phrase"] for r in phrases.orderBy(F.desc("texts"), "phrase").limit(PHRASES).collect())
+    lexicon.exceptions = frozenset(r["phrase"] for r in phrases.select("phrase").collect())
     counted = sample.mapInArrow(_hits(lexicon), "toxic int, hits double, words double").toArrow()
     hits, words, toxic = (counted.column(c).to_numpy() for c in ("hits", "words", "toxic"))
     lexicon.clean = float((toxic[hits == 0].sum() + 0.5) / ((hits == 0).sum() + 1)) if (hits == 0).any() else 0.0

@@ -45,6 +45,15 @@ def test_learns_terms_from_made_up_labels(spark):
     assert max(scores[2], scores[3], scores[4]) < 0.3
 
 
+def test_learns_a_term_that_is_rarer_than_many_ordinary_words(spark):
+    pick = random.Random(9)
+    words, rows = ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(3_000)], []
+    for i in range(120):
+        text = pick.sample(words, len(words)) + ["gremlin"] * (i < 25)
+        rows.append((" ".join(text), int(i < 40)))
+    assert any(t.startswith(" grem") for t in learned(spark.createDataFrame(rows, "text string, toxic int")).terms)
+
+
 def test_no_labels(spark):
     model = learned(spark.createDataFrame([], "text string, toxic int"))
     docs = spark.createDataFrame([(1, "any text")], "doc_id long, text string")
