@@ -9,8 +9,10 @@ different.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from datetime import date
+from functools import cache
 from hashlib import blake2b
 from math import isqrt
 
@@ -24,6 +26,8 @@ from queuelens.sources.tables import read_table
 
 ROUNDS = 8
 KEY_SETTING = "spark.queuelens.pseudonymKey"
+# Characters of a secret that are permuted together. More would outgrow the digests that mix them.
+SECRET_PART = 64
 
 
 def permuted(value: int, size: int, key: bytes, tweak: str) -> int:
@@ -127,20 +131,31 @@ def _social(match: re.Match, key: bytes) -> str | None:
     return f"{areas[area]:03}-{group + 1:02}-{serial + 1:04}"
 
 
+@cache
+def _days(month_first: bool) -> list[int]:
+    """Ordinals of the days that are replaced. Month-first dates are only told from day-first ones after the 12th."""
+    days = range(date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal() + 1)
+    return [day for day in days if not month_first or date.fromordinal(day).day > 12]
+
+
 def _day(match: re.Match, key: bytes) -> str | None:
     text = match.group()
-    numbers = [int(n) for n in re.findall(r"\d+", text)]
-    year_first = len(re.match(r"\d+", text).group()) == 4
+    one, two, three = (int(n) for n in re.findall(r"\d+", text))
+    if re.match(r"\d{4}", text):
+        form, parts = "%Y-%m-%d", (one, two, three)
+    elif two > 12:
+        form, parts = "%m-%d-%Y", (three, one, two)
+    else:
+        form, parts = "%d-%m-%Y", (three, two, one)
     try:
-        day = date(*numbers) if year_first else date(*reversed(numbers))
+        day = date(*parts).toordinal()
     except ValueError:
         return None
-    first, last = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
-    if not first <= day.toordinal() <= last:
+    days = _days(form.startswith("%m"))
+    if not days[0] <= day <= days[-1]:
         return None
-    new = date.fromordinal(first + permuted(day.toordinal() - first, last - first + 1, key, "date"))
-    mark = re.search(r"\D", text).group()
-    return new.strftime(f"%Y{mark}%m{mark}%d" if year_first else f"%d{mark}%m{mark}%Y")
+    new = date.fromordinal(days[permuted(bisect_left(days, day), len(days), key, "date")])
+    return new.strftime(form.replace("-", re.search(r"\D", text).group()))
 
 
 def _email(match: re.Match, key: bytes) -> str | None:
@@ -149,14 +164,23 @@ def _email(match: re.Match, key: bytes) -> str | None:
 
 
 def _secret(match: re.Match, key: bytes) -> str | None:
-    return match.group("lead") + _by_class(match.group("value"), key, "secret")
+    value, before, new = match.group("value"), "", ""
+    for start in range(0, len(value), SECRET_PART):
+        part = value[start : start + SECRET_PART]
+        new += _by_class(part, key, f"secret{before}")
+        before = part
+    return match.group("lead") + new if new != value else None
+
 
+_SECRET_NAME = r"(?i:password|passwd|secret|token|api_?key)[\"']?\s*[=:]\s*"
 
 # Each kind with its pattern and the function that checks a match and replaces it. Earlier kinds go first.
 KINDS: list[tuple[str, str, Callable[[re.Match, bytes], str | None]]] = [
-    ("email", r"(?<![\w.+-])[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _email),
     ("secret", r"(?P<lead>\b(?:AKIA|ASIA))(?P<value>[A-Z0-9]{16})\b", _secret),
-    ("secret", r"(?P<lead>(?i:password|passwd|secret|token|api_?key)\s*[=:]\s*[\"']?)(?P<value>[A-Za-z0-9]{8,})", _secret),
+    # In quotes up to the closing one, else up to white space or a quote that ends a word.
+    ("secret", rf"(?P<lead>{_SECRET_NAME}(?P<quote>[\"']))(?P<value>(?:\\.|(?!(?P=quote))[^\\\n]){{8,}})(?=(?P=quote))", _secret),
+    ("secret", rf"(?P<lead>{_SECRET_NAME}[\"']?)(?P<value>(?:[^\s\"']|[\"'](?=\w)){{8,}})", _secret),
+    ("email", r"(?<![\w.+-])[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _email),
     ("date", r"(?<![\w.-])(?:\d{4}([-/])\d{2}\1\d{2}|\d{2}([-/.])\d{2}\2\d{4})(?![\w-])", _day),
     ("social", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])", _social),
     ("ip", r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)", _address),

@@ -62,6 +62,28 @@ def test_pseudonyms_keep_formats_and_links():
     assert pseudonymised(text, b"other")[0] != new
 
 
+def test_secrets_are_replaced_to_their_end():
+    # Invented secrets, none of them in use.
+    secrets = ["hunter2secret!x9", "sk-proj-a1B2c3D4e5", "ghp_16charsOfNothing", "eyJhbGci.eyJzdWIi.c2lnbmVk", "name7@place.of.work", "aB3" * 90]
+    for secret in secrets:
+        for text in (f"password={secret} end", f"api_key: '{secret}', end", f'{{"token": "{secret}"}}'):
+            new, counts = pseudonymised(text, KEY)
+            start = text.index(secret)
+            value = new[start : start + len(secret)]
+            assert counts == {"secret": 1} and new == text.replace(secret, value)
+            assert re.sub(r"[^\W_]", "", value) == re.sub(r"[^\W_]", "", secret)
+            assert sum(a == b for a, b in zip(value, secret) if a.isalnum()) <= 0.25 * len(secret)
+    assert "horse" not in pseudonymised('secret = "correct horse battery"', KEY)[0]
+    assert pseudonymised("password: ********", KEY) == ("password: ********", {})
+
+
+def test_month_first_dates():
+    new, counts = pseudonymised("02/14/1985", KEY)
+    month, day, _ = map(int, new.split("/"))
+    assert counts == {"date": 1} and new != "02/14/1985" and month <= 12 < day
+    assert pseudonymised("13/14/1985", KEY) == ("13/14/1985", {})
+
+
 def test_what_is_no_personal_data_stays():
     for text in ("Version 2.0.1", "4111111111111112", "300.1.1.1", "2021-02-30", "a@b", "call 12 34", "", "3.14159265358979"):
         assert pseudonymised(text, KEY) == (text, {})
