@@ -68,6 +68,56 @@ freely, subject to the following restrictions:
    misrepresented as being the original software.
 3. This notice may not be removed or altered from any source distribution.""",
 }
+BSD_OPENING = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""
+BSD_CONDITIONS = [
+    """Redistributions of source code must retain the above copyright notice, this
+list of conditions and the following disclaimer.""",
+    """Redistributions in binary form must reproduce the above copyright notice,
+this list of conditions and the following disclaimer in the documentation
+and/or other materials provided with the distribution.""",
+    """Neither the name of the copyright holder nor the names of its
+contributors may be used to endorse or promote products derived from
+this software without specific prior written permission.""",
+]
+BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE
+FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
+CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
+OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+# Digests of the canonical texts of long licences, with http and with https links.
+LICENCE_DIGESTS = {
+    "Apache-2.0": [
+        "f269048df0419dd6e48ae0775a3e4b6f0590341338b983d6904ba3b7117c42a5",
+        "1896b8e15412430f8e8efd6387b6afbd5ae6c699649be452de8f08e14c85cbb6",
+    ],
+    "GPL-2.0": [
+        "efe73660e5476cf0368fc0fc143f624ff9d1b73c4484b14a9969dd20c5786821",
+    ],
+    "GPL-3.0": [
+        "093bb37bff6533bc1f91f57d671e3e2cc9e4e27afc1293808fddc861a6d15329",
+        "5a03c45024821019e59bbbf8d5bd13f8395e4e13204f3e1cf7fb58b2422ec219",
+    ],
+    "LGPL-2.1": [
+        "c3acda00b8ee9c98becbe30fce8f159cc6a985b3b9dc521e37d9ab2f241463b2",
+    ],
+    "LGPL-3.0": [
+        "aae2b222477171fb64e298e7965e768a9a6f85320646b266c94399ac029d42be",
+    ],
+    "MPL-2.0": [
+        "9e79a7d513376f6fa1500e4df4f6276c6e7e61c5c3e28dcdb1acee24033acc56",
+        "8f0473f9c917c507827dca355168119bb065ca1a9dab0e366988bcdba5fa039b",
+    ],
+    "CC0-1.0": [
+        "96bdc7f63190fb4bd1ae584b890300ed7517d858b34c945642a3b9b2f1612a5f",
+    ],
+}
 
 # One-line notices: an opening before a licence name.
 OPENINGS = [
@@ -92,6 +142,30 @@ LICENCE_NAMES = {
     "CC0-1.0": ["CC0 1.0"],
     **{f"CC-{kind}-4.0": [f"CC {kind} 4.0"] for kind in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")},
 }
+# First lines of the headers that licences give for source files, and the line that names the licence.
+HEADERS = {
+    "Apache-2.0": ['Licensed under the Apache License, Version 2.0 (the "License");'],
+    "MPL-2.0": [
+        "License, v. 2.0. If a copy of the MPL was not distributed with this",
+        "License, v. 2.0. If a copy of the MPL was not distributed with this file,",
+    ],
+}
+# GNU headers name the version some lines below the licence.
+GNU_HEADER = r"(?i)GNU\W+(?:(?:Lesser|Library|Affero)\W+)?General\W+Public\W+Licen[sc]e\W+as\W+published\W[^,;]{0,80}[,;]\W*(?:either\W+)?version\W+\d(?:\.\d)?"
+GNU_LICENCES = {
+    "GPL-2.0": ("General", "2"),
+    "GPL-3.0": ("General", "3"),
+    "LGPL-2.1": ("Lesser General", "2.1"),
+    "LGPL-3.0": ("Lesser General", "3"),
+    "AGPL-3.0": ("Affero General", "3"),
+}
+SPDX = "SPDX-License-Identifier:"
+
+# A line with nothing but the name of a short licence.
+TITLE = (
+    r"(?:the )?(?:mit|isc|zlib|0bsd|(?:(?:new|modified|simplified) )?bsd)(?:[ -](?:[023]|zero|two|three)[ -]clause)?"
+    r"(?: \"?(?:new|simplified)\"?(?: or \"?(?:revised|freebsd)\"?)?)? licen[sc]e(?: \((?:mit|isc|expat)\))?"
+)
 
 # Spellings that licence matching treats as equal, after lower-casing.
 SPELLINGS = {
@@ -111,12 +185,19 @@ SPELLINGS = {
 
 
 def canonical(text: Column) -> Column:
-    """Lower case, equal spellings made one, without copyright lines, and with single spaces for all else but letters and digits."""
+    """Lower case, equal spellings made one, and with single spaces for all else but letters and digits.
+
+    Lines of copyright and lines with only a licence's title are left out.
+    """
     text = F.lower(text)
-    text = F.regexp_replace(text, r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b(?! (?:notice|holder|owner))|\(c\)|©)[^\n]*$", " ")
+    owned = r"(?:copyright\b(?! (?:notice|holder|owner))|\(c\)|©)[^\n]*"
+    bare = rf"(?:all rights reserved|{TITLE})[^\p{{L}}\p{{N}}\n]*"
+    text = F.regexp_replace(text, rf"(?m)^[^\p{{L}}\p{{N}}\n]*(?:{owned}|{bare})$", " ")
     for spelling, usual in SPELLINGS.items():
         text = F.replace(text, F.lit(spelling), F.lit(usual))
-    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+    text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+    # The BSD licence names its holder here.
+    return F.regexp_replace(text, "neither the name of .{1,100}? nor the names of its", "neither the name of the copyright holder nor the names of its")
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -124,9 +205,20 @@ def known_licences(spark: SparkSession) -> DataFrame:
     known = [(name, text) for name, text in LICENCE_TEXTS.items()]
     for opening, (licence, names) in product(OPENINGS, LICENCE_NAMES.items()):
         known += [(licence, f"{opening} {name}") for name in names]
+    for licence, marks in product(("BSD-2-Clause", "BSD-3-Clause"), (("1.", "2.", "3."), ("*", "*", "*"))):
+        conditions = [f"{mark} {text}" for mark, text in zip(marks, BSD_CONDITIONS[: int(licence[4])])]
+        known.append((licence, "\n".join([BSD_OPENING, *conditions, BSD_DISCLAIMER])))
+    known += [(licence, line) for licence, lines in HEADERS.items() for line in lines]
+    for licence, (kind, version) in GNU_LICENCES.items():
+        header = f"GNU {kind} Public License as published by the Free Software Foundation,"
+        known += [(licence, f"{header} {either}version {version}") for either in ("", "either ")]
+        known += [(licence, f"{SPDX} {licence}{end}") for end in ("-only", "-or-later", "+")]
+    known += [(licence, f"{SPDX} {licence}") for licence in {*LICENCE_TEXTS, *LICENCE_NAMES, *GNU_LICENCES}]
     rows = F.array(*(F.struct(F.lit(licence).alias("licence"), F.lit(text).alias("text")) for licence, text in known))
     rows = spark.range(1).select(F.explode(rows).alias("known"))
-    return rows.select(F.sha2(canonical(F.col("known.text")), 256).alias("digest"), "known.licence").distinct()
+    rows = rows.select(F.sha2(canonical(F.col("known.text")), 256).alias("digest"), "known.licence")
+    long = [F.struct(F.lit(digest).alias("digest"), F.lit(name).alias("licence")) for name, all in LICENCE_DIGESTS.items() for digest in all]
+    return rows.union(spark.range(1).select(F.inline(F.array(*long)))).distinct()
 
 
 def licence_scan(docs: DataFrame, known: DataFrame) -> DataFrame:
@@ -142,6 +234,15 @@ def licence_scan(docs: DataFrame, known: DataFrame) -> DataFrame:
     listed = known.agg(F.map_from_entries(F.collect_list(F.struct("digest", "licence")))).scalar()
     # Only lines with one of these words can be a notice, so no others are digested.
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"(?i)licen[sc]ed|released|distributed|available"))
+    identifiers = F.flatten(
+        F.transform(F.regexp_extract_all("text", F.lit(rf"{SPDX}([^\n]*)"), F.lit(1)), lambda line: F.split(line, r"\s(?:OR|AND|WITH)\s"))
+    )
+    none = F.array().cast("array<string>")
+    lines = F.concat(
+        lines,
+        F.when(F.contains(F.col("text"), F.lit(SPDX)), F.transform(identifiers, lambda name: F.concat(F.lit(SPDX), name))).otherwise(none),
+        F.when(F.contains(F.col("text"), F.lit("GNU")), F.regexp_extract_all("text", F.lit(GNU_HEADER), F.lit(0))).otherwise(none),
+    )
     stated = F.transform(lines, lambda line: F.element_at("known", F.sha2(canonical(line), 256)))
     scanned = docs.select("doc_id", F.col("text").cast("string"), listed.alias("known")).select(
         "doc_id",

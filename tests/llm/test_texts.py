@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from queuelens.llm.chat import chat_digests, escaped, formatted_chats, marked_turns, read_turns, turn_spans, unescaped
-from queuelens.llm.licences import LICENCE_TEXTS, known_licences, licence_scan
+from queuelens.llm.licences import BSD_CONDITIONS, BSD_DISCLAIMER, BSD_OPENING, LICENCE_TEXTS, known_licences, licence_scan
 from queuelens.llm.pseudonyms import _luhn_digit, permuted, pseudonymised, with_pseudonyms
 
 KEY = b"test key"
@@ -39,6 +39,24 @@ def test_licences(spark):
     assert licence_scan(docs.limit(0), known_licences(spark)).count() == 0
 
 
+def test_licences_as_repositories_hold_them(spark):
+    bsd = "\n\n".join([BSD_OPENING, *(f"{n}. {text}" for n, text in enumerate(BSD_CONDITIONS, 1)), BSD_DISCLAIMER])
+    gnu = "# it under the terms of the GNU {}General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or"
+    cases = [
+        ("MIT License\n\nCopyright (c) 2020 Some Person\n\n" + LICENCE_TEXTS["MIT"], "MIT", []),
+        ("The MIT License (MIT)\r\n\r\n" + LICENCE_TEXTS["MIT"], "MIT", []),
+        ("BSD 3-Clause License\n\nCopyright (c) 2020, A\nAll rights reserved.\n\n" + bsd.replace("the copyright holder nor", "Some Project nor"), "BSD-3-Clause", []),
+        ('# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use', None, ["Apache-2.0"]),
+        ("// SPDX-License-Identifier: (MIT OR Apache-2.0)\nint x;", None, ["Apache-2.0", "MIT"]),
+        ("/* SPDX-License-Identifier: GPL-2.0-or-later */\nint x;", None, ["GPL-2.0"]),
+        (gnu.format(""), None, ["GPL-3.0"]),
+        (gnu.format("Lesser "), None, ["LGPL-3.0"]),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, *_) in enumerate(cases)], "doc_id long, text string")
+    got = {r["doc_id"]: (r["licence"], r["notices"]) for r in licence_scan(docs, known_licences(spark)).collect()}
+    assert got == {i: (licence, notices) for i, (_, licence, notices) in enumerate(cases)}
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 10, 97, 1000])
 def test_permutation(size):
     images = [permuted(i, size, KEY, "t") for i in range(size)]
