@@ -16,9 +16,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuelens.operators import audit
+from queuelens.operators.batches import EXPLICIT_DAY, report_day_parameter
 from queuelens.operators.sinks import publish
 from queuelens.plans import agents, audits, csat, deliveries, kpis, volume
+from queuelens.plans.imports import IMPORTED, delivery_status
 from queuelens.session import checkpoint_dir, cut_lineage
 from queuelens.sources.files import file_manifest
 from queuelens.sources.tables import DROP_FILE, IMPORTED_DAY, read_table, report_rows
@@ -130,43 +131,41 @@ def history_model(spark: SparkSession, data_dir: str, out_dir: str | None) -> Da
     return run_and_publish(history_tables(report_rows(spark, data_dir)), None, out_dir)
 
 
-def preview_delivery(files: DataFrame) -> dict[str, DataFrame]:
-    """Tables of the deliveries waiting in the drop folders, computed in
-    isolation (nothing is loaded)."""
-    rows = cut_lineage(deliveries.drop_rows(files).where(F.col("error").isNull()))
-    rows = rows.withColumn("operation", deliveries.operation_of(F.col("path")))
-    rows = rows.withColumn(
-        "batch_id", F.regexp_extract(F.col("path"), r"^(.*)/[^/]*$", 1)
-    )
-    return history_tables(rows.select("operation", "batch_id", "family", "path", "row_no", "cells"))
+def waiting_batches(files: DataFrame) -> DataFrame:
+    """Raw rows of the complete deliveries waiting in the drop folders, each delivery a batch of its own."""
+    batch_id = F.concat_ws("/", "operation", F.lpad(F.col("delivery").cast("string"), 12, "0"))
+    paired = deliveries.paired_files(files).where("delivery is not null")
+    paired = paired.select("path", "operation", "delivery", batch_id.alias("batch_id"))
+    rows = deliveries.drop_rows(files).where(F.col("error").isNull()).join(paired, "path")
+    return rows.select("operation", "delivery", "batch_id", "family", "path", "row_no", "cells")
 
 
-def import_checks(files: DataFrame, imported: DataFrame, survey_detail: DataFrame) -> DataFrame:
-    """Delivery checks plus the repeat-day block, as findings."""
-    delivery = deliveries.audit_delivery(files)
-    errors = delivery.where(F.col("rule") != "ok").select(
-        *audit.finding("delivery_check", "delivery", F.col("rule"), F.to_json(F.struct("folder", "path")))
-    )
-    already = deliveries.imported_days(imported, survey_detail)
-    blocked = deliveries.block_reimport(files, already).where(F.col("blocked"))
-    repeat = blocked.select(
-        *audit.finding(
-            "already_imported", "delivery",
-            F.format_string("day %s already imported", F.date_format("day", "yyyy-MM-dd")),
-            F.to_json(F.struct("folder", "operation", F.date_format("day", "yyyy-MM-dd").alias("day"))),
-        )
-    )
-    return audit.with_ok_row(errors.unionByName(repeat))
+def judged_batches(rows: DataFrame, already: DataFrame) -> DataFrame:
+    """``operation, delivery, day, status`` of each waiting delivery, judged alone."""
+    params = report_day_parameter(rows.where("family = 'agent_survey'")).where(F.col("status") == EXPLICIT_DAY)
+    dated = rows.select("operation", "delivery", "path").distinct().join(params.select("path", "day"), "path", "left")
+    return delivery_status(dated.groupBy("operation", "delivery").agg(F.max("day").alias("day")), already)
 
 
 def preview_then_import(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
-    """Preview the waiting deliveries' tables; import them (publish) only when
-    the delivery checks and the repeat-day block pass."""
-    files = read_table(spark, data_dir, DROP_FILE)
-    tables = preview_delivery(files)
+    """Preview the waiting deliveries' tables and import (publish) those of the
+    deliveries that name one day not imported yet.
+
+    The tables of the other deliveries are computed apart and stay ``blocked``.
+    """
+    rows = cut_lineage(waiting_batches(read_table(spark, data_dir, DROP_FILE)))
     detail = csat.csat_agent_detail(report_rows(spark, data_dir))
-    findings = import_checks(files, read_table(spark, data_dir, IMPORTED_DAY), detail)
-    return run_and_publish(tables, findings, out_dir)
+    already = deliveries.imported_days(read_table(spark, data_dir, IMPORTED_DAY), detail)
+    accepted = cut_lineage(judged_batches(rows, already).where(F.col("status") == IMPORTED))
+    summary = spark.createDataFrame([], "table_name string, rows bigint, status string")
+    for how, folder in (("left_semi", out_dir), ("left_anti", None)):
+        part = rows.join(accepted, ["operation", "delivery"], how).drop("delivery")
+        if not part.isEmpty():
+            done = run_and_publish(history_tables(part), None, folder)
+            if how == "left_anti" and out_dir is not None:
+                done = done.withColumn("status", F.lit("blocked"))
+            summary = summary.unionByName(done)
+    return summary
 
 
 # ---------------------------------------------------------------------------
@@ -188,5 +187,5 @@ def history_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_then_import_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview and, when the checks pass, import the waiting deliveries."""
+    """Preview the waiting deliveries and import those that pass their checks."""
     return preview_then_import(spark, data_dir, _run_dir(spark, "import"))

@@ -14,6 +14,7 @@ from queuelens.operators.loads import create_loaded, read_loaded, upsert_loaded
 from queuelens.operators.merge import DuplicateKeyError
 from queuelens.plans.corrections import agent_day_quality, restated_volume_days, stale_warehouse_days
 from queuelens.plans.imports import import_deliveries, open_warehouse
+from queuelens.plans.pipelines import judged_batches, waiting_batches
 from queuelens.plans.volume import batch_volume_days, volume_day
 from queuelens.sources.files import FAMILY_FILE_NAMES
 from queuelens.sources.tables import report_rows
@@ -117,3 +118,16 @@ def test_deliveries_are_imported_once(spark, tmp_path):
     assert again.where("status = 'imported'").isEmpty()
     assert sorted((r["day"], r["calls"]) for r in read_loaded(spark, f"{tmp_path}/agent_day").collect()) == loaded
     assert spark.read.parquet(f"{tmp_path}/imported_day").count() == 3
+
+
+def test_waiting_deliveries_of_one_folder_are_judged_alone(spark):
+    files = []
+    for i, parameter in enumerate(["2026-06-10", "All", "2026-06-09"]):
+        for family, text in {"volume": "x", "agent": "x", "agent_survey": f"- Dias: {parameter}\nx"}.items():
+            path = f"cc/entrada/{FAMILY_FILE_NAMES[family][:-4]}_{i}.csv"
+            files.append((path, dt.datetime(2026, 6, 12, i), len(text), text.encode()))
+    rows = waiting_batches(spark.createDataFrame(files, FILES))
+    assert rows.select("batch_id").distinct().count() == 3
+    already = spark.createDataFrame([("cc", dt.date(2026, 6, 9))], "operation string, day date")
+    got = {r["delivery"]: r["status"] for r in judged_batches(rows, already).collect()}
+    assert got == {1: "imported", 2: "no_explicit_day", 3: "already_imported"}
