@@ -66,9 +66,9 @@ def source_targets(sources: DataFrame, weights: Sequence[int], share: float, mos
     stopped = F.coalesce(F.sum(most * F.col("source_size")).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     rising = F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing))
     levels = ranked.withColumn("level", (share * total - stopped) / rising)
-    level = F.min_by("level", F.when(F.col("level") <= F.col("stop"), F.col("stop"))).over(Window.partitionBy())
-    held = F.min(F.when(F.col("level") <= F.col("stop"), F.col("stop"))).over(Window.partitionBy())
-    return levels.withColumn("common", F.when(held.isNotNull(), level)).select(
+    # Of sources that stop at the same level, only the first one's counts none of them as stopped.
+    first = F.min(F.when(F.col("level") <= F.col("stop"), F.struct("stop", "origin", "level"))).over(Window.partitionBy())
+    return levels.withColumn("common", first["level"]).select(
         "origin",
         "source_size",
         F.least(most * F.col("source_size"), F.coalesce(F.col("common") * F.col("weight"), F.lit(math.inf))).alias("target"),

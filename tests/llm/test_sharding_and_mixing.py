@@ -9,7 +9,7 @@ from collections import defaultdict
 
 import pytest
 
-from queuelens.llm.mixing import apportioned, mixed
+from queuelens.llm.mixing import apportioned, mixed, source_targets
 from queuelens.llm.sharding import balanced_shards, largest_differencing
 
 
@@ -77,6 +77,14 @@ def targets(sizes, weights=(3, 1, 2)):
     return target
 
 
+@pytest.mark.parametrize("sizes", [[10, 1000, 10, 10, 1000], [7, 7, 7, 7, 7], [30, 10, 20, 30, 10], [5, 0, 0, 5]])
+def test_targets_of_sources_that_stop_together(spark, sizes):
+    want = targets({f"s{i}": n for i, n in enumerate(sizes)})
+    rows = spark.createDataFrame([((False, f"s{i}"), n) for i, n in enumerate(sizes)], "origin struct<missing boolean, name string>, source_size long")
+    got = source_targets(rows, (3, 1, 2), 1.5, 2.0).collect()
+    assert {r["origin"]["name"]: r["target"] for r in got} == pytest.approx(want)
+
+
 def test_mix_meets_the_targets(spark):
     rows = made_up_documents()
     docs = spark.createDataFrame([(*r, 5) for r in rows], "doc_id long, text string, source string, size int")
