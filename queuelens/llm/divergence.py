@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -64,24 +65,43 @@ def _folded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from _batch(iter(stripes.items()))
 
 
+def _summed(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Merge the neighbouring stripes of ``rows`` that have the same key."""
+    lang, term, documents, lists, counts = rows.columns
+    new = (lang.to_numpy()[1:] != lang.to_numpy()[:-1]) | pc.not_equal(term[1:], term[:-1]).to_numpy(zero_copy_only=False)
+    starts = np.flatnonzero(np.concatenate([[True], new]))
+    stripe = np.repeat(np.cumsum(np.concatenate([[0], new])), np.diff(lists.offsets.to_numpy()))
+    source = lists.flatten().to_numpy()
+    order = np.lexsort((source, stripe))
+    stripe, source = stripe[order], source[order]
+    first = np.flatnonzero((np.diff(stripe, prepend=-1) != 0) | (np.diff(source, prepend=-1) != 0))
+    offsets = pa.array(np.searchsorted(stripe[first], np.arange(len(starts) + 1)), pa.int32())
+    columns = [
+        lang.take(pa.array(starts)),
+        term.take(pa.array(starts)),
+        pa.array(np.add.reduceat(documents.to_numpy(), starts)),
+        pa.ListArray.from_arrays(offsets, pa.array(source[first])),
+        pa.ListArray.from_arrays(offsets, pa.array(np.add.reduceat(counts.flatten().to_numpy()[order], first))),
+    ]
+    return pa.RecordBatch.from_arrays(columns, rows.schema.names)
+
+
 def _merged(least: int):
     """Merge stripes, which come sorted, and keep terms in ``least`` documents or more."""
 
-    def stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, bytes], list]]:
-        key, merged = None, [0, {}]
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
         for batch in batches:
-            for lang, term, documents, sources, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                if key != (lang, term):
-                    if merged[0] >= least:
-                        yield key, merged
-                    key, merged = (lang, term), [0, {}]
-                merged[0] += documents
-                for source, count in zip(sources, counts):
-                    merged[1][source] = merged[1].get(source, 0) + count
-        if merged[0] >= least:
-            yield key, merged
-
-    return lambda batches: _batch(stripes(batches))
+            if not batch.num_rows:
+                continue
+            merged = _summed(batch if last is None else pa.concat_batches([last, batch.cast(last.schema)]))
+            # The last stripe may go on in the next batch.
+            last = merged.slice(merged.num_rows - 1)
+            yield merged.slice(0, merged.num_rows - 1).filter(pc.field("documents") >= least)
+        if last is not None:
+            yield last.filter(pc.field("documents") >= least)
+
+    return run
 
 
 def shares(counts: np.ndarray, totals: np.ndarray, terms: int) -> np.ndarray:
