@@ -62,7 +62,12 @@ def loose_report_files(files: DataFrame) -> DataFrame:
 
 
 def paired_files(files: DataFrame) -> DataFrame:
-    """Loose report files with their delivery number, or null while pending.
+    """Loose report files with their delivery number, or null while pending."""
+    return paired_reports(loose_report_files(files))
+
+
+def paired_reports(loose: DataFrame) -> DataFrame:
+    """Add ``delivery`` to report files (``path, modified_at, operation, family``).
 
     Per operation and family, files are ranked by (modification time,
     lower-cased name); the i-th files of all families form delivery i, and
@@ -70,7 +75,6 @@ def paired_files(files: DataFrame) -> DataFrame:
     The ranking window is per (operation, family): its size is the number of
     files waiting in one folder, not the number of report rows.
     """
-    loose = loose_report_files(files)
     rank = F.row_number().over(
         Window.partitionBy("operation", "family").orderBy("modified_at", F.lower(file_name(F.col("path"))))
     )

@@ -1,23 +1,18 @@
 """Streaming ingest of drop-folder files into the agent-day warehouse table.
 
-Files arrive one by one in each operation's drop folder, and one delivery's
-reports may arrive in different triggers.  The stream therefore keeps three
-tables in its state folder:
-
-``files``
-    every file seen, appended once per path (the file source's checkpoint
-    already guarantees each listed file is offered once);
-``consumed``
-    paths of files that went into a processed delivery;
-``stored``
-    the agent-day table, one published version per micro-batch.
-
-Each micro-batch pairs the *unconsumed* files into deliveries (see
-:func:`queuelens.plans.deliveries.paired_files`), processes only complete
-deliveries, archives their raw rows, upserts their agent-day rows into the
-stored table and marks their files consumed.  Pending files stay in
-``files`` for a later trigger.  Every step is keyed (path, SHA-256, business
-key), so a micro-batch replayed after a failure changes nothing twice.
+Which files belong together depends on the order of their modification times,
+and the stream may offer them in any other order. So a run has two steps:
+
+1. The stream registers every new report file with its content, one folder per
+   micro-batch. A micro-batch that is run again replaces its own folder.
+2. When the run has read all files that are there, every position in the order is
+   final, and the complete deliveries are released: their rows are archived, their
+   agent days upserted into the table, and their files recorded as consumed.
+
+Only deliveries that were not released before, or that a late file has moved, are
+released, together with the later ones of their operation, so newer deliveries
+win. Files of incomplete deliveries wait for a later run. A run that breaks off
+can be repeated: what it had written is written again with the same values.
 """
 
 from __future__ import annotations
@@ -28,17 +23,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuelens.operators import merge
 from queuelens.operators.batches import EXPLICIT_DAY, report_day_parameter
-from queuelens.operators.sinks import as_text, publish, read_published
+from queuelens.operators.dedup import keep_latest
+from queuelens.operators.loads import create_loaded, read_loaded, table_exists, upsert_loaded
+from queuelens.operators.sinks import as_text
 from queuelens.plans import agents
-from queuelens.plans.deliveries import DROP_FOLDER, paired_files
-from queuelens.session import checkpoint_dir
+from queuelens.plans.deliveries import loose_report_files, paired_reports
+from queuelens.session import checkpoint_dir, cut_lineage
 from queuelens.sources.reports import scan_csv_rows
 from queuelens.sources.tables import DROP_FILE, STORED_AGENT_DAY, read_table, table_path
 
-AGENT_KEY = ["operation", "day", "agent_id", "team"]
 FILE_SCHEMA = "path string, modified_at timestamp, size_bytes bigint, content binary"
+REGISTERED = "path string, modified_at timestamp, operation string, family string, content binary, epoch bigint"
+CONSUMED = "path string, delivery int, released_at timestamp"
 
 
 def drop_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,102 +51,63 @@ def drop_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def binary_file_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Files of a real drop folder tree as a stream, in the drop-file layout."""
-    raw = (
-        spark.readStream.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-    )
-    prefix = folder.rstrip("/") + "/"
-    return raw.select(
-        F.regexp_replace(F.col("path"), "^(file:)?" + prefix, "").alias("path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-        "content",
-    )
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The state table at ``path``, empty before its first write."""
+    if table_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
+def register_files(files: DataFrame, epoch: int, state_dir: str) -> None:
+    """Keep the new loose report files of one micro-batch; known paths are left out."""
+    registered = os.path.join(state_dir, "files")
+    known = _read(files.sparkSession, registered, REGISTERED).where(F.col("epoch") != epoch).select("path")
+    reports = loose_report_files(files).join(files.select("path", "content"), "path")
+    fresh = reports.dropDuplicates(["path"]).join(known, "path", "left_anti")
+    fresh.write.mode("overwrite").parquet(os.path.join(registered, f"epoch={epoch}"))
 
 
-class DropFolderIngest:
-    """``foreachBatch`` handler keeping the state tables under ``state_dir``."""
-
-    def __init__(self, state_dir: str, initial_stored: DataFrame | None = None):
-        self.state_dir = state_dir
-        self.files_path = os.path.join(state_dir, "files")
-        self.consumed_path = os.path.join(state_dir, "consumed")
-        self.archive_path = os.path.join(state_dir, "archive")
-        self.stored_path = os.path.join(state_dir, "stored")
-        self.initial_stored = initial_stored
-
-    # -- state helpers -------------------------------------------------
-    def _read(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
-        try:
-            return spark.read.schema(schema).parquet(path)
-        except Exception as exc:  # the state table does not exist yet
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            return spark.createDataFrame([], schema)
-
-    def stored(self, spark: SparkSession) -> DataFrame | None:
-        current = read_published(spark, self.stored_path)
-        return current if current is not None else self.initial_stored
-
-    # -- one micro-batch -----------------------------------------------
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        seen = self._read(spark, self.files_path, FILE_SCHEMA).select("path")
-        fresh = batch.select("path", "modified_at", "size_bytes", "content").join(seen, "path", "left_anti")
-        fresh = fresh.where(F.regexp_extract("path", r"^[^/]+/([^/]+)/", 1) == DROP_FOLDER)
-        fresh.write.mode("append").parquet(self.files_path)
-
-        files = self._read(spark, self.files_path, FILE_SCHEMA)
-        consumed = self._read(spark, self.consumed_path, "path string")
-        waiting = files.join(consumed, "path", "left_anti")
-        paired = paired_files(waiting).where(F.col("delivery").isNotNull())
-        paired = paired.select("path", "operation", "family", "delivery").persist()
-        if paired.isEmpty():
-            paired.unpersist()
-            return
-
-        contents = waiting.join(paired, "path", "inner")
-        rows = scan_csv_rows(contents.select("path", "content")).where(F.col("error").isNull())
-        rows = rows.join(paired, "path", "inner")
-        # Each delivery is labelled by its agent survey's explicit day, so the
-        # usual batch window applies; otherwise by its position (no window).
-        params = report_day_parameter(rows.where(F.col("family") == "agent_survey"))
-        label = (
-            params.where(F.col("status") == EXPLICIT_DAY)
-            .join(paired, "path")
-            .groupBy("operation", "delivery")
-            .agg(F.max("day").alias("_day"))
-        )
-        rows = rows.join(label, ["operation", "delivery"], "left").withColumn(
-            "batch_id",
-            F.concat_ws(
-                "/", "operation",
-                F.coalesce(F.date_format("_day", "yyyy-MM-dd"), F.concat(F.lit("delivery-"), F.lpad(F.col("delivery").cast("string"), 9, "0"))),
-            ),
-        )
-        rows = rows.select("operation", "batch_id", "family", "path", "row_no", "cells").persist()
-
-        archived = self._read(spark, self.archive_path, "sha256 string").select("sha256").distinct()
-        to_archive = (
-            rows.join(contents.select("path", F.sha2("content", 256).alias("sha256")), "path")
-            .join(archived, "sha256", "left_anti")
-            .withColumn("batch_date", F.to_date(F.regexp_extract("batch_id", r"(\d{4}-\d{2}-\d{2})$", 1)))
-        )
-        to_archive.write.mode("append").partitionBy("batch_date").parquet(self.archive_path)
-
-        incoming = as_text(agents.agent_day(rows))
-        current = self.stored(spark)
-        updated = incoming if current is None else merge.upsert(current, incoming, AGENT_KEY)
-        publish(updated, self.stored_path)
-
-        paired.select("path").join(consumed, "path", "left_anti").write.mode("append").parquet(
-            self.consumed_path
-        )
-        rows.unpersist()
-        paired.unpersist()
+def moved_deliveries(files: DataFrame, consumed: DataFrame) -> DataFrame:
+    """Files of the complete deliveries to release: ``path, operation, family, delivery``.
+
+    These are the deliveries whose files were not consumed in the same place
+    before, and all later ones of their operation.
+    """
+    paired = paired_reports(files).where("delivery is not null").select("path", "operation", "family", "delivery")
+    last = consumed.groupBy("path").agg(F.max_by("delivery", "released_at").alias("delivery"))
+    first = paired.join(last, ["path", "delivery"], "left_anti").groupBy("operation").agg(F.min("delivery").alias("first"))
+    return paired.join(first, "operation").where("delivery >= first").drop("first")
+
+
+def delivery_rows(contents: DataFrame) -> DataFrame:
+    """Raw rows of deliveries (``path, operation, family, delivery, content``).
+
+    Each delivery is a batch, labelled by the one day that its agent survey names,
+    so the usual window of days applies. Without such a day no window does.
+    """
+    placed = contents.drop("content")
+    rows = scan_csv_rows(contents).where(F.col("error").isNull()).join(placed, "path")
+    params = report_day_parameter(rows.where(F.col("family") == "agent_survey")).where(F.col("status") == EXPLICIT_DAY)
+    label = params.join(placed, "path").groupBy("operation", "delivery").agg(F.max("day").alias("label"))
+    number = F.lpad(F.col("delivery").cast("string"), 9, "0")
+    batch_id = F.concat_ws("/", "operation", number, F.coalesce(F.date_format("label", "yyyy-MM-dd"), F.lit("undated")))
+    labelled = rows.join(label, ["operation", "delivery"], "left").withColumn("batch_id", batch_id)
+    return labelled.select("operation", "batch_id", "family", "path", "row_no", "cells")
+
+
+def release_deliveries(spark: SparkSession, state_dir: str) -> None:
+    """Load the complete deliveries among the registered files into the agent-day table."""
+    consumed, archive = os.path.join(state_dir, "consumed"), os.path.join(state_dir, "archive")
+    files = _read(spark, os.path.join(state_dir, "files"), REGISTERED)
+    due = cut_lineage(moved_deliveries(files.drop("content", "epoch"), _read(spark, consumed, CONSUMED)))
+    if due.isEmpty():
+        return
+    rows = cut_lineage(delivery_rows(files.select("path", "content").join(due, "path")))
+    archived = _read(spark, archive, "path string").distinct()
+    rows.join(archived, "path", "left_anti").write.mode("append").parquet(archive)
+    days = keep_latest(agents.agent_day(rows), agents.AGENT_KEY, ("calls", "team", "agent"))
+    upsert_loaded(as_text(days), os.path.join(state_dir, "stored"), agents.AGENT_KEY, "day")
+    due.select("path", "delivery", F.current_timestamp().alias("released_at")).write.mode("append").parquet(consumed)
 
 
 def typed_result(stored: DataFrame) -> DataFrame:
@@ -164,25 +122,24 @@ def typed_result(stored: DataFrame) -> DataFrame:
     )
 
 
-def run_drop_folder_ingest(
-    spark: SparkSession,
-    files: DataFrame,
-    stored: DataFrame,
-    state_dir: str,
-) -> DataFrame:
-    """Run the ingest stream over everything available now and return the
-    stored agent-day table.  Running again with the same ``state_dir``
-    resumes from its checkpoint and adds nothing twice."""
-    handler = DropFolderIngest(state_dir, initial_stored=stored)
+def run_drop_folder_ingest(spark: SparkSession, files: DataFrame, stored: DataFrame, state_dir: str) -> DataFrame:
+    """Ingest all files that the stream ``files`` offers now and return the agent-day table.
+
+    The first run starts the table from ``stored``. Running again with the same
+    ``state_dir`` resumes from its checkpoint and adds nothing twice.
+    """
+    table = os.path.join(state_dir, "stored")
+    if not table_exists(spark, table):
+        create_loaded(stored, table, "day")
     query = (
-        files.writeStream.foreachBatch(handler)
+        files.writeStream.foreachBatch(lambda batch, epoch: register_files(batch, epoch, state_dir))
         .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    result = handler.stored(spark)
-    return typed_result(result)
+    release_deliveries(spark, state_dir)
+    return typed_result(read_loaded(spark, table))
 
 
 def drop_folder_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,4 +151,3 @@ def drop_folder_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     state_dir = os.path.join(checkpoint_dir(spark), f"drop-folder-{uuid.uuid4().hex}")
     stored = read_table(spark, data_dir, STORED_AGENT_DAY)
     return run_drop_folder_ingest(spark, drop_file_stream(spark, data_dir), stored, state_dir)
-
