@@ -32,19 +32,22 @@ AGENT_QUEUE_KEY = ["operation", "day", "agent_id", "team", "queue"]
 
 def batch_agent_rows(rows: DataFrame) -> DataFrame:
     """Agent queue rows of each delivery inside its window, identical rows collapsed."""
-    ag = agent_rows(rows).drop("agent_raw")
-    ag = filter_batch_window(ag)
+    ag = windowed_agent_rows(rows)
     keys = [c for c in ag.columns if c != "row_no"]
     return ag.groupBy(*keys).agg(F.max("row_no").alias("row_no"))
 
 
 def agent_queue_day(rows: DataFrame) -> DataFrame:
     """Merged agent-queue-day rows, latest delivery winning per key."""
-    windowed = filter_batch_window(agent_rows(rows).drop("agent_raw"))
-    latest = keep_latest(with_batch_date(windowed), AGENT_QUEUE_KEY)
+    latest = keep_latest(with_batch_date(windowed_agent_rows(rows)), AGENT_QUEUE_KEY)
     return latest.select(*AGENT_QUEUE_DAY_COLUMNS)
 
 
+def windowed_agent_rows(rows: DataFrame) -> DataFrame:
+    """Agent queue rows of each delivery inside its window."""
+    return filter_batch_window(agent_rows(rows).drop("agent_raw"))
+
+
 def sum_agent_day(queue_rows: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Agent-day rows from agent-queue rows: sums, maxima, distinct queues and
     whole-second means (0 when there are no calls)."""

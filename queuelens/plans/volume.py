@@ -28,6 +28,8 @@ VOLUME_DAY_COLUMNS = (
     "false_attempts", "service_closed", "transfers", "overflow", "answer_rate",
     "abandon_rate", "batch_id",
 )
+VOLUME_DAY_KEY = ["operation", "day"]
+VOLUME_QUEUE_KEY = ["operation", "day", "queue"]
 VOLUME_QUEUE_COLUMNS = (
     "operation", "day", "queue", "received", "answered", "completed", "transfers",
     "overflow", "false_attempts", "cancelled", "service_closed", "avg_wait_s",
@@ -52,7 +54,11 @@ def batch_volume_days(rows: DataFrame) -> DataFrame:
 
 def volume_day(rows: DataFrame) -> DataFrame:
     """Merged daily volume: one row per (operation, day), latest delivery winning."""
-    latest = keep_latest(with_batch_date(batch_volume_days(rows)), ["operation", "day"])
+    return with_day_rates(keep_latest(with_batch_date(batch_volume_days(rows)), VOLUME_DAY_KEY))
+
+
+def with_day_rates(latest: DataFrame) -> DataFrame:
+    """The published columns of merged volume days."""
     out = latest.withColumns(
         {
             "answer_rate": safe_ratio(F.col("answered"), F.col("received")),
@@ -69,7 +75,11 @@ def batch_queue_days(rows: DataFrame) -> DataFrame:
 
 def volume_queue_day(rows: DataFrame) -> DataFrame:
     """Merged daily volume per queue, latest delivery winning per key."""
-    latest = keep_latest(with_batch_date(batch_queue_days(rows)), ["operation", "day", "queue"])
+    return with_queue_rates(keep_latest(with_batch_date(batch_queue_days(rows)), VOLUME_QUEUE_KEY))
+
+
+def with_queue_rates(latest: DataFrame) -> DataFrame:
+    """The published columns of merged volume days per queue."""
     out = latest.withColumns(
         {
             "answer_rate": safe_ratio(F.col("answered"), F.col("received")),
