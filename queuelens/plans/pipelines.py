@@ -12,27 +12,51 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuelens.operators.batches import EXPLICIT_DAY, report_day_parameter
+from queuelens.operators.dedup import keep_latest
+from queuelens.operators.merge import merge_replace_keys
+from queuelens.operators.releases import month_part, read_release, release_tables
 from queuelens.operators.sinks import publish
 from queuelens.plans import agents, audits, csat, deliveries, kpis, volume
-from queuelens.plans.imports import IMPORTED, delivery_status
+from queuelens.plans.imports import IMPORTED, delivery_status, import_record
 from queuelens.session import checkpoint_dir, cut_lineage
-from queuelens.sources.files import file_manifest
+from queuelens.sources.files import file_manifest, file_name
 from queuelens.sources.tables import DROP_FILE, IMPORTED_DAY, read_table, report_rows
 
-
-
-def history_tables(rows: DataFrame) -> dict[str, DataFrame]:
+EMPTY_REPORT = "empty_report"
+PERIOD = ["period_start", "period_end"]
+HISTORY_KEYS = {
+    "volume_day": volume.VOLUME_DAY_KEY,
+    "volume_queue_day": volume.VOLUME_QUEUE_KEY,
+    "agent_queue_day": agents.AGENT_QUEUE_KEY,
+    "agent_day": agents.AGENT_KEY,
+    "csat_agent_detail": csat.CSAT_AGENT_DETAIL_KEY,
+    "csat_agent": ["operation", "day", *PERIOD, "agent_id"],
+    "csat_agent_period": ["operation", *PERIOD, "agent_id"],
+    "csat_period": ["operation", *PERIOD],
+    "csat_queue_detail": csat.CSAT_QUEUE_DETAIL_KEY,
+    "csat_queue_day": ["operation", "day", "queue"],
+    "csat_day": ["operation", "day"],
+    "kpi_agent_day": agents.AGENT_KEY,
+    "kpi_agent_period": ["operation", *PERIOD, "agent_id"],
+    "kpi_day": ["operation", "day"],
+    "kpi_period": ["operation", "batch_id"],
+    "dim_agent": ["operation", "agent_id"],
+}
+
+def history_tables(rows: DataFrame, failed: DataFrame | None = None) -> dict[str, DataFrame]:
     """The fifteen fact tables and the agent dimension over every delivery.
 
     Deliveries that yield no volume, agent or survey rows are left out of
-    every table.
+    every table. They are looked up unless given as ``failed``.
     """
-    failed = cut_lineage(audits.quarantine_batches(rows).select("batch_id").distinct())
+    if failed is None:
+        failed = cut_lineage(audits.quarantine_batches(rows).select("batch_id").distinct())
     good = rows.join(failed, "batch_id", "left_anti")
     vol = cut_lineage(volume.volume_day(good))
     queue = volume.volume_queue_day(good)
@@ -141,31 +165,78 @@ def waiting_batches(files: DataFrame) -> DataFrame:
 
 
 def judged_batches(rows: DataFrame, already: DataFrame) -> DataFrame:
-    """``operation, delivery, day, status`` of each waiting delivery, judged alone."""
+    """``operation, delivery, day, status, files`` of each waiting delivery, judged alone."""
     params = report_day_parameter(rows.where("family = 'agent_survey'")).where(F.col("status") == EXPLICIT_DAY)
     dated = rows.select("operation", "delivery", "path").distinct().join(params.select("path", "day"), "path", "left")
-    return delivery_status(dated.groupBy("operation", "delivery").agg(F.max("day").alias("day")), already)
+    held = dated.groupBy("operation", "delivery").agg(
+        F.max("day").alias("day"), F.array_sort(F.collect_list(file_name(F.col("path")))).alias("files")
+    )
+    return delivery_status(held, already).join(held.drop("day"), ["operation", "delivery"])
+
+
+def preview_deliveries(rows: DataFrame, failed: DataFrame) -> dict[str, DataFrame]:
+    """All tables of each waiting delivery by itself, with its ``delivery`` number.
+
+    Every table is keyed by operation, so the deliveries are kept apart by taking
+    each for an operation of its own.
+    """
+    tables = history_tables(rows.drop("delivery").withColumn("operation", F.col("batch_id")), failed)
+    parts = F.split("operation", "/")
+    return {
+        name: df.withColumns({"delivery": parts[1].cast("int"), "operation": parts[0]}) for name, df in tables.items()
+    }
 
 
-def preview_then_import(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
-    """Preview the waiting deliveries' tables and import (publish) those of the
-    deliveries that name one day not imported yet.
+def import_previewed(tables: dict[str, DataFrame], accepted: DataFrame, warehouse: str) -> None:
+    """Load the previewed tables of ``accepted`` deliveries and record their days, all in one release.
 
-    The tables of the other deliveries are computed apart and stay ``blocked``.
+    Stored rows are replaced where their key arrives again; of two deliveries in
+    one import the later wins.
+    """
+    spark = accepted.sparkSession
+    loaded = {}
+    for name, df in tables.items():
+        taken = df.join(accepted.select("operation", "delivery"), ["operation", "delivery"], "left_semi")
+        new = cut_lineage(keep_latest(taken, HISTORY_KEYS[name], ("delivery",)).select(*df.drop("delivery").columns))
+        stored = read_release(spark, warehouse, name, [r[0] for r in new.select(month_part(new)).distinct().collect()])
+        loaded[name] = new if stored is None else merge_replace_keys(stored, new, HISTORY_KEYS[name]).drop("origin")
+    ledger = read_release(spark, warehouse, IMPORTED_DAY)
+    record = import_record(accepted, ledger.schema)
+    months = [r[0] for r in record.select(month_part(record)).distinct().collect()]
+    loaded[IMPORTED_DAY] = read_release(spark, warehouse, IMPORTED_DAY, months).unionByName(record)
+    release_tables(spark, warehouse, loaded)
+
+
+def preview_then_import(files: DataFrame, survey_days: DataFrame, warehouse: str, preview: str) -> DataFrame:
+    """Show the tables of each waiting delivery, then import those that pass their checks.
+
+    The tables of all deliveries, each computed alone, are released in the folder
+    ``preview`` before anything is loaded. A delivery is imported into
+    ``warehouse`` if its agent survey names one day that was not imported before
+    (nor stands in ``survey_days``) and each of its required reports has rows.
+    Returns one row per delivery and table: ``operation, delivery, day, status,
+    table_name, rows``. Running it again imports nothing.
     """
-    rows = cut_lineage(waiting_batches(read_table(spark, data_dir, DROP_FILE)))
-    detail = csat.csat_agent_detail(report_rows(spark, data_dir))
-    already = deliveries.imported_days(read_table(spark, data_dir, IMPORTED_DAY), detail)
-    accepted = cut_lineage(judged_batches(rows, already).where(F.col("status") == IMPORTED))
-    summary = spark.createDataFrame([], "table_name string, rows bigint, status string")
-    for how, folder in (("left_semi", out_dir), ("left_anti", None)):
-        part = rows.join(accepted, ["operation", "delivery"], how).drop("delivery")
-        if not part.isEmpty():
-            done = run_and_publish(history_tables(part), None, folder)
-            if how == "left_anti" and out_dir is not None:
-                done = done.withColumn("status", F.lit("blocked"))
-            summary = summary.unionByName(done)
-    return summary
+    spark = files.sparkSession
+    rows = cut_lineage(waiting_batches(files))
+    already = deliveries.imported_days(read_release(spark, warehouse, IMPORTED_DAY), survey_days)
+    failed = cut_lineage(audits.quarantine_batches(rows).select("batch_id").distinct())
+    # An empty delivery must not keep another one of its day out.
+    sound = judged_batches(rows.join(failed, "batch_id", "left_anti"), already)
+    refused = judged_batches(rows.join(failed, "batch_id", "left_semi"), already).withColumn("status", F.lit(EMPTY_REPORT))
+    judged = cut_lineage(sound.unionByName(refused))
+
+    release_tables(spark, preview, preview_deliveries(rows, failed))
+    tables = {name: read_release(spark, preview, name) for name in HISTORY_KEYS}
+    accepted = judged.where(F.col("status") == IMPORTED)
+    if not accepted.isEmpty():
+        import_previewed(tables, accepted, warehouse)
+    held = [df.groupBy("operation", "delivery").count().withColumn("table_name", F.lit(n)) for n, df in tables.items()]
+    listed = judged.withColumn("table_name", F.explode(F.array(*map(F.lit, HISTORY_KEYS))))
+    counted = listed.join(reduce(DataFrame.unionByName, held), ["operation", "delivery", "table_name"], "left")
+    return counted.select(
+        "operation", "delivery", "day", "status", "table_name", F.coalesce("count", F.lit(0)).alias("rows")
+    )
 
 
 # ---------------------------------------------------------------------------
@@ -187,5 +258,8 @@ def history_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_then_import_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the waiting deliveries and import those that pass their checks."""
-    return preview_then_import(spark, data_dir, _run_dir(spark, "import"))
+    """Preview the waiting deliveries and import those that pass into a new warehouse with the stored ledger."""
+    warehouse = _run_dir(spark, "import")
+    release_tables(spark, warehouse, {IMPORTED_DAY: read_table(spark, data_dir, IMPORTED_DAY)})
+    surveys = csat.csat_agent_detail(report_rows(spark, data_dir))
+    return preview_then_import(read_table(spark, data_dir, DROP_FILE), surveys, warehouse, f"{warehouse}/preview")
