@@ -24,7 +24,7 @@ from queuelens.operators.releases import month_part, read_release, release_table
 from queuelens.operators.sinks import publish
 from queuelens.plans import agents, audits, csat, deliveries, kpis, volume
 from queuelens.plans.imports import IMPORTED, delivery_status, import_record
-from queuelens.session import checkpoint_dir, cut_lineage
+from queuelens.session import checkpoint_dir, cut_lineage, side_by_side
 from queuelens.sources.files import file_manifest, file_name
 from queuelens.sources.tables import DROP_FILE, IMPORTED_DAY, read_table, report_rows
 
@@ -93,7 +93,7 @@ def materialise(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     tables instead of re-running their plans, and a lost executor costs only
     the table being computed.
     """
-    return {name: cut_lineage(df) for name, df in tables.items()}
+    return dict(zip(tables, side_by_side(cut_lineage, tables.values())))
 
 
 def run_and_publish(
@@ -194,12 +194,15 @@ def import_previewed(tables: dict[str, DataFrame], accepted: DataFrame, warehous
     one import the later wins.
     """
     spark = accepted.sparkSession
-    loaded = {}
-    for name, df in tables.items():
+
+    def merged(name: str) -> DataFrame:
+        df = tables[name]
         taken = df.join(accepted.select("operation", "delivery"), ["operation", "delivery"], "left_semi")
         new = cut_lineage(keep_latest(taken, HISTORY_KEYS[name], ("delivery",)).select(*df.drop("delivery").columns))
         stored = read_release(spark, warehouse, name, [r[0] for r in new.select(month_part(new)).distinct().collect()])
-        loaded[name] = new if stored is None else merge_replace_keys(stored, new, HISTORY_KEYS[name]).drop("origin")
+        return new if stored is None else merge_replace_keys(stored, new, HISTORY_KEYS[name]).drop("origin")
+
+    loaded = dict(zip(tables, side_by_side(merged, tables)))
     ledger = read_release(spark, warehouse, IMPORTED_DAY)
     record = import_record(accepted, ledger.schema)
     months = [r[0] for r in record.select(month_part(record)).distinct().collect()]

@@ -12,9 +12,14 @@ from __future__ import annotations
 import os
 import re
 import tempfile
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+Item, Result = TypeVar("Item"), TypeVar("Result")
+
 # Settings every job relies on; a cluster's own values for other keys win.
 JOB_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -76,6 +81,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A path under the shared checkpoint folder for a job's staged output."""
-    return os.path.join(checkpoint_dir(spark), name)
+def side_by_side(work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Results of ``work`` for every item, in order, each in a thread of its own.
+
+    For steps that start Spark jobs: small jobs then share the cluster instead of
+    waiting for each other.
+    """
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        return list(pool.map(work, items))
