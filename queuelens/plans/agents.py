@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from queuelens.functions.numbers import format_hms
 from queuelens.operators.batches import filter_batch_window
 from queuelens.operators.dedup import keep_latest
+from queuelens.operators.releases import new_table
 from queuelens.plans.layouts import agent_rows, with_batch_date
 from queuelens.sources.tables import report_rows
 
@@ -115,12 +116,12 @@ def workforce_day(agent_days: DataFrame) -> DataFrame:
 
 def build_agent_queue_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls, handling and wrap-up per agent, team, queue and day."""
-    return agent_queue_day(report_rows(spark, data_dir))
+    return new_table(agent_queue_day(report_rows(spark, data_dir)), "agent_queue_day", AGENT_QUEUE_KEY)
 
 
 def build_agent_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agent workload per day, summed over the agent's queues."""
-    return agent_day(report_rows(spark, data_dir))
+    return new_table(agent_day(report_rows(spark, data_dir)), "agent_day", AGENT_KEY)
 
 
 def build_agent_day_reported(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from queuelens.functions.scores import (
 )
 from queuelens.operators.batches import report_period, window_columns
 from queuelens.operators.dedup import keep_latest
+from queuelens.operators.releases import new_table
 from queuelens.plans.layouts import agent_survey_rows, queue_survey_rows, with_batch_date
 from queuelens.sources.tables import report_rows
 
@@ -41,6 +42,8 @@ CSAT_QUEUE_DETAIL_COLUMNS = (
     "score_class", "weighted_score",
 )
 CSAT_QUEUE_DETAIL_KEY = ["operation", "day", "queue", "script", "question", "answer"]
+CSAT_AGENT_KEY = ["operation", "day", "period_start", "period_end", "agent_id"]
+CSAT_QUEUE_DAY_KEY = ["operation", "day", "queue"]
 MEASURES = ("responses", "positive", "neutral", "negative", "score_sum", "mean_score", "attainment")
 SHARES = ("positive_share", "neutral_share", "negative_share")
 
@@ -93,9 +96,8 @@ def _valid(df: DataFrame) -> DataFrame:
 
 def csat_agent(detail: DataFrame) -> DataFrame:
     """Survey measures per (operation, day, period, agent); null day groups apart."""
-    keys = ["operation", "day", "period_start", "period_end", "agent_id"]
-    agg = _valid(detail).groupBy(*keys).agg(*survey_measures())
-    return survey_ratios(agg, with_shares=True).select(*keys, *MEASURES[:5], *MEASURES[5:], *SHARES)
+    agg = _valid(detail).groupBy(*CSAT_AGENT_KEY).agg(*survey_measures())
+    return survey_ratios(agg, with_shares=True).select(*CSAT_AGENT_KEY, *MEASURES[:5], *MEASURES[5:], *SHARES)
 
 
 def csat_agent_period(detail: DataFrame) -> DataFrame:
@@ -152,11 +154,11 @@ def kpi_agent_period(csat_agent_rows: DataFrame) -> DataFrame:
 
 
 def build_csat_agent_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csat_agent_detail(report_rows(spark, data_dir))
+    return new_table(csat_agent_detail(report_rows(spark, data_dir)), "csat_agent_detail", CSAT_AGENT_DETAIL_KEY)
 
 
 def build_csat_agent(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csat_agent(csat_agent_detail(report_rows(spark, data_dir)))
+    return new_table(csat_agent(csat_agent_detail(report_rows(spark, data_dir))), "csat_agent", CSAT_AGENT_KEY)
 
 
 def build_csat_agent_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +174,8 @@ def build_csat_queue_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_csat_queue_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csat_queue_day(csat_queue_detail(report_rows(spark, data_dir)))
+    days = csat_queue_day(csat_queue_detail(report_rows(spark, data_dir)))
+    return new_table(days, "csat_queue_day", CSAT_QUEUE_DAY_KEY)
 
 
 def build_csat_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from queuelens.functions.numbers import safe_ratio
-from queuelens.functions.scores import INVALID, resummed_measures
+from queuelens.functions.scores import INVALID
 from queuelens.operators.dedup import keep_latest
+from queuelens.operators.releases import new_table
 from queuelens.plans import agents, csat, volume
 from queuelens.plans.layouts import with_batch_date
 from queuelens.sources.tables import report_rows
@@ -148,11 +149,6 @@ def dim_agent(agent_queue_days: DataFrame, csat_details: DataFrame) -> DataFrame
     return out.withColumn("team", F.coalesce(F.col("team"), F.lit("")))
 
 
-def kpi_agent_period_from_sums(csat_agent_rows: DataFrame) -> DataFrame:
-    keys = ["operation", "period_start", "period_end", "agent_id"]
-    return csat_agent_rows.groupBy(*keys).agg(*resummed_measures())
-
-
 # ---------------------------------------------------------------------------
 # Jobs over a data folder
 
@@ -164,12 +160,13 @@ def build_kpi_agent_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_kpi_day(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = report_rows(spark, data_dir)
-    return kpi_day(
+    days = kpi_day(
         volume.volume_day(rows),
         agents.agent_day(rows),
         csat.csat_queue_day(csat.csat_queue_detail(rows)),
         csat.csat_agent(csat.csat_agent_detail(rows)),
     )
+    return new_table(days, "kpi_day", ["operation", "day"])
 
 
 def build_kpi_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,4 +175,4 @@ def build_kpi_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_dim_agent(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = report_rows(spark, data_dir)
-    return dim_agent(agents.agent_queue_day(rows), csat.csat_agent_detail(rows))
+    return new_table(dim_agent(agents.agent_queue_day(rows), csat.csat_agent_detail(rows)), "dim_agent", ["operation", "agent_id"])

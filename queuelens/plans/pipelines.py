@@ -17,12 +17,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuelens.operators.batches import EXPLICIT_DAY, report_day_parameter
+from queuelens.operators.batches import EXPLICIT_DAY, batch_windows, report_day_parameter
 from queuelens.operators.dedup import keep_latest
 from queuelens.operators.merge import merge_replace_keys
 from queuelens.operators.releases import month_part, read_release, release_tables
 from queuelens.operators.sinks import publish
-from queuelens.plans import agents, audits, csat, deliveries, kpis, volume
+from queuelens.plans import agents, audits, csat, deliveries, history, kpis, volume
+from queuelens.plans.history import newest_deliveries
 from queuelens.plans.imports import IMPORTED, delivery_status, import_record
 from queuelens.session import checkpoint_dir, cut_lineage, side_by_side
 from queuelens.sources.files import file_manifest, file_name
@@ -36,11 +37,11 @@ HISTORY_KEYS = {
     "agent_queue_day": agents.AGENT_QUEUE_KEY,
     "agent_day": agents.AGENT_KEY,
     "csat_agent_detail": csat.CSAT_AGENT_DETAIL_KEY,
-    "csat_agent": ["operation", "day", *PERIOD, "agent_id"],
+    "csat_agent": csat.CSAT_AGENT_KEY,
     "csat_agent_period": ["operation", *PERIOD, "agent_id"],
     "csat_period": ["operation", *PERIOD],
     "csat_queue_detail": csat.CSAT_QUEUE_DETAIL_KEY,
-    "csat_queue_day": ["operation", "day", "queue"],
+    "csat_queue_day": csat.CSAT_QUEUE_DAY_KEY,
     "csat_day": ["operation", "day"],
     "kpi_agent_day": agents.AGENT_KEY,
     "kpi_agent_period": ["operation", *PERIOD, "agent_id"],
@@ -53,10 +54,13 @@ def history_tables(rows: DataFrame, failed: DataFrame | None = None) -> dict[str
     """The fifteen fact tables and the agent dimension over every delivery.
 
     Deliveries that yield no volume, agent or survey rows are left out of
-    every table. They are looked up unless given as ``failed``.
+    every table. They are looked up, and it is an error if all are such,
+    unless given as ``failed``.
     """
     if failed is None:
         failed = cut_lineage(audits.quarantine_batches(rows).select("batch_id").distinct())
+        if rows.join(failed, "batch_id", "left_anti").isEmpty():
+            raise ValueError("no delivery has volume, agent and survey rows")
     good = rows.join(failed, "batch_id", "left_anti")
     vol = cut_lineage(volume.volume_day(good))
     queue = volume.volume_queue_day(good)
@@ -123,28 +127,40 @@ def run_and_publish(
     return spark.createDataFrame(rows, "table_name string, rows bigint, status string")
 
 
-def audited_package(spark: SparkSession, data_dir: str, out_dir: str | None, cutoff: dt.date = audits.DEFAULT_CUTOFF) -> DataFrame:
-    """Manifest, volume, agent and survey tables, audit, then publish only if
-    the audit has no error.  The manifest is returned as a table too."""
-    rows = report_rows(spark, data_dir)
-    aq = cut_lineage(agents.agent_queue_day(rows))
-    detail = cut_lineage(csat.csat_agent_detail(rows))
-    tables = materialise(
-        {
-            "manifest": file_manifest(read_table(spark, data_dir, DROP_FILE)),
-            "volume_day": volume.volume_day(rows),
-            "volume_queue_day": volume.volume_queue_day(rows),
-            "agent_queue_day": aq,
-            "agent_day": agents.sum_agent_day(aq),
-            "csat_agent_detail": detail,
-            "csat_agent": csat.csat_agent(detail),
-            "csat_queue_day": csat.csat_queue_day(csat.csat_queue_detail(rows)),
-        }
+def audited_package(rows: DataFrame, manifest: DataFrame, warehouse: str, cutoff: dt.date | None = None) -> DataFrame:
+    """Audit each operation's newest delivery and publish those without an error.
+
+    A delivery's tables are built from it alone and audited; days after
+    ``cutoff`` are open and count as errors (by default those after the latest
+    delivery's date). Deliveries without errors are merged into the tables of
+    ``warehouse``, which appear in one release with the ``manifest`` of files.
+    Deliveries that lack volume, agent or survey rows are left out; it is an
+    error if all do. Returns one row per operation: ``operation, batch_id,
+    status, errors``.
+    """
+    newest = cut_lineage(newest_deliveries(rows))
+    own = cut_lineage(rows.join(newest, ["operation", "batch_id"], "left_semi"))
+    failed = cut_lineage(audits.quarantine_batches(own).select("batch_id").distinct())
+    sound = own.join(failed, "batch_id", "left_anti")
+    if sound.isEmpty():
+        raise ValueError("no delivery has volume, agent and survey rows")
+    if cutoff is None:
+        cutoff = batch_windows(newest).agg(F.max("batch_date")).first()[0] or dt.date.max
+    vol, queue, aq = side_by_side(
+        lambda build: cut_lineage(build(sound)), [volume.volume_day, volume.volume_queue_day, agents.agent_queue_day]
     )
-    findings = audits.audit_tables(
-        tables["volume_day"], tables["volume_queue_day"], tables["agent_queue_day"], tables["agent_day"], cutoff
+    findings = audits.audit_tables(vol, queue, aq, agents.sum_agent_day(aq), cutoff).where("severity = 'error'")
+    errors = findings.groupBy(F.get_json_object("evidence", "$.operation").alias("operation")).count()
+    status = F.when(F.col("failed"), "left_out").when(F.col("count") > 0, "blocked").otherwise("published")
+    judged = cut_lineage(
+        newest.join(failed.withColumn("failed", F.lit(True)), "batch_id", "left")
+        .join(errors, "operation", "left")
+        .select("operation", "batch_id", status.alias("status"), F.coalesce("count", F.lit(0)).alias("errors"))
     )
-    return run_and_publish(tables, findings, out_dir)
+    passed = judged.where("status = 'published'")
+    if not passed.isEmpty():
+        history.apply_deliveries(own.join(passed, "batch_id", "left_semi"), warehouse, {"manifest": manifest})
+    return judged
 
 
 def history_model(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
@@ -251,8 +267,11 @@ def _run_dir(spark: SparkSession, name: str) -> str:
 
 
 def audited_package_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the audited daily package into a new folder; one summary row per table."""
-    return audited_package(spark, data_dir, _run_dir(spark, "package"))
+    """Run the daily package on top of the older deliveries' tables; one row per operation."""
+    warehouse, rows = _run_dir(spark, "package"), report_rows(spark, data_dir)
+    older = rows.join(newest_deliveries(rows), ["operation", "batch_id"], "left_anti")
+    history.apply_deliveries(older, warehouse)
+    return audited_package(rows, file_manifest(read_table(spark, data_dir, DROP_FILE)), warehouse)
 
 
 def history_model_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from queuelens.functions.numbers import safe_ratio
 from queuelens.operators.batches import filter_batch_window, trim_idle_tail
 from queuelens.operators.dedup import keep_latest
+from queuelens.operators.releases import new_table
 from queuelens.plans.layouts import (
     day_activity,
     overlay_status,
@@ -95,12 +96,12 @@ def with_queue_rates(latest: DataFrame) -> DataFrame:
 
 def build_volume_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily volume per operation with answer and abandon rates."""
-    return volume_day(report_rows(spark, data_dir))
+    return new_table(volume_day(report_rows(spark, data_dir)), "volume_day", VOLUME_DAY_KEY)
 
 
 def build_volume_queue_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily volume per queue per operation."""
-    return volume_queue_day(report_rows(spark, data_dir))
+    return new_table(volume_queue_day(report_rows(spark, data_dir)), "volume_queue_day", VOLUME_QUEUE_KEY)
 
 
 def overlay_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
