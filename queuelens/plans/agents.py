@@ -17,7 +17,8 @@ from queuelens.operators.batches import filter_batch_window
 from queuelens.operators.dedup import keep_latest
 from queuelens.operators.releases import new_table
 from queuelens.plans.layouts import agent_rows, with_batch_date
-from queuelens.sources.tables import report_rows
+from queuelens.session import cut_lineage
+from queuelens.sources.tables import dealt_report_rows, report_rows
 
 AGENT_QUEUE_DAY_COLUMNS = (
     "operation", "day", "agent_id", "agent", "team", "queue", "calls", "avg_handle_s",
@@ -45,8 +46,12 @@ def agent_queue_day(rows: DataFrame) -> DataFrame:
 
 
 def windowed_agent_rows(rows: DataFrame) -> DataFrame:
-    """Agent queue rows of each delivery inside its window."""
-    return filter_batch_window(agent_rows(rows).drop("agent_raw"))
+    """Agent queue rows of each delivery inside its window.
+
+    The window needs each delivery's first and last day, so the parsed rows are
+    written once and read twice, instead of being parsed twice.
+    """
+    return filter_batch_window(cut_lineage(agent_rows(rows).drop("agent_raw")))
 
 
 def sum_agent_day(queue_rows: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
@@ -116,12 +121,12 @@ def workforce_day(agent_days: DataFrame) -> DataFrame:
 
 def build_agent_queue_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls, handling and wrap-up per agent, team, queue and day."""
-    return new_table(agent_queue_day(report_rows(spark, data_dir)), "agent_queue_day", AGENT_QUEUE_KEY)
+    return new_table(agent_queue_day(dealt_report_rows(spark, data_dir)), "agent_queue_day", AGENT_QUEUE_KEY)
 
 
 def build_agent_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agent workload per day, summed over the agent's queues."""
-    return new_table(agent_day(report_rows(spark, data_dir)), "agent_day", AGENT_KEY)
+    return new_table(agent_day(dealt_report_rows(spark, data_dir)), "agent_day", AGENT_KEY)
 
 
 def build_agent_day_reported(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from queuelens.operators.dedup import keep_latest
 from queuelens.operators.releases import new_table
 from queuelens.plans import agents, csat, volume
 from queuelens.plans.layouts import with_batch_date
-from queuelens.sources.tables import report_rows
+from queuelens.sources.tables import dealt_report_rows
 
 KPI_DAY_COLUMNS = (
     "operation", "day", "received", "answered", "abandoned", "answer_rate", "abandon_rate",
@@ -154,12 +154,12 @@ def dim_agent(agent_queue_days: DataFrame, csat_details: DataFrame) -> DataFrame
 
 
 def build_kpi_agent_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = report_rows(spark, data_dir)
+    rows = dealt_report_rows(spark, data_dir)
     return kpi_agent_day(agents.agent_day(rows), csat.csat_agent(csat.csat_agent_detail(rows)))
 
 
 def build_kpi_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = report_rows(spark, data_dir)
+    rows = dealt_report_rows(spark, data_dir)
     days = kpi_day(
         volume.volume_day(rows),
         agents.agent_day(rows),
@@ -170,9 +170,9 @@ def build_kpi_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_kpi_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpi_period(report_rows(spark, data_dir))
+    return kpi_period(dealt_report_rows(spark, data_dir))
 
 
 def build_dim_agent(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = report_rows(spark, data_dir)
+    rows = dealt_report_rows(spark, data_dir)
     return new_table(dim_agent(agents.agent_queue_day(rows), csat.csat_agent_detail(rows)), "dim_agent", ["operation", "agent_id"])

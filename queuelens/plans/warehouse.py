@@ -234,12 +234,15 @@ def load_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_append_replace_job(spark: SparkSession, data_dir: str, mode: str = "append") -> DataFrame:
+    """Append the latest agent days to a new warehouse's table, or replace it by them, and return it as it is then."""
     incoming = incoming_text(report_rows(spark, data_dir))
     if mode == "replace":
-        out = incoming.withColumn("load_id", F.lit(None).cast("string"))
+        path = f"{checkpoint_dir(spark)}/warehouse-{uuid.uuid4().hex}/{AGENT_TABLE}"
+        loads.create_loaded(incoming.withColumn("load_id", F.lit(None).cast("string")), path, "day")
     else:
-        out = _stored(spark, data_dir).unionByName(incoming, allowMissingColumns=True)
-    return out.select(*AGENT_KEY, "calls", "load_id")
+        path = f"{_new_warehouse(spark, data_dir)}/{AGENT_TABLE}"
+        loads.append_loaded(incoming, path, "day")
+    return loads.read_loaded(spark, path).select(*AGENT_KEY, "calls", "load_id")
 
 
 def rebuild_table_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,3 +31,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived report rows: operation, batch_id, family, path, row_no, cells."""
     return read_table(spark, data_dir, REPORT_ROW)
+
+
+def dealt_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report rows, dealt over all cores if the stored table has fewer splits than cores.
+
+    For jobs that parse most of the rows, which costs far more than moving them.
+    A large table has enough splits and is read as it lies.
+    """
+    rows = report_rows(spark, data_dir)
+    cores = spark.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)

@@ -12,8 +12,9 @@ import zipfile
 import pytest
 
 from queuelens.operators.batches import report_day_parameter
+from queuelens.operators.releases import read_release
 from queuelens.operators.sinks import warehouse_names
-from queuelens.plans.tickets import ticket_backlog, ticket_history, ticket_resolution_day
+from queuelens.plans.tickets import load_tickets, ticket_backlog, ticket_history, ticket_resolution_day
 from queuelens.sources.csv_rows import split_rows
 from queuelens.sources.curated import best_parse
 from queuelens.sources.xlsx_rows import workbook_rows
@@ -100,3 +101,14 @@ def test_tickets_of_overlapping_exports(spark):
     }
     days = {r["created_day"].day: tuple(r)[2:] for r in ticket_resolution_day(tickets).collect()}
     assert days == {1: (2, 2, 1, 0.5, 1.5), 2: (1, 0, 0, 0.0, None)}
+
+
+def test_an_unreadable_export_is_listed_and_stops_nothing(spark, tmp_path):
+    good = "Protocolo;Criado em\n1;2026-06-01\n"
+    rows = [
+        ("cc0/chamados/a.csv", dt.datetime(2026, 6, 2), len(good), good.encode()),
+        ("cc0/chamados/b.xlsx", dt.datetime(2026, 6, 3), 9, b"not a zip"),
+    ]
+    files = spark.createDataFrame(rows, "path string, modified_at timestamp, size_bytes bigint, content binary")
+    assert load_tickets(files, str(tmp_path)).count() == 1
+    assert [r["path"] for r in read_release(spark, str(tmp_path), "unreadable_file").collect()] == ["cc0/chamados/b.xlsx"]
