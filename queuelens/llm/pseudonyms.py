@@ -26,8 +26,8 @@ from queuelens.sources.tables import read_table
 
 ROUNDS = 8
 KEY_SETTING = "spark.queuelens.pseudonymKey"
-# Characters of a secret that are permuted together. More would outgrow the digests that mix them.
-SECRET_PART = 64
+# Characters of a name or secret that are permuted together. More would outgrow the digests that mix them.
+PART = 64
 
 
 def permuted(value: int, size: int, key: bytes, tweak: str) -> int:
@@ -90,6 +90,16 @@ def _by_class(text: str, key: bytes, tweak: str) -> str:
     return "".join(reversed(out))
 
 
+def _in_parts(text: str, key: bytes, tweak: str) -> str:
+    """Permute a text of any length by class, each part depending on the one before it."""
+    before, new = "", ""
+    for start in range(0, len(text), PART):
+        part = text[start : start + PART]
+        new += _by_class(part, key, f"{tweak}{before}")
+        before = part
+    return new
+
+
 def _card(match: re.Match, key: bytes) -> str | None:
     digits = re.sub(r"\D", "", match.group())
     if not 13 <= len(digits) <= 19 or _luhn_digit(digits[:-1]) != digits[-1]:
@@ -160,15 +170,12 @@ def _day(match: re.Match, key: bytes) -> str | None:
 
 def _email(match: re.Match, key: bytes) -> str | None:
     name, _, domain = match.group().rpartition("@")
-    return f"{_by_class(name, key, 'email')}@{domain}"
+    return f"{_in_parts(name, key, 'email')}@{domain}"
 
 
 def _secret(match: re.Match, key: bytes) -> str | None:
-    value, before, new = match.group("value"), "", ""
-    for start in range(0, len(value), SECRET_PART):
-        part = value[start : start + SECRET_PART]
-        new += _by_class(part, key, f"secret{before}")
-        before = part
+    value = match.group("value")
+    new = _in_parts(value, key, "secret")
     return match.group("lead") + new if new != value else None
 
 

@@ -95,6 +95,16 @@ def test_secrets_are_replaced_to_their_end():
     assert pseudonymised("password: ********", KEY) == ("password: ********", {})
 
 
+def test_long_email_names_are_replaced_to_their_end():
+    # An address made up for the test.
+    name = "anna.lima" * 30
+    new, counts = pseudonymised(f"write to {name}@example.org now", b"key")
+    hidden = new.removeprefix("write to ").removesuffix("@example.org now")
+    assert counts == {"email": 1} and len(hidden) == len(name)
+    parts = [(name[i : i + 9], hidden[i : i + 9]) for i in range(0, len(name), 9)]
+    assert all(a != b and a[4] == b[4] == "." for a, b in parts)
+
+
 def test_month_first_dates():
     new, counts = pseudonymised("02/14/1985", KEY)
     month, day, _ = map(int, new.split("/"))
