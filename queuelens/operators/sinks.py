@@ -85,7 +85,8 @@ def _decimal_text(c: Column, places: int) -> Column:
     text = F.format_string(f"%.{places}f", rounded)
     text = F.regexp_replace(text, r"(\.\d*?[1-9])0+$", "$1")
     text = F.regexp_replace(text, r"\.0+$", ".0")
-    return F.replace(text, F.lit("."), F.lit(","))
+    # A missing number would be printed as the word null.
+    return F.when(rounded.isNotNull(), F.replace(text, F.lit("."), F.lit(",")))
 
 
 def locale_text(df: DataFrame) -> DataFrame:

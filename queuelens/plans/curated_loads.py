@@ -11,7 +11,7 @@ import csv
 import io
 import unicodedata
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -32,10 +32,14 @@ TABLE_KEYS = {
 LINE = "path string, table_name string, changed string, file_hash string, values map<string,string>, key array<string>, error string"
 
 
-def _line_reader(table_keys: dict[str, list[str]]):
-    """Task function: one row per line of each file, or one row without values for a file that has none or a fault."""
+def record_splitter() -> Callable[[bytes], Iterator[list[str]]]:
+    """Function that splits an exported file into its records, the header first; empty lines are none.
 
-    def lines_of(content: bytes, keys: list[str]) -> tuple[list[dict], str | None]:
+    It is made here so that it travels to the executors by value.
+    """
+
+    def records(content: bytes) -> Iterator[list[str]]:
+        csv.field_size_limit(LONGEST_CELL)
         try:
             text = content.decode("utf-8-sig")
         except UnicodeDecodeError:
@@ -44,8 +48,17 @@ def _line_reader(table_keys: dict[str, list[str]]):
         def split(separator: str) -> Iterator[list[str]]:
             return filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=separator))
 
-        separator = max(";,\t|", key=lambda s: len(next(split(s), [])))
-        lines = split(separator)
+        return split(max(";,\t|", key=lambda s: len(next(split(s), []))))
+
+    return records
+
+
+def _line_reader(table_keys: dict[str, list[str]]):
+    """Task function: one row per line of each file, or one row without values for a file that has none or a fault."""
+    records = record_splitter()
+
+    def lines_of(content: bytes, keys: list[str]) -> tuple[list[dict], str | None]:
+        lines = records(content)
         names = [unicodedata.normalize("NFKD", name.strip().lower()) for name in next(lines, [])]
         names = ["".join(c for c in name if not unicodedata.combining(c)) for name in names]
         missing = [key for key in keys if key not in names]
@@ -59,7 +72,6 @@ def _line_reader(table_keys: dict[str, list[str]]):
         return rows, None
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        csv.field_size_limit(LONGEST_CELL)
         for batch in batches:
             for path, table, changed, file_hash, content in batch.itertuples(index=False):
                 keys = table_keys[table]
