@@ -9,11 +9,13 @@ different.
 from __future__ import annotations
 
 import re
+import warnings
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from datetime import date
 from functools import cache
 from hashlib import blake2b
+from ipaddress import IPv6Address
 from math import isqrt
 
 import pandas as pd
@@ -142,30 +144,73 @@ def _social(match: re.Match, key: bytes) -> str | None:
 
 
 @cache
-def _days(month_first: bool) -> list[int]:
-    """Ordinals of the days that are replaced. Month-first dates are only told from day-first ones after the 12th."""
+def _days(late: bool) -> list[int]:
+    """Ordinals of the days after the 12th of their month, or of the others.
+
+    A date moves within its half, as only days after the 12th tell month-first
+    dates from day-first ones. So a day has one pseudonym in every notation.
+    """
     days = range(date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal() + 1)
-    return [day for day in days if not month_first or date.fromordinal(day).day > 12]
+    return [day for day in days if (date.fromordinal(day).day > 12) == late]
 
 
 def _day(match: re.Match, key: bytes) -> str | None:
     text = match.group()
     one, two, three = (int(n) for n in re.findall(r"\d+", text))
     if re.match(r"\d{4}", text):
-        form, parts = "%Y-%m-%d", (one, two, three)
+        order, parts = "ymd", (one, two, three)
     elif two > 12:
-        form, parts = "%m-%d-%Y", (three, one, two)
+        order, parts = "mdy", (three, one, two)
     else:
-        form, parts = "%d-%m-%Y", (three, two, one)
+        order, parts = "dmy", (three, two, one)
     try:
         day = date(*parts).toordinal()
     except ValueError:
         return None
-    days = _days(form.startswith("%m"))
+    days = _days(parts[2] > 12)
     if not days[0] <= day <= days[-1]:
         return None
     new = date.fromordinal(days[permuted(bisect_left(days, day), len(days), key, "date")])
-    return new.strftime(form.replace("-", re.search(r"\D", text).group()))
+    width = 2 if len(text) == 10 else 1
+    written = {"y": str(new.year), "m": f"{new.month:0{width}}", "d": f"{new.day:0{width}}"}
+    return re.search(r"\D", text).group().join(written[part] for part in order)
+
+
+def _taxpayer(match: re.Match, key: bytes) -> str | None:
+    """A Brazilian taxpayer number, whose last two digits check the others."""
+
+    def completed(digits: str) -> str:
+        for _ in range(2):
+            total = sum(int(d) * weight for d, weight in zip(reversed(digits), range(2, 12)))
+            digits += str(total * 10 % 11 % 10)
+        return digits
+
+    digits = re.sub(r"\D", "", match.group())
+    if completed(digits[:9]) != digits:
+        return None
+    return _refilled(match.group(), completed(_by_class(digits[:9], key, "taxpayer")))
+
+
+def _account(match: re.Match, key: bytes) -> str | None:
+    """An international bank account number, whose third and fourth characters check the others."""
+
+    def remainder(country: str, check: str, account: str) -> int:
+        return int("".join(str(int(c, 36)) for c in account + country + check)) % 97
+
+    text = match.group().replace(" ", "")
+    country, check, account = text[:2], text[2:4], text[4:]
+    if remainder(country, check, account) != 1:
+        return None
+    new = _by_class(account, key, f"account {country}")
+    return _refilled(match.group(), f"{country}{98 - remainder(country, '00', new):02}{new}")
+
+
+def _long_address(match: re.Match, key: bytes) -> str | None:
+    try:
+        place = int(IPv6Address(match.group()))
+    except ValueError:
+        return None
+    return str(IPv6Address(permuted(place, 2**128, key, "ip")))
 
 
 def _email(match: re.Match, key: bytes) -> str | None:
@@ -187,17 +232,24 @@ KINDS: list[tuple[str, str, Callable[[re.Match, bytes], str | None]]] = [
     # In quotes up to the closing one, else up to white space or a quote that ends a word.
     ("secret", rf"(?P<lead>{_SECRET_NAME}(?P<quote>[\"']))(?P<value>(?:\\.|(?!(?P=quote))[^\\\n]){{8,}})(?=(?P=quote))", _secret),
     ("secret", rf"(?P<lead>{_SECRET_NAME}[\"']?)(?P<value>(?:[^\s\"']|[\"'](?=\w)){{8,}})", _secret),
+    ("secret", r"(?P<lead>\b(?i:bearer)\s+)(?P<value>(?=\S*\d)[\w.~+/=-]{16,})", _secret),
     ("email", r"(?<![\w.+-])[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _email),
-    ("date", r"(?<![\w.-])(?:\d{4}([-/])\d{2}\1\d{2}|\d{2}([-/.])\d{2}\2\d{4})(?![\w-])", _day),
+    ("date", r"(?<![\w.-])(?:\d{4}([-/])\d{2}\1\d{2}|\d{1,2}([-/.])\d{1,2}\2\d{4})(?![\w-])", _day),
     ("social", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])", _social),
     ("ip", r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)", _address),
+    # At least three groups with a digit somewhere, which names in code don't have.
+    ("ip", r"(?<![\w:.])(?=[A-Fa-f:]*\d)(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:]|\.\d)", _long_address),
+    ("account", r"(?<![\w-])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\w-])", _account),
+    ("taxpayer", r"(?<![\w.-])\d{3}\.\d{3}\.\d{3}-\d{2}(?![\w-])", _taxpayer),
     ("card", r"(?<![\w+-])\d(?:[ -]?\d){12,18}(?![\w-])", _card),
     ("phone", r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)", _phone),
     ("phone", r"(?<![\w+])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)", _phone),
+    # Ten digits in a row, where area code and exchange start as they must.
+    ("phone", r"(?<![\w+.,-])[2-9]\d{2}[2-9]\d{6}(?![\w-]|[.,]\d)", _phone),
 ]
 _COMPILED = [(kind, re.compile(pattern), replace) for kind, pattern, replace in KINDS]
 # A text without these has nothing to find.
-_HINTS = re.compile(r"\d[\d ().-]{5}|@|(?i:passw|secret|token|api_?key)|A[KS]IA|\d\d/\d\d")
+_HINTS = re.compile(r"\d[\d ().-]{5}|@|(?i:passw|secret|token|api_?key|bearer)|A[KS]IA|\d[/.]\d|[A-Z]{2}\d\d|:[0-9A-Fa-f]*:")
 
 
 def pseudonymised(text: str, key: bytes) -> tuple[str, dict[str, int]]:
@@ -244,10 +296,11 @@ def text_replaced(key: bytes):
 
 
 def with_pseudonyms(docs: DataFrame, key: bytes) -> DataFrame:
-    """Replace e-mail names, phone, card and social security numbers, IP addresses, dates and secrets in ``text``.
+    """Replace personal data in ``text``: e-mail names, secrets, dates, IP addresses, and numbers of phones,
+    cards, bank accounts, taxpayers and social security.
 
     Returns ``doc_id, text, replaced``; ``replaced`` counts the values by kind.
-    Card numbers must pass their check digit, and their pseudonyms do too.
+    Numbers with check digits must pass their check, and their pseudonyms do too.
     Numbers that fail validation stay as they are, as do null and empty texts.
     ``key`` is the secret that links equal values; with another one all
     pseudonyms differ.
@@ -258,8 +311,15 @@ def with_pseudonyms(docs: DataFrame, key: bytes) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:
-    """The secret key from the session's settings. The default hides nothing from those who read this code."""
-    return spark.conf.get(KEY_SETTING, "not a secret").encode()
+    """The secret key from the session's settings.
+
+    Without one the key is a public text, which hides nothing from those who read
+    this code, so a warning is given.
+    """
+    key = spark.conf.get(KEY_SETTING, None)
+    if key is None:
+        warnings.warn(f"{KEY_SETTING} is not set: anyone can reverse these pseudonyms", stacklevel=2)
+    return (key or "not a secret").encode()
 
 
 def document_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:

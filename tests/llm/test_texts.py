@@ -112,8 +112,40 @@ def test_month_first_dates():
     assert pseudonymised("13/14/1985", KEY) == ("13/14/1985", {})
 
 
+def test_a_day_has_one_pseudonym_in_every_notation():
+    def replaced(text: str) -> tuple[int, ...]:
+        new, counts = pseudonymised(text, KEY)
+        assert counts == {"date": 1} and new != text
+        return tuple(map(int, re.findall(r"\d+", new)))
+
+    year, month, day = replaced("1985-02-14")
+    assert replaced("02/14/1985") == replaced("2/14/1985") == (month, day, year) and replaced("14.02.1985") == (day, month, year)
+    year, month, day = replaced("1985-07-03")
+    assert replaced("3/7/1985") == replaced("03/07/1985") == (day, month, year) and day <= 12
+
+
+@pytest.mark.parametrize(
+    "kind, text",
+    [
+        ("account", "GB82 WEST 1234 5698 7654 32"), ("account", "DE89370400440532013000"), ("taxpayer", "529.982.247-25"),
+        ("ip", "2001:db8::8a2e:370:7334"), ("phone", "2125550123"), ("secret", "Bearer abc.DEF-123456789_xyz"),
+    ],
+)
+def test_pseudonyms_are_valid_again(kind, text):
+    # The well-known sample values of these formats, not those of real people.
+    new, counts = pseudonymised(f"see {text}, twice: {text}", KEY)
+    one, two = new.removeprefix("see ").split(", twice: ")
+    assert counts == {kind: 2} and one == two != text
+    again, counts = pseudonymised(one, KEY)
+    assert counts == {kind: 1} and again != one
+    if kind != "ip":
+        assert re.sub(r"[^\W_]", "x", one) == re.sub(r"[^\W_]", "x", text)
+
+
 def test_what_is_no_personal_data_stays():
-    for text in ("Version 2.0.1", "4111111111111112", "300.1.1.1", "2021-02-30", "a@b", "call 12 34", "", "3.14159265358979"):
+    for text in (
+        "GB83 WEST 1234 5698 7654 32", "529.982.247-26", "at 12:34:56", "add::bad", "1125550123", "a bearer responsibilities", "1/2/3",
+        "Version 2.0.1", "4111111111111112", "300.1.1.1", "2021-02-30", "a@b", "call 12 34", "", "3.14159265358979"):
         assert pseudonymised(text, KEY) == (text, {})
 
 
