@@ -91,31 +91,39 @@ CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
 OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
 OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
-# Digests of the canonical texts of long licences, with http and with https links.
+# Digests of long licences, with http and with https links: of all words, and of the canonical text.
 LICENCE_DIGESTS = {
     "Apache-2.0": [
-        "f269048df0419dd6e48ae0775a3e4b6f0590341338b983d6904ba3b7117c42a5",
-        "1896b8e15412430f8e8efd6387b6afbd5ae6c699649be452de8f08e14c85cbb6",
+        "ef36af97727268b60fb709836c24580bed9887f649dba6f0fd9ef4b18232fd25",
+        "04e64e0427d80fdde16fa8415931bf2c09bc943f13ec322a09df188bf23a3543",
+        "4db164cc277b72e3d03f4161513c53b32de1cf3a402162a025e00d038383a74f",
+        "4a6318c7afd8feed8c4463ea5ae0f2f609d433928a8b17f31104c8e7743de2c5",
     ],
     "GPL-2.0": [
+        "0bfb659bf7eeb9921df1446a6a93beba70e0dc947eec10a42d26bb310dccd498",
         "efe73660e5476cf0368fc0fc143f624ff9d1b73c4484b14a9969dd20c5786821",
     ],
     "GPL-3.0": [
-        "093bb37bff6533bc1f91f57d671e3e2cc9e4e27afc1293808fddc861a6d15329",
-        "5a03c45024821019e59bbbf8d5bd13f8395e4e13204f3e1cf7fb58b2422ec219",
+        "0472008b2e64866eb1db6471e76fc0cc3cf742180a15ea30a01655e5d9952441",
+        "9085ee283b8c84517846c5acafee37391c28bb825b7ecec4aaa90768f2f283b0",
+        "7d478223d8fcde6480339b8bbaadacf6b93d7007d04a13fbd30f71a80fd981a0",
+        "0d3c171c5c43c8ba6cb7c5850249fc6766dd85cca709271b31086b150e91716e",
     ],
     "LGPL-2.1": [
-        "c3acda00b8ee9c98becbe30fce8f159cc6a985b3b9dc521e37d9ab2f241463b2",
+        "a9cc8dda4023821e198a2e1bee36afc3e68fce90828780c7bac37ffe33565e15",
+        "4d55922bdeafabde164d75448bbfb0b474bf952bbb541325364010900acd9891",
     ],
     "LGPL-3.0": [
+        "ab1202917a49a52eb4671fc091c00933076c119053fff6e8b5849ca93d6b53b3",
         "aae2b222477171fb64e298e7965e768a9a6f85320646b266c94399ac029d42be",
+        "3ce770135de37fc153de7af30789ebf6cf1e9ad54eb9b487647ea8aa9ccae9c2",
     ],
     "MPL-2.0": [
-        "9e79a7d513376f6fa1500e4df4f6276c6e7e61c5c3e28dcdb1acee24033acc56",
-        "8f0473f9c917c507827dca355168119bb065ca1a9dab0e366988bcdba5fa039b",
+        "6fedd8db6adb0e102fc0f69b9e1501d2edaf25940e34910831cab46f9f5d4e4d",
+        "4019e4c8fe9ede57c538b37b3332dc097a88c163e273bb6905d38316e63c2eb6",
     ],
     "CC0-1.0": [
-        "96bdc7f63190fb4bd1ae584b890300ed7517d858b34c945642a3b9b2f1612a5f",
+        "cccf7894e1b9f4ba9f97728bf0c5baf9e07bc2ac93da7a51556451b1fb2b868e",
     ],
 }
 
@@ -167,7 +175,7 @@ TITLE = (
     r"(?: \"?(?:new|simplified)\"?(?: or \"?(?:revised|freebsd)\"?)?)? licen[sc]e(?: \((?:mit|isc|expat)\))?"
 )
 
-# Spellings that licence matching treats as equal, after lower-casing.
+# Spellings that licence matching treats as equal, as lower-case words with single spaces.
 SPELLINGS = {
     "acknowledgement": "acknowledgment",
     "analogue": "analog",
@@ -177,27 +185,34 @@ SPELLINGS = {
     "favour": "favor",
     "licence": "license",
     "merchantibility": "merchantability",
-    "non-infringement": "noninfringement",
+    "non infringement": "noninfringement",
     "organisation": "organization",
-    "sub-license": "sublicense",
+    "sub license": "sublicense",
+    "the regents and contributors": "the copyright holders and contributors",
+    "the regents or contributors": "the copyright holder or contributors",
     "whilst": "while",
 }
 
+# What a line about the owner starts with. Wrapped sentences can start with the word copyright too.
+OWNED = (
+    r"(?:(?:Copyright|COPYRIGHT|copyright(?=\W*(?:\([cC]\)|©|\d)))\b(?!\W+(?i:notice|holder|owner|licen[sc]e))"
+    r"|\([cC]\)(?=\W*\d)|©)"
+)
 
-def canonical(text: Column) -> Column:
-    """Lower case, equal spellings made one, and with single spaces for all else but letters and digits.
 
-    Lines of copyright and lines with only a licence's title are left out.
-    """
-    text = F.lower(text)
-    owned = r"(?:copyright\b(?! (?:notice|holder|owner))|\(c\)|©)[^\n]*"
-    bare = rf"(?:all rights reserved|{TITLE})[^\p{{L}}\p{{N}}\n]*"
-    text = F.regexp_replace(text, rf"(?m)^[^\p{{L}}\p{{N}}\n]*(?:{owned}|{bare})$", " ")
+def worded(text: Column) -> Column:
+    """The words of a text in lower case, with equal spellings made one and single spaces between them."""
+    text = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
     for spelling, usual in SPELLINGS.items():
         text = F.replace(text, F.lit(spelling), F.lit(usual))
-    text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
     # The BSD licence names its holder here.
-    return F.regexp_replace(text, "neither the name of .{1,100}? nor the names of its", "neither the name of the copyright holder nor the names of its")
+    return F.regexp_replace(text, "neither the name of .+? nor the names of its", "neither the name of the copyright holder nor the names of its")
+
+
+def canonical(text: Column) -> Column:
+    """The words of a text without its lines of copyright and lines with only a licence's title."""
+    bare = rf"(?i:all rights reserved|{TITLE})[^\p{{L}}\p{{N}}\n]*"
+    return worded(F.regexp_replace(text, rf"(?m)^[^\p{{L}}\p{{N}}\n]*(?:{OWNED}[^\n]*|{bare})$", " "))
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -244,12 +259,17 @@ def licence_scan(docs: DataFrame, known: DataFrame) -> DataFrame:
         F.when(F.contains(F.col("text"), F.lit("GNU")), F.regexp_extract_all("text", F.lit(GNU_HEADER), F.lit(0))).otherwise(none),
     )
     stated = F.transform(lines, lambda line: F.element_at("known", F.sha2(canonical(line), 256)))
+    # Long licences hold their own copyright lines, which belong to the text however it is wrapped.
+    whole = F.when(F.col("text").rlike("(?i)licen[sc]e"), F.sha2(worded(F.col("text")), 256))
     scanned = docs.select("doc_id", F.col("text").cast("string"), listed.alias("known")).select(
         "doc_id",
+        whole.alias("whole"),
         F.sha2(canonical(F.col("text")), 256).alias("digest"),
         F.coalesce(F.array_sort(F.array_distinct(F.array_compact(stated))), F.array().cast("array<string>")).alias("notices"),
     )
-    return scanned.join(F.broadcast(known), "digest", "left").select("doc_id", "digest", "licence", "notices")
+    wholes = known.select(F.col("digest").alias("whole"), F.col("licence").alias("whole_licence"))
+    found = scanned.join(F.broadcast(known), "digest", "left").join(F.broadcast(wholes), "whole", "left")
+    return found.select("doc_id", "digest", F.coalesce("licence", "whole_licence").alias("licence"), "notices")
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from hashlib import sha256
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -14,6 +15,11 @@ from queuelens.llm.licences import BSD_CONDITIONS, BSD_DISCLAIMER, BSD_OPENING,
 from queuelens.llm.pseudonyms import _luhn_digit, permuted, pseudonymised, with_pseudonyms
 
 KEY = b"test key"
+# Where Debian systems keep the texts of common licences.
+LICENCE_FILES = {
+    "Apache-2.0": "Apache-2.0", "GPL-2.0": "GPL-2", "GPL-3.0": "GPL-3", "LGPL-2.1": "LGPL-2.1", "LGPL-3.0": "LGPL-3",
+    "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0",
+}
 
 
 def test_licences(spark):
@@ -57,6 +63,23 @@ def test_licences_as_repositories_hold_them(spark):
     assert got == {i: (licence, notices) for i, (_, licence, notices) in enumerate(cases)}
 
 
+def test_licences_do_not_depend_on_line_breaks(spark):
+    holder = "Copyright (c) 1999 The Regents of a University.\nAll rights reserved.\n\n"
+    regents = "\n\n".join([BSD_OPENING, *(f"{n}. {text}" for n, text in enumerate(BSD_CONDITIONS, 1)), BSD_DISCLAIMER])
+    regents = regents.replace("COPYRIGHT HOLDERS AND", "REGENTS AND").replace("COPYRIGHT HOLDER OR", "REGENTS OR")
+    texts = {"BSD-3-Clause": holder + regents.replace("the copyright holder nor", "the " + "very long " * 20 + "name nor"), "MIT": LICENCE_TEXTS["MIT"]}
+    folder = Path("/usr/share/common-licenses")
+    texts |= {name: (folder / file).read_text() for name, file in LICENCE_FILES.items() if (folder / file).exists()}
+    rows = []
+    for name, text in texts.items():
+        unwrapped = "\n".join(" ".join(part.split()) for part in re.split(r"\n\s*\n", text))
+        rows += [(name, text), (name, unwrapped), (name, text.replace("\n", "\r\n"))]
+    # The licence's appendix filled in.
+    rows += [(name, text.replace("[yyyy] [name of copyright owner]", "2020 A")) for name, text in rows if name == "Apache-2.0"]
+    got = licence_scan(spark.createDataFrame(rows, "doc_id string, text string"), known_licences(spark)).collect()
+    assert len(got) == len(rows) and [r["doc_id"] for r in got if r["licence"] != r["doc_id"]] == []
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 10, 97, 1000])
 def test_permutation(size):
     images = [permuted(i, size, KEY, "t") for i in range(size)]
