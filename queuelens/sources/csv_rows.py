@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import csv
 import io
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import pandas as pd
 
@@ -18,6 +19,8 @@ DELIMITERS = (",", ";", "\t", "|")
 SNIFF_CHARS = 8192
 # The csv module refuses cells over 131,072 characters unless told otherwise.
 LONGEST_CELL = 2**31 - 1
+# Rows that are handed to Spark together.
+FRAME_ROWS = 10_000
 
 
 def decode(content: bytes) -> str:
@@ -46,42 +49,38 @@ def sniff_delimiter(text: str) -> str:
     return winners[0]
 
 
-def split_rows(content: bytes) -> tuple[list[list[str]] | None, str | None]:
-    """``(rows, None)`` for a well-formed file, ``(None, message)`` otherwise."""
+def open_rows(content: bytes) -> Iterator[list[str]]:
+    """The file's rows one by one; raises where the file can't be split."""
     csv.field_size_limit(LONGEST_CELL)
+    text = decode(content)
+    return csv.reader(io.StringIO(text, newline=""), delimiter=sniff_delimiter(text), strict=True)
+
+
+def file_rows(path: str, content: bytes) -> Iterator[tuple]:
+    """``path, row_no, cells, error`` of each row, or one row with ``error`` set and no cells.
+
+    The file is split twice: a fault in its last line must show before its first
+    row is given out, and holding all rows would take many times the file's size.
+    """
     try:
-        text = decode(content)
-        delimiter = sniff_delimiter(text)
-        reader = csv.reader(
-            io.StringIO(text, newline=""),
-            delimiter=delimiter,
-            quotechar='"',
-            doublequote=True,
-            strict=True,
-        )
-        return [list(r) for r in reader], None
+        for _ in open_rows(content):
+            pass
     except (csv.Error, ValueError) as exc:
-        return None, f"{type(exc).__name__}: {exc}"
+        yield path, 0, None, f"{type(exc).__name__}: {exc}"
+        return
+    for row_no, cells in enumerate(open_rows(content)):
+        yield path, row_no, cells, None
 
 
-def split_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``mapInPandas`` body: ``(path, content)`` batches to report rows.
+def frames(rows: Iterable[tuple], columns: list[str]) -> Iterator[pd.DataFrame]:
+    """Rows as data frames of at most ``FRAME_ROWS`` rows."""
+    rows = iter(rows)
+    while held := list(islice(rows, FRAME_ROWS)):
+        yield pd.DataFrame(held, columns=columns)
 
-    A file that cannot be split gives one row with ``error`` set and no cells.
-    """
-    for pdf in batches:
-        paths, nums, cells, errors = [], [], [], []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            rows, error = split_rows(bytes(content))
-            if error is not None:
-                paths.append(path)
-                nums.append(0)
-                cells.append(None)
-                errors.append(error)
-                continue
-            for i, row in enumerate(rows):
-                paths.append(path)
-                nums.append(i)
-                cells.append(row)
-                errors.append(None)
-        yield pd.DataFrame({"path": paths, "row_no": nums, "cells": cells, "error": errors})
+
+def split_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``mapInPandas`` body: ``(path, content)`` batches to report rows."""
+    files = (file for pdf in batches for file in zip(pdf["path"], pdf["content"]))
+    rows = (row for path, content in files for row in file_rows(path, bytes(content)))
+    yield from frames(rows, ["path", "row_no", "cells", "error"])

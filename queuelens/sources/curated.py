@@ -19,11 +19,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuelens.sources.csv_rows import LONGEST_CELL
+from queuelens.sources import csv_rows
+from queuelens.sources.csv_rows import LONGEST_CELL, frames
 
 ENCODINGS = ("utf-8-sig", "cp1252", "latin-1")
 DELIMITERS = (";", ",", "\t", "|")
-CURATED_SCHEMA = "path string, line bigint, encoding string, delimiter string, values map<string,string>"
+CURATED_SCHEMA = "path string, line bigint, encoding string, delimiter string, values map<string,string>, extra array<string>, error string"
 
 
 def best_parse(content: bytes) -> tuple[list[list[str]], str, str] | None:
@@ -52,22 +53,21 @@ def best_parse(content: bytes) -> tuple[list[list[str]], str, str] | None:
 
 
 def parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``mapInPandas`` body: ``(path, content)`` to one row per data line."""
-    for pdf in batches:
-        out = {"path": [], "line": [], "encoding": [], "delimiter": [], "values": []}
-        for path, content in zip(pdf["path"], pdf["content"]):
-            parsed = best_parse(bytes(content))
-            if parsed is None:
-                continue
-            rows, encoding, delimiter = parsed
-            header = [h.strip() for h in rows[0]]
-            for i, row in enumerate(rows[1:]):
-                out["path"].append(path)
-                out["line"].append(i)
-                out["encoding"].append(encoding)
-                out["delimiter"].append(delimiter)
-                out["values"].append(dict(zip(header, row)))
-        yield pd.DataFrame(out)
+    """``mapInPandas`` body: ``(path, content)`` to one row per data line, or one with ``error`` set."""
+
+    def lines(path: str, content: bytes) -> Iterator[tuple]:
+        parsed = best_parse(content)
+        if parsed is None:
+            yield path, None, None, None, None, None, "no header, or quotes that never close"
+            return
+        (names, *rows), encoding, delimiter = parsed
+        header = [h.strip() for h in names]
+        for i, row in enumerate(rows):
+            yield path, i, encoding, delimiter, dict(zip(header, row)), row[len(header) :], None
+
+    files = (file for pdf in batches for file in zip(pdf["path"], pdf["content"]))
+    rows = (row for path, content in files for row in lines(path, bytes(content)))
+    yield from frames(rows, ["path", "line", "encoding", "delimiter", "values", "extra", "error"])
 
 
 try:
@@ -75,14 +75,16 @@ try:
 
     from pyspark import cloudpickle
 
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    for _module in (csv_rows, sys.modules[__name__]):
+        cloudpickle.register_pickle_by_value(_module)
 except (ImportError, AttributeError, ValueError):
     pass
 
 
 def read_curated_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``.csv`` file under ``path`` as ``path, line, encoding, delimiter,
-    values`` (header name to cell text)."""
+    """Every line of the ``.csv`` files under ``path``: ``path, line, encoding,
+    delimiter, values`` (header name to cell text), ``extra`` (cells beyond the
+    header) and ``error`` (set in the only row of a file that can't be read)."""
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")

@@ -2,9 +2,9 @@
 
 Spark's CSV reader cannot be used for the report exports: it returns the
 same row for ``a,,c,`` and ``a,,c`` and drops blank lines, while row width and
-position identify a record kind.  Each file is therefore split whole inside a
-Spark task (``mapInPandas`` over the file table, one Arrow batch of files at a
-time) and emitted as ``(path, row_no, cells)`` rows.  The work is spread by
+position identify a record kind.  Each file is therefore split inside one Spark
+task (``mapInPandas`` over the file table) and emitted in pieces as ``(path,
+row_no, cells)`` rows, so a task holds a file's text but never all its rows.  The work is spread by
 file, so it grows with the number of delivered files, not with the driver.
 """
 

@@ -39,7 +39,13 @@ def test_read_curated_csv_round_trip(spark):
         with open(os.path.join(folder, name), "wb") as fh:
             fh.write(_render(delimiter).encode(encoding))
     open(os.path.join(folder, "empty.csv"), "wb").close()
-    got = read_curated_csv(spark, folder).collect()
+    for name, content in (("odd.csv", b"a;b\n1;2;3;4\n"), ("broken.csv", b'"a;b\n1;2')):
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(content)
+    got = {row["path"].rsplit("/", 1)[1]: row for row in read_curated_csv(spark, folder).collect()}
+    assert got["odd.csv"]["values"] == {"a": "1", "b": "2"} and got["odd.csv"]["extra"] == ["3", "4"]
+    assert got["broken.csv"]["error"] and got["broken.csv"]["values"] is None
+    got = read_curated_csv(spark, folder).where("path not like '%/odd.csv' and error is null").collect()
     assert len(got) == len(ROWS) * len(cases)
     for row in got:
         assert row["values"] == dict(zip(HEADER, ROWS[row["line"]]))

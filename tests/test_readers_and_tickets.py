@@ -9,13 +9,14 @@ import datetime as dt
 import io
 import zipfile
 
+import pandas as pd
 import pytest
 
 from queuelens.operators.batches import report_day_parameter
 from queuelens.operators.releases import read_release
 from queuelens.operators.sinks import warehouse_names
 from queuelens.plans.tickets import load_tickets, ticket_backlog, ticket_history, ticket_resolution_day
-from queuelens.sources.csv_rows import split_rows
+from queuelens.sources.csv_rows import FRAME_ROWS, open_rows, split_batches
 from queuelens.sources.curated import best_parse
 from queuelens.sources.xlsx_rows import workbook_rows
 from queuelens.streaming.drop_folder import drop_file_stream
@@ -23,10 +24,34 @@ from queuelens.streaming.drop_folder import drop_file_stream
 
 def test_very_long_cells_are_read():
     long = "x" * 200_000
-    assert split_rows(f'a,"{long}"\n'.encode()) == ([["a", long]], None)
+    assert list(open_rows(f'a,"{long}"\n'.encode())) == [["a", long]]
     assert best_parse(f"a;b\n1;{long}\n".encode())[0] == [["a", "b"], ["1", long]]
 
 
+def test_large_reports_are_read_in_pieces():
+    lines = b"a,b\n\n" * FRAME_ROWS
+    files = pd.DataFrame({"path": ["x", "y", "z"], "content": [lines, lines + b'"never closed', b"1,"]})
+    frames = list(split_batches(iter([files])))
+    assert [len(f) for f in frames] == [FRAME_ROWS, FRAME_ROWS, 2]
+    rows = pd.concat(frames)
+    assert rows["row_no"].tolist() == [*range(2 * FRAME_ROWS), 0, 0] and rows["cells"].iloc[1] == []
+    assert rows["error"].notna().sum() == 1 and rows["cells"].iloc[-1] == ["1", ""]
+
+
+def test_sheets_are_read_row_by_row():
+    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    links = "http://schemas.openxmlformats.org"
+    sheet = f'<worksheet {main}><sheetData>' + '<row r="3"><c r="B3"><v>1</v></c></row><row><c><v>2</v></c></row>' + "</sheetData></worksheet>"
+    held = io.BytesIO()
+    with zipfile.ZipFile(held, "w") as z:
+        book = f'<workbook {main} xmlns:r="{links}/officeDocument/2006/relationships"><sheets><sheet name="S" sheetId="1" r:id="r1"/></sheets></workbook>'
+        z.writestr("xl/workbook.xml", book)
+        z.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="{links}/package/2006/relationships"><Relationship Id="r1" Target="worksheets/sheet1.xml"/></Relationships>')
+        z.writestr("xl/worksheets/sheet1.xml", sheet)
+    name, rows, error = workbook_rows(held.getvalue())
+    assert (name, list(rows), error) == ("S", [(2, ["", "1"]), (3, ["2"])], None)
+
+
 def test_one_short_line_keeps_the_separator():
     rows, _, delimiter = best_parse(b"day;calls;queue\n1;2;3\n4;5\n6;7;8\n")
     assert (delimiter, rows[2]) == (";", ["4", "5"])
