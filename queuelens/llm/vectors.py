@@ -9,14 +9,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
-from queuelens.llm.graph import components, saved, sorted_groups, spanning_stars
+from queuelens.llm.graph import components, saved, spanning_stars
+from queuelens.session import cut_lineage
 from queuelens.sources.tables import read_table
 
 # Vectors that the cell centres are fitted on, and the most centres.
 SAMPLE, MOST_CELLS = 40_000, 2_000
-# Rows of a block; two blocks are compared at a time.
-BLOCK_ROWS = 1_500
+# Most rows and numbers of a block; two blocks are compared at a time, in tiles.
+BLOCK_ROWS, BLOCK_NUMBERS, TILE_ROWS = 4_096, 1 << 18, 512
+# Blocks of either side that a task reads.
+TASK_BLOCKS = 4
 
 
 def usable(vector: Column, length: int) -> Column:
@@ -60,69 +64,94 @@ def cell_centres(sample: np.ndarray, cells: int, rounds: int = 12) -> np.ndarray
     return centres
 
 
-def border_reach(cosine: float) -> float:
-    """How far beyond its own cell's border a vector is compared.
+def _placed(centres: np.ndarray):
+    """Task function: add the nearest centre of each vector as ``cell``."""
 
-    Of two linked vectors in different cells, one lies within half their
-    distance of the border, so no pair is missed. The margin covers rounding.
-    """
-    return math.sqrt(max(0.0, 2 - 2 * cosine)) / 2 + 1e-6
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                cell = (unit_rows(matrix(batch.column("embedding"))) @ centres.T).argmax(axis=1)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell.astype(np.int32))], [*batch.schema.names, "cell"])
+
+    return run
 
 
-def _placed(centres: np.ndarray, reach: float):
-    apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 1e-12))
+def _packed(kind: np.dtype, size: int):
+    """Task function: pack the rows of a partition, a few blocks, into one row per block of ``size`` vectors."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            near = unit_rows(matrix(batch.column("embedding"))) @ centres.T
-            own = near.argmax(axis=1)
-            beyond = (near.max(axis=1, keepdims=True) - near) / apart[own]
-            inside = beyond <= reach
-            inside[np.arange(len(own)), own] = True
-            ends = np.concatenate([[0], np.cumsum(inside.sum(axis=1))]).astype(np.int32)
-            cells = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.nonzero(inside)[1].astype(np.int32)))
-            columns = [*(batch.column(c) for c in ("vec_id", "copies", "embedding")), pa.array(own.astype(np.int32)), cells]
-            yield pa.RecordBatch.from_arrays(columns, ["vec_id", "copies", "embedding", "own", "cells"])
+        held = [batch for batch in batches if batch.num_rows]
+        if not held:
+            return
+        rows = pa.Table.from_batches(held)
+        for start in range(0, len(rows), size):
+            block = rows.slice(start, size)
+            parts = [block.column(c).to_numpy() for c in ("vec_id", "copies")] + [matrix(block.column("embedding")).astype(kind)]
+            yield pa.RecordBatch.from_arrays([pa.array([part.tobytes()]) for part in parts], ["ids", "copies", "vectors"])
 
     return run
 
 
-def _linked(cosine: float):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for unit in sorted_groups(batches, "unit"):
-            unit = unit.sort_by("vec_id")
-            ids, copies, own, cell, block = (
-                unit.column(c).to_numpy() for c in ("vec_id", "copies", "own", "cell", "block")
-            )
-            here = cell[0]
-            units = unit_rows(matrix(unit.column("embedding")))
-            if unit.column("mixed")[0].as_py():
-                hosts, guests = np.flatnonzero(own == here), np.flatnonzero(own != here)
-                a, b = np.nonzero(units[hosts] @ units[guests].T >= cosine)
-                a, b = hosts[a], guests[b]
-            else:
-                a, b = np.nonzero(np.triu(units @ units.T >= cosine, 1))
-                # Two blocks meet here for the pairs across them; pairs within a block have their own unit.
-                if block.min() != block.max():
-                    a, b = a[block[a] != block[b]], b[block[a] != block[b]]
-            if not len(a):
+def _linked(kind: np.dtype, cosine: float):
+    """Task function: links of each vector found in each pair of blocks, and the first vector it is connected with there."""
+    # Linked vectors are at most this far apart, along any direction too. The margin covers rounding.
+    reach = math.sqrt(max(0.0, 2 - 2 * cosine)) + 1e-6
+
+    def opened(block: pa.StructScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        ids, copies = (np.frombuffer(block[c].as_buffer(), np.int64) for c in ("ids", "copies"))
+        return ids, copies, unit_rows(np.frombuffer(block["vectors"].as_buffer(), kind).astype(np.float64).reshape(len(ids), -1))
+
+    def links_between(one: pa.StructScalar, two: pa.StructScalar) -> pa.RecordBatch | None:
+        same = one["block"] == two["block"]
+        (ids, copies, a), (other_ids, other_copies, b) = opened(one), opened(two)
+        # Along the line between the blocks' means, only vectors near the other block can have links there.
+        way = a.mean(axis=0) - b.mean(axis=0)
+        way /= max(np.linalg.norm(way), 1e-12)
+        order, other_order = np.argsort(a @ way, kind="stable"), np.argsort(-(b @ way), kind="stable")
+        a, b = a[order], b[other_order]
+        ahead, other_ahead = a @ way, -(b @ way)
+        rough, other_rough = a.astype(np.float32), b.astype(np.float32)
+        least = cosine - (a.shape[1] + 8) * 2.0**-23
+        linked = np.zeros((len(a), len(b)), dtype=bool)
+        links, other_links = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        for start in range(0, len(a), TILE_ROWS):
+            end = np.searchsorted(other_ahead, reach - ahead[start], "right")
+            if not end:
+                break
+            # Single precision finds the rows that may have links, double precision decides.
+            near = (rough[start : start + TILE_ROWS] @ other_rough[:end].T).max(axis=1) >= least
+            rows = start + np.flatnonzero(near)
+            if not len(rows):
                 continue
-            # A pair across two cells that both see it counts in the lower one.
-            guest, host = np.where(own[a] == here, b, a), np.where(own[a] == here, a, b)
-            cells = unit.column("cells").combine_chunks()
-            wide = 1 + max(int(own.max()), int(np.max(cells.values.to_numpy())))
-            seen = np.repeat(np.arange(len(ids)), np.diff(cells.offsets.to_numpy())) * wide + cells.flatten().to_numpy()
-            other = own[guest]
-            counts = (other == here) | (here < other) | ~np.isin(host * wide + other, seen)
-            a, b = a[counts], b[counts]
-            links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
-            pairs = np.zeros((len(ids), len(ids)), dtype=bool)
-            pairs[a, b] = pairs[b, a] = True
-            some = links > 0
-            columns = [ids[some], links[some].astype(np.int64), ids[spanning_stars(pairs)][some]]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["vec_id", "links", "root"])
+            hits = a[rows] @ b[:end].T >= cosine
+            if same:
+                hits &= order[rows][:, None] != other_order[:end]
+            linked[np.ix_(order[rows], other_order[:end])] = hits
+            links[order[rows]] += hits @ other_copies[other_order[:end]]
+            other_links[other_order[:end]] += copies[order[rows]] @ hits
+        hosts, guests = np.flatnonzero(links), np.flatnonzero(other_links)
+        if not len(hosts):
+            return None
+        linked = linked[np.ix_(hosts, guests)]
+        if not same:
+            guests = guests + len(ids)
+            ids, links = np.concatenate([ids, other_ids]), np.concatenate([links, other_links])
+        nodes = np.union1d(hosts, guests)
+        nodes = nodes[np.argsort(ids[nodes], kind="stable")]
+        place = np.zeros(len(ids), dtype=np.int64)
+        place[nodes] = np.arange(len(nodes))
+        pairs = np.zeros((len(nodes), len(nodes)), dtype=bool)
+        pairs[np.ix_(place[hosts], place[guests])] = linked
+        pairs[np.ix_(place[guests], place[hosts])] = linked.T
+        columns = [ids[nodes], links[nodes], ids[nodes][spanning_stars(pairs)]]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["vec_id", "links", "root"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for one, two in zip(batch.column("one"), batch.column("two")):
+                found = links_between(one, two)
+                if found is not None:
+                    yield found
 
     return run
 
@@ -153,14 +182,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     sample = classes.select("embedding", "vec_id").orderBy(F.xxhash64("vec_id")).limit(SAMPLE)
     sample = unit_rows(matrix(sample.select("embedding").toArrow().column(0)))
     cells = min(MOST_CELLS, max(1, round(math.sqrt(number) / 8)), len(sample))
-    kind = classes.schema["embedding"].dataType.simpleString()
-    placed = saved(
-        classes.select("vec_id", "copies", "embedding").mapInArrow(
-            _placed(cell_centres(sample, cells), border_reach(cosine)),
-            f"vec_id long, copies long, embedding {kind}, own int, cells array<int>",
-        )
-    )
-    found = saved(_compared(placed, kind, cosine))
+    found = saved(_compared(classes, cell_centres(sample, cells), number, length, cosine))
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     groups = components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
     results = (
@@ -171,6 +193,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
             F.coalesce("component", "vec_id").alias("component_id"),
         )
+        .where("n_links > 0")
     )
     component = F.when(F.col("vec_id").isNotNull(), F.coalesce("component_id", "vec_id"))
     return vectors.join(results, "embedding", "left").select(
@@ -181,36 +204,27 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     )
 
 
-def _compared(placed: DataFrame, kind: str, cosine: float) -> DataFrame:
-    """Links of each vector found in each pair of blocks of each cell.
+def _compared(classes: DataFrame, centres: np.ndarray, number: int, length: int, cosine: float) -> DataFrame:
+    """Links of each vector found in each pair of blocks.
 
-    A cell's own vectors, its hosts, meet each other and its guests from across
-    the border. Guests don't meet each other, as one of them is a host elsewhere.
+    Blocks hold vectors of the same or neighbouring cells. Every task reads a few
+    blocks of either side from the checkpoint folder, so the vectors are stored
+    once, not once per pair that they are compared in.
     """
-    rows = placed.withColumn("cell", F.explode("cells")).withColumn("guest", F.col("own") != F.col("cell"))
-    blocks = {
-        "hosts": F.ceil(F.count_if(~F.col("guest")) / BLOCK_ROWS).cast("int"),
-        "guests": F.ceil(F.count_if("guest") / BLOCK_ROWS).cast("int"),
-    }
-    sizes = saved(rows.groupBy("cell").agg(*(count.alias(name) for name, count in blocks.items())).where("hosts > 0"))
-    met = F.expr(
-        """if(guest,
-            transform(sequence(0, hosts - 1), x -> struct(true AS mixed, x AS one, block AS two)),
-            concat(
-                transform(sequence(0, hosts - 1), x -> struct(false AS mixed, least(block, x) AS one, greatest(block, x) AS two)),
-                transform(filter(sequence(0, guests), x -> x < guests), x -> struct(true AS mixed, block AS one, x AS two))
-            ))"""
-    )
-    units = (
-        rows.join(sizes, "cell")
-        .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.when(F.col("guest"), F.col("guests")).otherwise(F.col("hosts"))).cast("int"))
-        .withColumn("met", F.explode(met))
-        .withColumn("unit", F.xxhash64("cell", "met.mixed", "met.one", "met.two"))
-        .select("vec_id", "copies", "embedding", "own", "cells", "cell", "block", "met.mixed", "unit")
-    )
-    return (
-        units.repartition("unit").sortWithinPartitions("unit").mapInArrow(_linked(cosine), "vec_id long, links long, root long")
+    stored = classes.schema["embedding"].dataType
+    kind = np.dtype(np.float32 if stored.elementType == FloatType() else np.float64)
+    size = max(1, min(BLOCK_ROWS, BLOCK_NUMBERS // length))
+    blocks = cut_lineage(
+        classes.select("vec_id", "copies", "embedding")
+        .mapInArrow(_placed(centres), f"vec_id long, copies long, embedding {stored.simpleString()}, cell int")
+        .repartitionByRange(-(-number // (size * TASK_BLOCKS)), "cell", "vec_id")
+        .sortWithinPartitions("cell", "vec_id")
+        .mapInArrow(_packed(kind, size), "ids binary, copies binary, vectors binary")
+        .withColumn("block", F.monotonically_increasing_id())
     )
+    one, two = (blocks.select(F.struct("*").alias(side)) for side in ("one", "two"))
+    pairs = one.hint("shuffle_replicate_nl").join(two, F.col("one.block") <= F.col("two.block"))
+    return pairs.mapInArrow(_linked(kind, cosine), "vec_id long, links long, root long")
 
 
 def embedding_copies(spark: SparkSession, folder: str) -> DataFrame:

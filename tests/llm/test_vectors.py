@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from queuelens.llm import search, vectors
+from queuelens.llm.graph import saved
 from queuelens.llm.search import top_matches
 from queuelens.llm.vectors import near_vectors
 
@@ -90,3 +91,12 @@ def test_search_equals_brute_force(spark, monkeypatch, size, k):
 def test_search_in_an_empty_table(spark):
     none = spark.createDataFrame([], "vec_id long, vector array<long>")
     assert top_matches(none, none).count() == 0
+
+
+def test_vectors_are_not_copied_for_each_comparison(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK_ROWS", 20)
+    seen = []
+    monkeypatch.setattr(vectors, "saved", lambda df: seen.append(df._jdf.queryExecution().executedPlan().toString()) or saved(df))
+    near_vectors(spark.createDataFrame(made_up_vectors(), SCHEMA), 0.9)
+    compared = [plan for plan in seen if "root" in plan and "MapInArrow" in plan]
+    assert compared and not any("Exchange" in plan for plan in compared)
