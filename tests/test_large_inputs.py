@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from queuelens.plans import agents
 from queuelens.sources import reports
 
 
@@ -12,3 +13,12 @@ def test_files_are_dealt_by_size(spark, monkeypatch):
     rows = reports.scan_csv_rows(files)
     assert rows.rdd.getNumPartitions() == 8
     assert rows.count() == 200
+
+
+def test_agent_rows_are_dealt_before_they_are_collapsed(spark):
+    columns = ", ".join(f"{c} string" for c in ("batch_id", "path", *agents.AGENT_QUEUE_KEY))
+    rows = spark.createDataFrame([("b", "p", "o", "d", "a", "t", "q", n) for n in (1, 2)], f"{columns}, row_no long")
+    collapsed = agents.collapsed_agent_rows(rows)
+    plan = collapsed._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")
+    assert [r["row_no"] for r in collapsed.collect()] == [2]
