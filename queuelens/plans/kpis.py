@@ -92,7 +92,13 @@ def kpi_period(rows: DataFrame) -> DataFrame:
     Deliveries are not merged here: cumulative exports give overlapping
     periods, each kept as its own row.
     """
-    days = volume.batch_volume_days(rows)
+    return delivery_indicators(
+        volume.batch_volume_days(rows), agents.windowed_agent_rows(rows), csat.batch_queue_survey(rows), csat.batch_agent_survey(rows)
+    )
+
+
+def delivery_indicators(days: DataFrame, agent_rows: DataFrame, queue_answers: DataFrame, agent_answers: DataFrame) -> DataFrame:
+    """The indicators of :func:`kpi_period` from the parsed rows of each delivery."""
     vol = days.groupBy("operation", "batch_id").agg(
         F.min("day").alias("period_start"),
         F.max("day").alias("period_end"),
@@ -109,7 +115,7 @@ def kpi_period(rows: DataFrame) -> DataFrame:
             "avg_wait_s": safe_ratio(F.col("_wait_weighted"), F.col("_answered_weight")),
         }
     )
-    calls = agents.batch_agent_rows(rows).groupBy("batch_id").agg(
+    calls = agents.collapsed_agent_rows(agent_rows).groupBy("batch_id").agg(
         F.sum("calls").cast("bigint").alias("agent_calls")
     )
 
@@ -120,8 +126,8 @@ def kpi_period(rows: DataFrame) -> DataFrame:
             F.sum("weighted_score").alias(f"{prefix}_score_sum"),
         )
 
-    q = batch_survey(csat.batch_queue_survey(rows), csat.CSAT_QUEUE_DETAIL_KEY, "q")
-    a = batch_survey(csat.batch_agent_survey(rows), csat.CSAT_AGENT_DETAIL_KEY, "a")
+    q = batch_survey(queue_answers, csat.CSAT_QUEUE_DETAIL_KEY, "q")
+    a = batch_survey(agent_answers, csat.CSAT_AGENT_DETAIL_KEY, "a")
     out = vol.join(calls, "batch_id", "left").join(q, "batch_id", "left").join(a, "batch_id", "left")
     has_q = F.col("q_responses").isNotNull() & (F.col("q_responses") > 0)
     has_a = F.col("a_responses").isNotNull() & (F.col("a_responses") > 0)

@@ -62,32 +62,36 @@ def history_tables(rows: DataFrame, failed: DataFrame | None = None) -> dict[str
         if rows.join(failed, "batch_id", "left_anti").isEmpty():
             raise ValueError("no delivery has volume, agent and survey rows")
     good = rows.join(failed, "batch_id", "left_anti")
-    vol = cut_lineage(volume.volume_day(good))
-    queue = volume.volume_queue_day(good)
-    aq = cut_lineage(agents.agent_queue_day(good))
-    ad = cut_lineage(agents.sum_agent_day(aq))
-    detail = cut_lineage(csat.csat_agent_detail(good))
-    ca = cut_lineage(csat.csat_agent(detail))
-    qdetail = cut_lineage(csat.csat_queue_detail(good))
-    qday = cut_lineage(csat.csat_queue_day(qdetail))
-    return materialise({
-        "volume_day": vol,
-        "volume_queue_day": queue,
-        "agent_queue_day": aq,
-        "agent_day": ad,
-        "csat_agent_detail": detail,
-        "csat_agent": ca,
+    # The merged tables and the indicators of each delivery start from the same rows, parsed once.
+    agent_rows = agents.windowed_agent_rows(good)
+    days, answers, queue_answers = side_by_side(
+        lambda parse: cut_lineage(parse(good)), [volume.batch_volume_days, csat.batch_agent_survey, csat.batch_queue_survey]
+    )
+    tables = materialise({
+        "volume_day": volume.merged_days(days),
+        "volume_queue_day": volume.volume_queue_day(good),
+        "agent_queue_day": agents.merged_queue_days(agent_rows),
+        "csat_agent_detail": csat.merged_agent_answers(answers),
+        "csat_queue_detail": csat.merged_queue_answers(queue_answers),
+        "kpi_period": kpis.delivery_indicators(days, agent_rows, queue_answers, answers),
+    })
+    aq, detail, qdetail = (tables[name] for name in ("agent_queue_day", "csat_agent_detail", "csat_queue_detail"))
+    tables |= materialise({
+        "agent_day": agents.sum_agent_day(aq),
+        "csat_agent": csat.csat_agent(detail),
         "csat_agent_period": csat.csat_agent_period(detail),
         "csat_period": csat.csat_period(detail),
-        "csat_queue_detail": qdetail,
-        "csat_queue_day": qday,
+        "csat_queue_day": csat.csat_queue_day(qdetail),
         "csat_day": csat.csat_day(qdetail),
+        "dim_agent": kpis.dim_agent(aq, detail),
+    })
+    ad, ca = tables["agent_day"], tables["csat_agent"]
+    tables |= materialise({
         "kpi_agent_day": kpis.kpi_agent_day(ad, ca),
         "kpi_agent_period": csat.kpi_agent_period(ca),
-        "kpi_day": kpis.kpi_day(vol, ad, qday, ca),
-        "kpi_period": kpis.kpi_period(good),
-        "dim_agent": kpis.dim_agent(aq, detail),
+        "kpi_day": kpis.kpi_day(tables["volume_day"], ad, tables["csat_queue_day"], ca),
     })
+    return {name: tables[name] for name in HISTORY_KEYS}
 
 
 def materialise(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:

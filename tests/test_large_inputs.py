@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from queuelens.plans import agents
+import os
+
+from queuelens.plans import agents, csat, pipelines
 from queuelens.sources import reports
+from queuelens.sources.tables import report_rows
 
 
 def test_files_are_dealt_by_size(spark, monkeypatch):
@@ -22,3 +25,20 @@ def test_agent_rows_are_dealt_before_they_are_collapsed(spark):
     plan = collapsed._jdf.queryExecution().executedPlan().toString()
     assert plan.rindex("HashAggregate") < plan.index("Exchange")
     assert [r["row_no"] for r in collapsed.collect()] == [2]
+
+
+def test_history_parses_each_report_once(spark, monkeypatch):
+    parsed = []
+
+    def counted(module, name):
+        read = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *args: parsed.append(name) or read(*args))
+
+    for module, name in ((agents, "windowed_agent_rows"), (csat, "batch_agent_survey"), (csat, "batch_queue_survey")):
+        counted(module, name)
+    for module in (agents, pipelines):
+        monkeypatch.setattr(module, "cut_lineage", lambda df: df)
+    rows = report_rows(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    tables = pipelines.history_tables(rows, rows.select("batch_id").where("false"))
+    assert list(tables) == list(pipelines.HISTORY_KEYS)
+    assert sorted(parsed) == ["batch_agent_survey", "batch_queue_survey", "windowed_agent_rows"]
