@@ -118,16 +118,14 @@ def run_and_publish(
     """
     spark = next(iter(tables.values())).sparkSession
     blocked = findings is not None and not findings.where(F.col("severity") == "error").isEmpty()
-    rows = []
-    for name, df in tables.items():
-        if out_dir is None:
-            status = "preview"
-        elif blocked:
-            status = "blocked"
-        else:
-            publish(df, os.path.join(out_dir, name))
-            status = "published"
-        rows.append((name, df.count(), status))
+    status = "preview" if out_dir is None else "blocked" if blocked else "published"
+
+    def published(name: str) -> tuple[str, int, str]:
+        if status == "published":
+            publish(tables[name], os.path.join(out_dir, name))
+        return name, tables[name].count(), status
+
+    rows = side_by_side(published, tables)
     return spark.createDataFrame(rows, "table_name string, rows bigint, status string")
 
 
