@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from queuelens.operators import releases
 from queuelens.plans import agents, csat, pipelines
 from queuelens.sources import reports
 from queuelens.sources.tables import report_rows
@@ -42,3 +43,18 @@ def test_history_parses_each_report_once(spark, monkeypatch):
     tables = pipelines.history_tables(rows, rows.select("batch_id").where("false"))
     assert list(tables) == list(pipelines.HISTORY_KEYS)
     assert sorted(parsed) == ["batch_agent_survey", "batch_queue_survey", "windowed_agent_rows"]
+
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+
+
+
+def test_release_records_need_no_python_process(spark):
+    row = (1, "agent_day", "2026-04", "folder", "{}")
+    records = releases.as_records(spark, [row])
+    assert "LocalTableScan" in _plan(records) and [tuple(r) for r in records.collect()] == [row]
+    assert releases.as_records(spark, []).count() == 0
