@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from queuelens.operators import releases
-from queuelens.plans import agents, csat, pipelines
+from queuelens.plans import agents, csat, layouts, pipelines
 from queuelens.sources import reports
 from queuelens.sources.tables import report_rows
 
@@ -45,11 +45,18 @@ def test_history_parses_each_report_once(spark, monkeypatch):
     assert sorted(parsed) == ["batch_agent_survey", "batch_queue_survey", "windowed_agent_rows"]
 
 
+RAW = "operation string, batch_id string, family string, path string, row_no long, cells array<string>"
+
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_labels_are_folded_once(spark):
+    raw = spark.createDataFrame([], RAW)
+    for parse in (layouts.agent_rows, layouts.agent_survey_rows, layouts.queue_survey_rows):
+        assert _plan(parse(raw)).count("ArrowEvalPython") == 1
+
 
 
 
