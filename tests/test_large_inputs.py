@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from queuelens.operators import releases
-from queuelens.plans import agents, csat, layouts, pipelines
+from queuelens.plans import agents, csat, layouts, pipelines, volume
 from queuelens.sources import reports
 from queuelens.sources.tables import report_rows
 
@@ -59,6 +59,11 @@ def test_labels_are_folded_once(spark):
 
 
 
+def test_volume_lines_are_parsed_once(spark):
+    raw = spark.createDataFrame([], RAW)
+    for parse in (volume.batch_volume_days, volume.batch_queue_days):
+        assert "ArrowEvalPython" not in _plan(parse(raw))
+
 
 def test_release_records_need_no_python_process(spark):
     row = (1, "agent_day", "2026-04", "folder", "{}")
