@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
+
 from queuelens.operators import releases
 from queuelens.plans import agents, csat, layouts, pipelines, volume
-from queuelens.sources import reports
+from queuelens.sources import csv_rows, reports
 from queuelens.sources.tables import report_rows
 
 
@@ -70,3 +72,11 @@ def test_release_records_need_no_python_process(spark):
     records = releases.as_records(spark, [row])
     assert "LocalTableScan" in _plan(records) and [tuple(r) for r in records.collect()] == [row]
     assert releases.as_records(spark, []).count() == 0
+
+
+def test_wide_report_lines_leave_in_small_frames():
+    # A file made up for the test.
+    file = pd.DataFrame({"path": ["a.csv"], "content": [b"1,2;" * 60 + b"\n"]})
+    file["content"] = file["content"].map(lambda line: line * 5_000)
+    sizes = [len(frame) for frame in csv_rows.split_batches(iter([file]))]
+    assert sum(sizes) == 5_000 and max(sizes) <= 2_000
