@@ -6,6 +6,7 @@ import os
 
 import pandas as pd
 
+from queuelens.functions.numbers import duration_seconds_sql
 from queuelens.operators import releases
 from queuelens.plans import agents, csat, layouts, pipelines, volume
 from queuelens.sources import csv_rows, reports
@@ -60,6 +61,9 @@ def test_labels_are_folded_once(spark):
         assert _plan(parse(raw)).count("ArrowEvalPython") == 1
 
 
+def test_a_duration_is_read_from_its_cell_once():
+    assert duration_seconds_sql("cell").count("cell") == 1
+
 
 def test_volume_lines_are_parsed_once(spark):
     raw = spark.createDataFrame([], RAW)
